@@ -113,11 +113,19 @@ def whole_days_between(start_ts, end_ts) -> Column:
     return F.floor(seconds / F.lit(86_400_000_000)).cast("long")
 
 
+def dround(value, places: int = 2) -> Column:
+    """Round a double half away from zero on its binary value (as C's
+    ``round`` of value x 10^places), not on its shortest decimal text."""
+    x = col(value).cast("double")
+    m = float(10 ** places)
+    return F.signum(x) * F.floor(F.abs(x) * m + 0.5) / m
+
+
 def pct_change(current, previous, places: int = 2) -> Column:
     """100 x (current - previous) / previous, null when previous is 0 or null."""
     cur = col(current).cast("double")
     prev = col(previous).cast("double")
-    return F.round(F.when(prev != 0, (cur - prev) * 100.0 / prev), places)
+    return dround(F.when(prev != 0, (cur - prev) * 100.0 / prev), places)
 
 
 def safe_ratio(num, den) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.expressions import conform
+from ledgerlake.functions.expressions import conform, dround
 from ledgerlake.functions.ranking import average_rank_pct
 
 
@@ -45,7 +45,7 @@ def branch_efficiency(ct: DataFrame, branches: DataFrame) -> DataFrame:
     )
     out = out.withColumn(
         "efficiency_score",
-        F.round(
+        dround(
             100
             * (
                 0.4 * F.col("volume_percentile")

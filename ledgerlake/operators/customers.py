@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.expressions import (
+    dround,
     DEFAULT_AS_OF,
     conform,
     lit_date,
@@ -45,7 +46,7 @@ def churn_risk(ct: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF) -> Data
     base = (
         F.when(d.isNull(), 95).when(d >= 180, 90).when(d >= 90, 70).when(d >= 45, 45).when(d >= 15, 25).otherwise(10)
     )
-    score = F.round(base - 0.2 * F.least(0.1 * n, F.lit(100.0)), 2)
+    score = dround(base - 0.2 * F.least(0.1 * n, F.lit(100.0)), 2)
     out = out.select(
         "customer_id",
         n.alias("lifetime_txns"),
@@ -107,7 +108,7 @@ def cohort_retention(ct: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_customers")
     )
     out = active.join(sizes, "cohort_month").withColumn(
-        "retention_pct", F.round(100.0 * F.col("active_customers") / F.col("cohort_size"), 2)
+        "retention_pct", dround(100.0 * F.col("active_customers") / F.col("cohort_size"), 2)
     )
     return conform(
         out,
@@ -128,7 +129,7 @@ def cohort_matrix(ct: DataFrame) -> DataFrame:
     # Months x cohorts: both bounded by the months the data spans.
     grid = sizes.crossJoin(F.broadcast(spine))
     out = grid.join(active, ["cohort_month", "month"], "left").withColumn(
-        "retention_pct", F.round(100.0 * F.coalesce("active", F.lit(0)) / F.col("cohort_size"), 2)
+        "retention_pct", dround(100.0 * F.coalesce("active", F.lit(0)) / F.col("cohort_size"), 2)
     )
     return conform(out, "cohort_month date, month date, retention_pct double")
 
@@ -158,7 +159,7 @@ def rfm_values(ct: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def rfm_ntile(ct: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Quintile scores (5 best) by NTILE semantics, 3-digit code and segment."""
     base = rfm_values(ct, as_of).withColumn(
-        "avg_ticket", F.round(F.col("monetary").cast("double") / F.col("frequency"), 2)
+        "avg_ticket", dround(F.col("monetary").cast("double") / F.col("frequency"), 2)
     )
     cid = F.col("customer_id").asc()
     t = ntile(base, [F.col("recency").asc(), cid], 5, "r_tile")
@@ -250,8 +251,8 @@ def customer_lifetime_value(ct: DataFrame, as_of=DEFAULT_AS_OF, months: int = 24
     per = per.select(
         "*",
         (F.datediff("last_txn", "first_txn") + 1).alias("tenure_days"),
-        F.when(m != 0, F.round(F.col("frequency") / m, 2)).alias("txns_per_month"),
-        F.round(
+        F.when(m != 0, dround(F.col("frequency") / m, 2)).alias("txns_per_month"),
+        dround(
             F.col("lifetime_value").cast("double") / (m + 1) * months * (1 - 0.3 * idle / 365),
             2,
         ).alias("projected_24m"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.expressions import (
+    dround,
     DEFAULT_AS_OF,
     conform,
     full_name,
@@ -75,7 +76,7 @@ def velocity_rows(ct: DataFrame, window: int = 5, min_volume: float = 50000) ->
         "transaction_date",
         "window_sum",
         "window_count",
-        F.round(F.col("window_sum").cast("double") / window, 2).alias("window_avg"),
+        dround(F.col("window_sum").cast("double") / window, 2).alias("window_avg"),
     )
 
 
@@ -159,7 +160,7 @@ def fraud_risk_score(ct: DataFrame) -> DataFrame:
         + F.when(F.col("weekend_rows") / F.col("transaction_count") > 0.5, 15).otherwise(0)
         + F.least(0.05 * F.col("transaction_count"), F.lit(10.0))
     )
-    out = per.withColumn("fraud_risk_score", F.round(F.greatest(F.lit(0.0), F.least(F.lit(100.0), score)), 2))
+    out = per.withColumn("fraud_risk_score", dround(F.greatest(F.lit(0.0), F.least(F.lit(100.0), score)), 2))
     return conform(
         out,
         "customer_id bigint, transaction_count bigint, total_volume decimal(28,2), "
@@ -253,9 +254,9 @@ def branch_daily_anomaly_rows(ct: DataFrame, branches: DataFrame, window: int =
         "state",
         "day",
         "daily_volume",
-        F.round("m", 2).alias("rolling_mean"),
-        F.round("s", 2).alias("rolling_sd"),
-        F.round("zr", 3).alias("z"),
+        dround("m", 2).alias("rolling_mean"),
+        dround("s", 2).alias("rolling_sd"),
+        dround("zr", 3).alias("z"),
         sev.alias("severity"),
     )
 
@@ -282,7 +283,7 @@ def behavior_shift(ct: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF, day
     per = per.where((F.col("recent_rows") > 0) & (F.col("earlier_rows") > 0))
     per = per.withColumn("expected_volume", 30.0 * F.col("earlier_mean")).where(F.col("expected_volume") > 0)
     ratio = F.col("recent_volume").cast("double") / F.col("expected_volume")
-    per = per.withColumn("ratio_raw", ratio).withColumn("volume_ratio", F.round(ratio, 3))
+    per = per.withColumn("ratio_raw", ratio).withColumn("volume_ratio", dround(ratio, 3))
     per = per.withColumn(
         "behavior",
         F.when(F.col("ratio_raw") >= 3, "Surge").when(F.col("ratio_raw") <= 0.3, "Drop").otherwise("Normal"),

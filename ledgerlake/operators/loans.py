@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.expressions import DEFAULT_AS_OF, conform, date_key, lit_date, month_diff
+from ledgerlake.functions.expressions import DEFAULT_AS_OF, conform, date_key, dround, lit_date, month_diff
 
 
 def _zero():
@@ -82,12 +82,12 @@ def loan_summary(loans: DataFrame) -> DataFrame:
     """Total principal, mean rate, status counts and defaulted % by count."""
     out = loans.agg(
         F.coalesce(F.sum("principal_amount"), _zero()).alias("total_principal"),
-        F.round(F.avg(F.col("interest_rate").cast("double")), 2).alias("mean_rate"),
+        dround(F.avg(F.col("interest_rate").cast("double")), 2).alias("mean_rate"),
         F.count_if(F.col("status") == "Active").alias("active_loans"),
         F.count_if(F.col("status") == "Paid").alias("paid_loans"),
         F.count_if(F.col("status") == "Defaulted").alias("defaulted_loans"),
         F.count(F.lit(1)).alias("_n"),
-    ).withColumn("default_pct", F.round(F.when(F.col("_n") > 0, 100.0 * F.col("defaulted_loans") / F.col("_n")), 2))
+    ).withColumn("default_pct", dround(F.when(F.col("_n") > 0, 100.0 * F.col("defaulted_loans") / F.col("_n")), 2))
     return conform(
         out,
         "total_principal decimal(28,2), mean_rate double, active_loans bigint, paid_loans bigint, "

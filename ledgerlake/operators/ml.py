@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.expressions import DEFAULT_AS_OF, conform, is_weekend, lit_date, whole_days_between
+from ledgerlake.functions.expressions import DEFAULT_AS_OF, conform, dround, is_weekend, lit_date, whole_days_between
 from ledgerlake.functions.ranking import global_row_number
 from ledgerlake.operators.fraud import rolling_window_stats, with_customer_z
 
@@ -86,7 +86,7 @@ def stratified_split(df: DataFrame, key: str = "customer_id", label: str = "labe
     numbered = global_row_number(h, [F.col("_h").asc(), F.col(key).asc()], "_r", group=[label])
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
     out = numbered.join(F.broadcast(sizes), label).withColumn(
-        "is_test", F.col("_r") <= F.round(F.col("_size") * test)
+        "is_test", F.col("_r") <= dround(F.col("_size") * test)
     )
     return out.drop("_h", "_r", "_size")
 

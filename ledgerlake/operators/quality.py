@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.expressions import (
+    dround,
     ACCOUNT_STATUSES,
     ACCOUNT_TYPES,
     DEFAULT_AS_OF,
@@ -130,13 +131,13 @@ def quality_score(
     critical = sum([F.when(c > 0, 1).otherwise(0) for c in checks], F.lit(0))
     w_c, w_u, w_v, w_i = weights
     raw = w_c * completeness + w_u * uniqueness + w_v * validity + w_i * integrity
-    score = F.round(F.when(critical > 0, F.least(raw, F.lit(80.0))).otherwise(raw), 2)
+    score = dround(F.when(critical > 0, F.least(raw, F.lit(80.0))).otherwise(raw), 2)
     out = s.select(
         "row_count",
-        F.round(completeness, 2).alias("completeness"),
-        F.round(uniqueness, 2).alias("uniqueness"),
-        F.round(validity, 2).alias("validity"),
-        F.round(integrity, 2).alias("integrity"),
+        dround(completeness, 2).alias("completeness"),
+        dround(uniqueness, 2).alias("uniqueness"),
+        dround(validity, 2).alias("validity"),
+        dround(integrity, 2).alias("integrity"),
         score.alias("score"),
         critical.cast("long").alias("critical_issues"),
     ).withColumn("passed", F.col("score") >= 95)
@@ -245,7 +246,7 @@ def column_completeness(tables: dict[str, DataFrame]) -> DataFrame:
                 *[
                     F.struct(
                         F.lit(c).alias("column_name"),
-                        F.when(n > 0, F.round(100.0 * F.count(F.col(c)) / n, 2)).otherwise(0.0).alias("pct_non_null"),
+                        F.when(n > 0, dround(100.0 * F.count(F.col(c)) / n, 2)).otherwise(0.0).alias("pct_non_null"),
                     )
                     for c in df.columns
                 ]
@@ -269,10 +270,10 @@ def quality_summary(txns: DataFrame) -> DataFrame:
         (100.0 * F.count_if(F.col("amount") > 0) / n).alias("pp"),
     )
     out = agg.select(
-        F.round("mc", 2).alias("mean_completeness"),
-        F.round("iu", 2).alias("id_uniqueness"),
-        F.round("pp", 2).alias("positive_amount_pct"),
-        F.round(0.5 * F.col("mc") + 0.25 * F.col("iu") + 0.25 * F.col("pp"), 2).alias("quality_index"),
+        dround("mc", 2).alias("mean_completeness"),
+        dround("iu", 2).alias("id_uniqueness"),
+        dround("pp", 2).alias("positive_amount_pct"),
+        dround(0.5 * F.col("mc") + 0.25 * F.col("iu") + 0.25 * F.col("pp"), 2).alias("quality_index"),
     )
     return conform(out, "mean_completeness double, id_uniqueness double, positive_amount_pct double, quality_index double")
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.expressions import (
+    dround,
     AGE_GROUPS,
     DEFAULT_AS_OF,
     age_group_elapsed,
@@ -122,7 +123,7 @@ def period_kpis(wide: DataFrame, start, end) -> DataFrame:
         F.when(F.col("metric").isin(zero_metrics), F.coalesce("prior_value", F.lit(0.0))).otherwise(F.col("prior_value")).alias("prior_value"),
     ).withColumn(
         "pct_change",
-        F.round(
+        dround(
             F.when(F.col("prior_value") != 0, 100 * (F.col("current_value") - F.col("prior_value")) / F.col("prior_value")),
             2,
         ),
@@ -216,8 +217,8 @@ def peak_hour_load(wide: DataFrame) -> DataFrame:
 def operations_summary(wide: DataFrame) -> DataFrame:
     """Weekend % of rows, busiest hour and mean transactions per active day."""
     base = wide.agg(
-        F.round(100.0 * F.count_if(is_weekend("transaction_date")) / F.count(F.lit(1)), 2).alias("weekend_pct"),
-        F.round(F.count(F.lit(1)) / F.count_distinct(F.to_date("transaction_date")), 2).alias("avg_txns_per_active_day"),
+        dround(100.0 * F.count_if(is_weekend("transaction_date")) / F.count(F.lit(1)), 2).alias("weekend_pct"),
+        dround(F.count(F.lit(1)) / F.count_distinct(F.to_date("transaction_date")), 2).alias("avg_txns_per_active_day"),
     )
     busiest = peak_hour_load(wide).select(F.col("peak_hour").alias("busiest_hour"))
     out = base.crossJoin(busiest)

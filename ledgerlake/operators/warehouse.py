@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.expressions import (
+    dround,
     DEFAULT_AS_OF,
     age_group_calendar,
     conform,
@@ -183,7 +184,7 @@ def agg_customer_annual(ct: DataFrame) -> DataFrame:
     out = ct.groupBy("customer_id", F.year("transaction_date").alias("year_value")).agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum("amount").alias("total_volume"),
-    ).withColumn("avg_ticket", F.round(F.col("total_volume").cast("double") / F.col("transaction_count"), 2))
+    ).withColumn("avg_ticket", dround(F.col("total_volume").cast("double") / F.col("transaction_count"), 2))
     return conform(
         out, "customer_id bigint, year_value int, transaction_count bigint, total_volume decimal(28,2), avg_ticket double"
     )
@@ -220,7 +221,7 @@ def bridge_account_customer(owners: DataFrame, accounts: DataFrame, customers: D
         "account_id",
         "customer_id",
         F.when(F.col("_primary") == 1, "Primary").otherwise("Joint").alias("role"),
-        F.round(100.0 / F.col("_owners"), 2).alias("ownership_pct"),
+        dround(100.0 / F.col("_owners"), 2).alias("ownership_pct"),
     )
     return conform(out, "account_id bigint, customer_id bigint, role string, ownership_pct double")
 
