@@ -795,3 +795,31 @@ def total_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     _, ct = _ctx(spark, base_dir)
     return forecast.total_volume_forecast(ct)
 
+
+
+# ---- streams ------------------------------------------------------------------------
+
+
+def feed_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the feed into the fact (starting from the clean transactions);
+    returns the rows appended."""
+    from ledgerlake.streaming import feed as streams
+    from ledgerlake.sources.tables import table_path
+
+    t, ct = _ctx(spark, base_dir)
+    root = medallion.scratch_dir(spark, "feed-load")
+    stream = streams.feed_stream(spark, table_path(base_dir, "txn_feed"))
+    streams.run_fact_load(stream, t.accounts, t.customers, t.branches, warehouse.fact_transaction(ct), root)
+    return streams.appended_rows(spark, root)
+
+
+def stream_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post the feed as a stream with balances carried between micro-batches."""
+    from ledgerlake.streaming import feed as streams
+    from ledgerlake.sources.tables import table_path
+
+    t = BankTables(spark, base_dir)
+    root = medallion.scratch_dir(spark, "postings")
+    stream = streams.feed_stream(spark, table_path(base_dir, "txn_feed"))
+    streams.run_postings(stream, t.accounts, root)
+    return streams.posted_rows(spark, root)
