@@ -86,8 +86,15 @@ def clean_transactions(
     txns: DataFrame, accounts: DataFrame, customers: DataFrame, branches: DataFrame
 ) -> DataFrame:
     """Clean transactions with ``customer_id``, ``branch_id``, ``account_type``
-    and ``account_status`` from the account."""
-    return silver_rows(txns).join(valid_accounts(accounts, customers, branches), "account_id")
+    and ``account_status`` from the account.
+
+    The free-text description is left out: no analytic uses it, and keeping
+    it out of the dedupe lets the scan skip the widest column.
+    """
+    cols = [c for c in TXN_COLUMNS if c != "description"]
+    order = [c for c in DEDUPE_ORDER if c != "description"]
+    rows = dedupe_first(drop_incomplete(txns.select(*cols)), order=order)
+    return rows.join(valid_accounts(accounts, customers, branches), "account_id")
 
 
 def clean_from(tables) -> DataFrame:
