@@ -25,18 +25,27 @@ from ledgerlake.operators import (
     slices,
     warehouse,
 )
-from ledgerlake.plans import medallion
+from ledgerlake.plans import medallion, publish
 from ledgerlake.sources.feed import parse_feed
+from ledgerlake.functions.expressions import conform
 from ledgerlake.operators.transactions import clean_from, silver_rows
+from ledgerlake.session import checkpoint_root
 from ledgerlake.sources.tables import BankTables
 
 PERIOD_START = "2026-10-01"
 PERIOD_END = "2026-12-31"
 RUN_TIMESTAMP = "2027-01-01 00:00:00"
+RUN_USER = "ledgerlake"
+
+
+def _tables(spark: SparkSession, base_dir: str) -> BankTables:
+    # Jobs checkpoint and write scratch output under the shared folder.
+    checkpoint_root(spark)
+    return BankTables(spark, base_dir)
 
 
 def _ctx(spark: SparkSession, base_dir: str):
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return t, clean_from(t)
 
 
@@ -161,9 +170,12 @@ def behavior_shift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fraud_alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All alert kinds in one table for investigators."""
+    """All alert kinds in one table for investigators, appended to the alert
+    table without repeating earlier alerts."""
     t, ct = _ctx(spark, base_dir)
-    return fraud.fraud_alert_feed(ct, t.customers, t.branches)
+    out = fraud.fraud_alert_feed(ct, t.customers, t.branches).checkpoint()
+    publish.append_alerts(out, medallion.scratch_dir(spark, "alerts") + "/fraud_alerts")
+    return out
 
 
 # ---- customers --------------------------------------------------------------
@@ -277,8 +289,10 @@ def _wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enriched_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The wide transaction table."""
-    return _wide(spark, base_dir)
+    """The wide transaction table, written partitioned by year."""
+    path = medallion.scratch_dir(spark, "wide") + "/transactions_wide"
+    slices.write_wide(_wide(spark, base_dir), path)
+    return conform(spark.read.parquet(path), slices.WIDE_SCHEMA)
 
 
 def period_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -326,54 +340,54 @@ def peak_hour_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enriched_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loans with branch attributes and age."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return loans.enrich_loans(t.loans, t.branches)
 
 
 def loan_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loan book headline."""
-    return loans.loan_summary(BankTables(spark, base_dir).loans)
+    return loans.loan_summary(_tables(spark, base_dir).loans)
 
 
 def loan_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Principal by type and count by status."""
-    return loans.loan_mix(BankTables(spark, base_dir).loans)
+    return loans.loan_mix(_tables(spark, base_dir).loans)
 
 
 def loan_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loans by start year and status."""
-    return loans.loan_vintage(BankTables(spark, base_dir).loans)
+    return loans.loan_vintage(_tables(spark, base_dir).loans)
 
 
 def rate_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot statistics of rates per loan type."""
-    return loans.rate_distribution(BankTables(spark, base_dir).loans)
+    return loans.rate_distribution(_tables(spark, base_dir).loans)
 
 
 def loan_star(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loan fact with outstanding balance and risk flags."""
-    return loans.loan_star(BankTables(spark, base_dir).loans)
+    return loans.loan_star(_tables(spark, base_dir).loans)
 
 
 def loan_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loan portfolio view with branch and borrower attributes."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return reports.loan_portfolio(loans.loan_fact(t.loans), t.branches, t.customers)
 
 
 def npl_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Defaulted principal as % of all principal."""
-    return loans.npl_ratio(BankTables(spark, base_dir).loans)
+    return loans.npl_ratio(_tables(spark, base_dir).loans)
 
 
 def delinquency_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of Active loans past their scheduled end."""
-    return loans.delinquency_ratio(BankTables(spark, base_dir).loans)
+    return loans.delinquency_ratio(_tables(spark, base_dir).loans)
 
 
 def interest_margin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Interest income of Active loans and mean Active balance."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return loans.interest_margin(t.loans, t.accounts)
 
 
@@ -394,7 +408,7 @@ def growth_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_sell_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean distinct account types per owning customer."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return kpis.cross_sell_index(t.account_owners, t.accounts, t.customers)
 
 
@@ -441,39 +455,45 @@ def kpi_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def transaction_validation_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     """Issues of the raw transaction table."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return quality.validate_transactions(t.account_txns, t.accounts)
 
 
 def foreign_key_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orphan and null counts of every foreign key."""
-    return quality.foreign_key_orphans(BankTables(spark, base_dir))
+    return quality.foreign_key_orphans(_tables(spark, base_dir))
 
 
 def transaction_quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of silver transactions."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return quality.quality_score(silver_rows(t.account_txns), t.accounts)
 
 
 def quarantine_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw transactions flagged by the operational rules."""
-    return quality.quarantine_transactions(BankTables(spark, base_dir).account_txns)
+    """Raw transactions flagged by the operational rules; valid and
+    quarantined rows are written apart."""
+    out = quality.quarantine_transactions(_tables(spark, base_dir).account_txns).checkpoint()
+    publish.write_split(out, medallion.scratch_dir(spark, "quarantine-transactions"))
+    return out
 
 
 def quarantine_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customers flagged by the birth-date and email rules."""
-    return quality.quarantine_customers(BankTables(spark, base_dir).customers)
+    """Customers flagged by the birth-date and email rules; valid and
+    quarantined customers are written apart."""
+    out = quality.quarantine_customers(_tables(spark, base_dir).customers).checkpoint()
+    publish.write_split(out, medallion.scratch_dir(spark, "quarantine-customers"))
+    return out
 
 
 def quarantine_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loans flagged by the amount, rate, term and status rules."""
-    return quality.quarantine_loans(BankTables(spark, base_dir).loans)
+    return quality.quarantine_loans(_tables(spark, base_dir).loans)
 
 
 def quarantine_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts flagged by type, status and parent rules."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return quality.quarantine_accounts(t.accounts, t.customers, t.branches)
 
 
@@ -481,18 +501,18 @@ def column_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """% non-null of every column of every source table."""
     from ledgerlake.sources.tables import SOURCE_TABLES
 
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return quality.column_completeness({n: t.get(n) for n in SOURCE_TABLES})
 
 
 def quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dashboard quality index of raw transactions."""
-    return quality.quality_summary(BankTables(spark, base_dir).account_txns)
+    return quality.quality_summary(_tables(spark, base_dir).account_txns)
 
 
 def data_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest event time and age per source table."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     cols = {
         "account_txns": (t.account_txns, "transaction_date"),
         "txn_feed": (t.txn_feed, "arrived_at"),
@@ -507,7 +527,7 @@ def data_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleansed transactions; written to a scratch silver folder when the gate passes."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     rows, _, _, _ = medallion.silver_transactions(
         t.account_txns, t.accounts, medallion.scratch_dir(spark, "silver") + "/transactions"
     )
@@ -521,7 +541,7 @@ def bronze_landing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run landing, cleansing and the warehouse once and return the audit rows."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     audit = medallion.RunAudit(spark, "run-" + RUN_TIMESTAMP.replace(" ", "T"))
     root = medallion.scratch_dir(spark, "run")
     medallion.bronze_landing(spark, base_dir, root + "/bronze", RUN_TIMESTAMP, audit=audit)
@@ -536,7 +556,7 @@ def run_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gold_star_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the star schema to a scratch gold folder and return the fact."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return medallion.gold_star_build(
         spark, t.account_txns, t.accounts, t.customers, t.branches, medallion.scratch_dir(spark, "gold")
     )
@@ -550,19 +570,23 @@ def dim_date_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer dimension with dense keys and age groups."""
-    return warehouse.dim_customer(BankTables(spark, base_dir).customers)
+    return warehouse.dim_customer(_tables(spark, base_dir).customers)
 
 
 def agg_branch_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Branch-by-month aggregate."""
+    """Branch-by-month aggregate, overwriting the aggregate table."""
     _, ct = _ctx(spark, base_dir)
-    return warehouse.agg_branch_monthly(ct)
+    path = medallion.scratch_dir(spark, "gold") + "/agg_branch_monthly"
+    warehouse.agg_branch_monthly(ct).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def agg_customer_annual(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customer-by-year aggregate."""
+    """Customer-by-year aggregate, overwriting the aggregate table."""
     _, ct = _ctx(spark, base_dir)
-    return warehouse.agg_customer_annual(ct)
+    path = medallion.scratch_dir(spark, "gold") + "/agg_customer_annual"
+    warehouse.agg_customer_annual(ct).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def approx_branch_month_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -585,7 +609,7 @@ def unvisited_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bridge_account_customer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account-owner bridge with ownership shares."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return warehouse.bridge_account_customer(t.account_owners, t.accounts, t.customers)
 
 
@@ -596,10 +620,12 @@ def daily_balance_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_scd2_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type-2 customer versions from the monthly change batches."""
-    t = BankTables(spark, base_dir)
-    versions, _ = warehouse.scd2_history(t.customers, t.customer_updates)
-    return versions
+    """Type-2 customer versions from the monthly change batches, written as a
+    new dimension snapshot with a report of ignored changes."""
+    t = _tables(spark, base_dir)
+    versions, ignored = warehouse.scd2_history(t.customers, t.customer_updates)
+    path = publish.publish_dimension_snapshot(versions, ignored, medallion.scratch_dir(spark, "scd2"))
+    return spark.read.parquet(path)
 
 
 def transaction_customer_version(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -618,7 +644,7 @@ def late_customer_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     the late-arriving customer or to the unknown member."""
     from pyspark.sql import functions as F
 
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     acc = t.accounts.select("account_id", "customer_id", "branch_id").join(
         F.broadcast(t.branches.select("branch_id")), "branch_id", "left_semi"
     ).join(t.customers.select("customer_id"), "customer_id", "left_anti")
@@ -634,11 +660,15 @@ def late_customer_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def warehouse_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fact rows the feed adds to the existing fact."""
+    """Load the clean transactions as the existing fact, then append the
+    feed's new transactions and unseen dimension members; returns the rows
+    the refresh appended."""
     t, ct = _ctx(spark, base_dir)
-    existing = warehouse.fact_transaction(ct)
-    lines = parse_feed(t.txn_feed)
-    return medallion.incremental_fact_rows(lines, t.accounts, t.customers, t.branches, existing)
+    root = medallion.scratch_dir(spark, "warehouse")
+    publish.incremental_refresh(warehouse.fact_transaction(ct), t.accounts, t.customers, t.branches, root)
+    existing = spark.read.parquet(root + "/fact_transaction").drop("year")
+    batch = medallion.incremental_fact_rows(parse_feed(t.txn_feed), t.accounts, t.customers, t.branches, existing)
+    return publish.incremental_refresh(batch, t.accounts, t.customers, t.branches, root)
 
 
 def semantic_views(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -653,50 +683,64 @@ def semantic_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def post_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Post the feed against account balances."""
-    t = BankTables(spark, base_dir)
-    return ledger.post_transactions(t.txn_feed, t.accounts)
+    """Post the feed against account balances; logs accepted lines, writes
+    rejected lines and the new balances."""
+    t = _tables(spark, base_dir)
+    out = ledger.post_transactions(t.txn_feed, t.accounts).checkpoint()
+    publish.publish_postings(out, parse_feed(t.txn_feed), t.accounts, medallion.scratch_dir(spark, "postings"),
+                             RUN_USER, RUN_TIMESTAMP)
+    return out
 
 
 def apply_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Execute the feed's transfers in arrival order."""
-    t = BankTables(spark, base_dir)
-    return ledger.apply_transfers(t.txn_feed, t.accounts)
+    """Execute the feed's transfers in arrival order; records the Transfer
+    rows and writes the new balances."""
+    t = _tables(spark, base_dir)
+    out = ledger.apply_transfers(t.txn_feed, t.accounts).checkpoint()
+    publish.publish_transfers(out, t.accounts, medallion.scratch_dir(spark, "transfers"))
+    return out
 
 
 def open_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Open accounts from Open requests."""
-    t = BankTables(spark, base_dir)
-    return ledger.open_accounts(t.account_requests, t.customers, t.branches, t.accounts)
+    """Open accounts from Open requests; appends the accounts and their
+    opening deposits."""
+    t = _tables(spark, base_dir)
+    out = ledger.open_accounts(t.account_requests, t.customers, t.branches, t.accounts).checkpoint()
+    publish.publish_open_accounts(out, medallion.scratch_dir(spark, "accounts"))
+    return out
 
 
 def guard_account_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accept transactions only on Active accounts."""
+    """Accept transactions only on Active accounts; refused rows are written apart."""
     _, ct = _ctx(spark, base_dir)
-    return ledger.guard_account_status(ct)
+    out = ledger.guard_account_status(ct).checkpoint()
+    publish.write_guarded(out, medallion.scratch_dir(spark, "guard"))
+    return out
 
 
 def set_account_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply suspend, close and reactivate requests."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return ledger.set_account_status(t.account_requests, t.accounts)
 
 
 def account_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit rows of accounts changed by the day's postings and requests."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     after = ledger.day_end_accounts(t.txn_feed, t.account_requests, t.accounts)
-    return ledger.account_changes(t.accounts, after)
+    out = ledger.account_changes(t.accounts, after).checkpoint()
+    publish.publish_account_audit(out, medallion.scratch_dir(spark, "audit"), RUN_USER, RUN_TIMESTAMP)
+    return out
 
 
 def mask_customer_pii(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers as an Analyst sees them."""
-    return governance.mask_pii(BankTables(spark, base_dir).customers, "Analyst")
+    return governance.mask_pii(_tables(spark, base_dir).customers, "Analyst")
 
 
 def branch_row_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows each report user may see."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return governance.branch_row_filter(t.user_access, t.accounts, t.loans, t.employees)
 
 
@@ -735,7 +779,7 @@ def churn_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def default_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loan default features and label."""
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     return ml.default_features(t.loans, t.customers)
 
 
@@ -818,7 +862,7 @@ def stream_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     from ledgerlake.streaming import feed as streams
     from ledgerlake.sources.tables import table_path
 
-    t = BankTables(spark, base_dir)
+    t = _tables(spark, base_dir)
     root = medallion.scratch_dir(spark, "postings")
     stream = streams.feed_stream(spark, table_path(base_dir, "txn_feed"))
     streams.run_postings(stream, t.accounts, root)

@@ -97,6 +97,9 @@ def silver_transactions(txns: DataFrame, accounts: DataFrame, silver_dir: str |
     score = quality.quality_score(rows, accounts)
     value = score.first()["score"]
     written = False
+    if silver_dir is not None:
+        issues.write.mode("overwrite").parquet(f"{silver_dir}_issues")
+        score.write.mode("overwrite").parquet(f"{silver_dir}_quality_score")
     if silver_dir is not None and value >= gate:
         n = write_counted(rows, silver_dir)
         written = True
