@@ -239,7 +239,9 @@ def branch_daily_anomaly_rows(ct: DataFrame, branches: DataFrame, window: int =
     # One row per branch-day: a branch's window holds at most its active days.
     w = Window.partitionBy("branch_id").orderBy("day").rowsBetween(-window, -1)
     v = F.col("daily_volume").cast("double")
-    out = daily.withColumn("m", F.avg(v).over(w)).withColumn("s", F.stddev_samp(v).over(w))
+    # The mean is kept exact (decimal) so rounding to cents is exact too.
+    out = daily.withColumn("m_exact", F.sum("daily_volume").over(w) / F.count("daily_volume").over(w))
+    out = out.withColumn("m", F.col("m_exact").cast("double")).withColumn("s", F.stddev_samp(v).over(w))
     out = out.where(F.col("s") > 0).withColumn("zr", (v - F.col("m")) / F.col("s"))
     sev = (
         F.when(F.abs("zr") >= 4, "Critical")
@@ -254,7 +256,7 @@ def branch_daily_anomaly_rows(ct: DataFrame, branches: DataFrame, window: int =
         "state",
         "day",
         "daily_volume",
-        dround("m", 2).alias("rolling_mean"),
+        F.round("m_exact", 2).cast("double").alias("rolling_mean"),
         dround("s", 2).alias("rolling_sd"),
         dround("zr", 3).alias("z"),
         sev.alias("severity"),
