@@ -152,8 +152,9 @@ def posted_rows(spark: SparkSession, root: str) -> DataFrame:
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:
-        # Files appended since the last read must be listed again.
-        spark.catalog.refreshByPath(path)
-        return spark.read.parquet(path)
+        spark.read.parquet(path)
     except Exception:
         return None
+    # Files appended since the last read must be listed again.
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
