@@ -153,6 +153,15 @@ def append_new(batch: DataFrame, target: DataFrame, key: str = "transaction_id")
     return batch.join(target.select(key), key, "left_anti")
 
 
+def fact_dates(fact: DataFrame) -> DataFrame:
+    """The fact with its calendar date recovered from ``date_key``."""
+    k = F.col("date_key")
+    return fact.withColumn(
+        "transaction_date",
+        F.make_date((k / 10000).cast("int"), ((k / 100).cast("int") % 100), k % 100).cast("timestamp"),
+    )
+
+
 def agg_branch_monthly(ct: DataFrame) -> DataFrame:
     typ = F.col("transaction_type")
     zero = F.lit(0).cast("decimal(28,2)")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,7 +93,8 @@ def silver_transactions(txns: DataFrame, accounts: DataFrame, silver_dir: str |
     same whether or not the gate lets them through.
     """
     started = _now()
-    rows = silver_rows(txns)
+    # Scored, checked and written from one materialisation of the rows.
+    rows = silver_rows(txns).persist(StorageLevel.MEMORY_AND_DISK)
     issues = quality.validate_transactions(rows, accounts)
     score = quality.quality_score(rows, accounts)
     value = score.first()["score"]
@@ -107,6 +109,9 @@ def silver_transactions(txns: DataFrame, accounts: DataFrame, silver_dir: str |
             audit.record("silver:transactions", started, n, "SUCCESS", score=value)
     elif audit:
         audit.record("silver:transactions", started, 0, "FAILED", f"quality score {value} below {gate}", value)
+    if written:
+        rows.unpersist()
+        rows = txns.sparkSession.read.parquet(silver_dir)
     return rows, issues, score, written
 
 
@@ -125,25 +130,31 @@ def gold_star_build(spark: SparkSession, txns: DataFrame, accounts: DataFrame, c
     if gold_dir is None:
         return fact
     root = gold_dir.rstrip("/")
-    steps = {
-        "dim_date": (warehouse.dim_date(ct, as_of), None),
-        "dim_branch": (warehouse.dim_branch(branches), None),
-        "dim_customer": (warehouse.dim_customer(customers, as_of), None),
-        "dim_account": (warehouse.dim_account(accounts), None),
-        "agg_branch_monthly": (warehouse.agg_branch_monthly(ct), None),
-        "agg_customer_annual": (warehouse.agg_customer_annual(ct), None),
-    }
-    for name, (df, parts) in steps.items():
-        started = _now()
-        n = write_counted(df, f"{root}/{name}", partition_by=parts)
-        if audit:
-            audit.record(f"gold:{name}", started, n, "SUCCESS")
+    # The fact is written first; the calendar and the aggregates are then
+    # read from it (yearly partitions, only the needed columns) instead of
+    # cleaning the transactions again for each table.
     started = _now()
     n = write_counted(fact.withColumn("year", (F.col("date_key") / 10000).cast("int")), f"{root}/fact_transaction",
                       partition_by=["year"])
     if audit:
         audit.record("gold:fact_transaction", started, n, "SUCCESS")
-    return spark.read.parquet(f"{root}/fact_transaction").drop("year")
+    stored = warehouse.fact_dates(spark.read.parquet(f"{root}/fact_transaction").drop("year"))
+    steps = {
+        "dim_date": warehouse.dim_date(stored, as_of),
+        "dim_branch": warehouse.dim_branch(branches),
+        "dim_customer": warehouse.dim_customer(customers, as_of),
+        "dim_account": warehouse.dim_account(accounts),
+        "agg_branch_monthly": warehouse.agg_branch_monthly(stored),
+        "agg_customer_annual": warehouse.agg_customer_annual(stored),
+    }
+    for name, df in steps.items():
+        started = _now()
+        n = write_counted(df, f"{root}/{name}")
+        if audit:
+            audit.record(f"gold:{name}", started, n, "SUCCESS")
+    return spark.read.parquet(f"{root}/fact_transaction").drop("year").select(
+        *[c.split()[0] for c in warehouse.FACT_SCHEMA.split(", ")]
+    )
 
 
 def incremental_fact_rows(feed_lines: DataFrame, accounts: DataFrame, customers: DataFrame,

@@ -56,16 +56,14 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one source table with its declared column order.
+    """Read one source table with its declared schema.
 
-    The declared types are applied with a cast after the read rather than as
-    a read schema, so a file written with a narrower integer type still reads.
+    Declaring the schema skips footer-based schema inference at every read
+    (a listing and a footer scan per table per job).
     """
-    df = spark.read.parquet(table_path(base_dir, name))
-    if name in SOURCE_SCHEMAS:
-        fields = schema_of(name).fields
-        df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in fields])
-    return df
+    if name not in SOURCE_SCHEMAS:
+        return spark.read.parquet(table_path(base_dir, name))
+    return spark.read.schema(schema_of(name)).parquet(table_path(base_dir, name))
 
 
 def source_exists(base_dir: str, name: str) -> bool:
