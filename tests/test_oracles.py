@@ -16,7 +16,14 @@ def test_job_matches_sql(spark, sf0001, name):
     assert not diff(got, want), "\n".join(diff(got, want))
 
 
-@pytest.mark.parametrize("name", ["executive_kpi", "fraud_risk_score", "velocity_alerts", "rfm_ntile", "churn_risk"])
+ODD_ROWS = [
+    "executive_kpi", "fraud_risk_score", "velocity_alerts", "rfm_ntile", "churn_risk", "quarantine_customers",
+    "foreign_key_orphans", "transaction_quality_score", "daily_balance_snapshot", "warehouse_incremental_refresh",
+    "dimension_mix", "value_deciles", "rfm_quantile", "branch_efficiency", "churn_features",
+]
+
+
+@pytest.mark.parametrize("name", ODD_ROWS)
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     got = getattr(jobs, name)(spark, odd).collect()
     want = duck(odd).execute(CHECKS[name]).fetchall()
