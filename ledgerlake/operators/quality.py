@@ -47,6 +47,107 @@ def _issues_from_row(agg: DataFrame, specs: list[tuple[str, str, str, str]]) ->
     return conform(out, ISSUE_SCHEMA)
 
 
+def coerce_types(df: DataFrame, schema: str) -> DataFrame:
+    """Apply declared types to string columns; values that do not parse
+    become null instead of failing (dates, timestamps, numbers)."""
+    from pyspark.sql import types as T
+
+    out = []
+    for f in T._parse_datatype_string(schema).fields:
+        if f.name not in df.columns:
+            continue
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.TimestampType):
+            v = F.coalesce(F.try_to_timestamp(c), F.try_to_timestamp(c, F.lit("dd/MM/yyyy HH:mm")))
+        elif isinstance(f.dataType, T.DateType):
+            v = F.to_date(F.try_to_timestamp(c))
+        else:
+            v = c.try_cast(f.dataType)
+        out.append(v.alias(f.name))
+    return df.select(*out)
+
+
+def check_schema(df: DataFrame, required) -> DataFrame:
+    """One critical ``schema`` issue naming every missing column."""
+    missing = [c for c in required if c not in df.columns]
+    rows = [(",".join(missing), "schema", "critical", len(missing))] if missing else []
+    return df.sparkSession.createDataFrame(rows, ISSUE_SCHEMA)
+
+
+def check_nulls(df: DataFrame, cols) -> DataFrame:
+    cols = [c for c in cols if c in df.columns]
+    if not cols:
+        return df.sparkSession.createDataFrame([], ISSUE_SCHEMA)
+    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
+    return _issues_from_row(agg, [(f"n{i}", c, "not_null", "critical") for i, c in enumerate(cols)])
+
+
+def check_unique(df: DataFrame, cols) -> DataFrame:
+    """Rows beyond the first per value, null counting as one value."""
+    cols = [c for c in cols if c in df.columns]
+    if not cols:
+        return df.sparkSession.createDataFrame([], ISSUE_SCHEMA)
+    parts = []
+    for c in cols:
+        agg = df.agg(
+            (F.count(F.lit(1)) - F.count_distinct(c) - F.max(F.when(F.col(c).isNull(), 1).otherwise(0))).alias("d")
+        )
+        parts.append(_issues_from_row(agg, [("d", c, "unique", "critical")]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_ranges(df: DataFrame, ranges: dict) -> DataFrame:
+    """Warnings for values outside inclusive bounds; nulls pass."""
+    items = [(c, lo, hi) for c, (lo, hi) in ranges.items() if c in df.columns]
+    if not items:
+        return df.sparkSession.createDataFrame([], ISSUE_SCHEMA)
+    agg = df.agg(*[F.count_if(~F.col(c).between(F.lit(lo), F.lit(hi))).alias(f"r{i}") for i, (c, lo, hi) in enumerate(items)])
+    return _issues_from_row(agg, [(f"r{i}", c, "range", "warning") for i, (c, _, _) in enumerate(items)])
+
+
+def check_foreign_key(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
+    """Critical ``fk`` issue counting child rows whose key has no parent
+    (null-safe: a null key is an orphan unless the parent has a null key)."""
+    keys = parent.select(F.col(pk).alias("_pk")).distinct()
+    rows = child.select(F.col(fk).alias("_fk"))
+    orphans = rows.join(keys, rows["_fk"].eqNullSafe(keys["_pk"]), "left_anti").agg(F.count(F.lit(1)).alias("o"))
+    return _issues_from_row(orphans, [("o", fk, "fk", "critical")])
+
+
+def validate_table(df: DataFrame, required=(), not_null=(), unique=(), ranges=None) -> DataFrame:
+    """Schema, null, uniqueness and range issues of any table."""
+    out = check_schema(df, required)
+    for part in (check_nulls(df, not_null), check_unique(df, unique), check_ranges(df, ranges or {})):
+        out = out.unionByName(part)
+    return out
+
+
+def validation_summary(issues: DataFrame, df: DataFrame) -> DataFrame:
+    """Rows, issues, and the number of critical and warning issues."""
+    counts = issues.agg(
+        F.count(F.lit(1)).alias("issues"),
+        F.count_if(F.col("severity") == "critical").alias("critical"),
+        F.count_if(F.col("severity") == "warning").alias("warnings"),
+    )
+    return df.agg(F.count(F.lit(1)).alias("rows")).crossJoin(counts)
+
+
+def quality_gate(score: DataFrame, zone: str) -> DataFrame:
+    """The score row with ``gate`` and ``promote``: data moves to ``zone``
+    only at or above its gate."""
+    gate = QUALITY_GATES[zone]
+    return score.withColumn("gate", F.lit(gate)).withColumn("promote", F.col("score") >= gate)
+
+
+def clamp_0_100(value) -> F.Column:
+    """Clamp to 0-100; a null stays null (``least``/``greatest`` would skip it)."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(v.isNull(), v).when(v < 0, F.lit(0)).when(v > 100, F.lit(100)).otherwise(v)
+
+
 def count_orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str, null_is_orphan: bool = True) -> DataFrame:
     """One-row frame with the number of child rows whose key has no parent."""
     keys = parent.select(F.col(pk).alias("_pk")).distinct()

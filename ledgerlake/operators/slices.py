@@ -89,6 +89,22 @@ def apply_slice(wide: DataFrame, start=None, end=None, types=None, states=None,
     return wide.where(cond)
 
 
+def prior_slice(wide: DataFrame, start, end, **filters) -> DataFrame:
+    """The same slice over the equally long period just before ``start``."""
+    s = dt.date.fromisoformat(start) if isinstance(start, str) else start
+    e = dt.date.fromisoformat(end) if isinstance(end, str) else end
+    days = (e - s).days + 1
+    return apply_slice(wide, s - dt.timedelta(days=days), s - dt.timedelta(days=1), **filters)
+
+
+def volume_trend(wide: DataFrame, grain: str = "month") -> DataFrame:
+    """Volume per month, quarter or year start."""
+    out = wide.groupBy(F.date_trunc(grain, "transaction_date").cast("date").alias("period_start")).agg(
+        F.sum("amount").alias("total_volume")
+    )
+    return out.orderBy("period_start")
+
+
 def period_kpis(wide: DataFrame, start, end) -> DataFrame:
     """Volume, count, ticket, distinct accounts and customers for the slice
     and the equally long period before, with % change."""

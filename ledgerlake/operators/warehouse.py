@@ -39,10 +39,18 @@ DIM_CUSTOMER_SCHEMA = (
 )
 
 
-def assign_keys(df: DataFrame, business_key: str, key_name: str, start_after: DataFrame | None = None) -> DataFrame:
+def assign_keys(df: DataFrame, business_key: str, key_name: str, start_after: DataFrame | None = None,
+                bounded: bool = False) -> DataFrame:
     """Dense surrogate keys 1..n in business-key order, continuing after the
-    largest key of ``start_after`` (a frame with column ``key_name``)."""
-    numbered = global_row_number(df, [F.col(business_key).asc()], "_key_idx")
+    largest key of ``start_after`` (a frame with column ``key_name``).
+
+    ``bounded`` marks a reference table of fixed size (branches), numbered
+    with a plain window; growing tables use the distributed numbering.
+    """
+    if bounded:
+        numbered = df.withColumn("_key_idx", F.row_number().over(Window.orderBy(business_key)).cast("long"))
+    else:
+        numbered = global_row_number(df, [F.col(business_key).asc()], "_key_idx")
     if start_after is None:
         return numbered.withColumn(key_name, F.col("_key_idx")).drop("_key_idx")
     offset = start_after.agg(F.coalesce(F.max(key_name), F.lit(0)).cast("long").alias("_key_base"))
@@ -53,9 +61,11 @@ def assign_keys(df: DataFrame, business_key: str, key_name: str, start_after: Da
     )
 
 
-def calendar_rows(days: DataFrame) -> DataFrame:
-    """Calendar attributes of a frame with a ``full_date`` column."""
+def calendar_rows(days: DataFrame, week_starts: str = "Sunday") -> DataFrame:
+    """Calendar attributes of a frame with a ``full_date`` column; day 1 of
+    the week is Sunday (the warehouse's convention) or Monday."""
     d = F.col("full_date")
+    dow = F.dayofweek(d) if week_starts == "Sunday" else (F.weekday(d) + 1)
     out = days.select(
         date_key(d).alias("date_key"),
         d,
@@ -64,14 +74,14 @@ def calendar_rows(days: DataFrame) -> DataFrame:
         F.month(d).alias("month"),
         month_name(d).alias("month_name"),
         F.dayofmonth(d).alias("day_of_month"),
-        F.dayofweek(d).alias("day_of_week"),
+        dow.alias("day_of_week"),
         F.date_format(d, "EEEE").alias("day_name"),
         is_weekend(d).alias("is_weekend"),
     )
     return conform(out, DATE_DIM_SCHEMA)
 
 
-def dim_date(ct: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def dim_date(ct: DataFrame, as_of=DEFAULT_AS_OF, week_starts: str = "Sunday") -> DataFrame:
     """Every day from the first to the last transaction date; the year up
     to ``as_of`` when there are no transactions. Sunday is day 1."""
     bounds = ct.agg(F.min(F.to_date("transaction_date")).alias("lo"), F.max(F.to_date("transaction_date")).alias("hi"))
@@ -82,7 +92,34 @@ def dim_date(ct: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.when(F.col("hi").isNull(), end).otherwise(F.col("hi")).alias("hi"),
     )
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("full_date"))
-    return calendar_rows(days)
+    return calendar_rows(days, week_starts)
+
+
+def month_spine(calendar: DataFrame) -> DataFrame:
+    """Every month start within a calendar (no recursion: one ``sequence``)."""
+    b = calendar.agg(F.trunc(F.min("full_date"), "month").alias("lo"), F.trunc(F.max("full_date"), "month").alias("hi"))
+    return b.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+
+
+# Flag domains of the junk dimension: weekend, high value and channel.
+JUNK_CHANNELS = ("Branch", "Online", "Mobile", "ATM")
+
+
+def junk_dimension(spark) -> DataFrame:
+    """All 16 combinations of weekend, high value and channel, keyed 1..16."""
+    rows = [(w, h, c) for w in (False, True) for h in (False, True) for c in JUNK_CHANNELS]
+    df = spark.createDataFrame(rows, "is_weekend boolean, is_high_value boolean, channel string")
+    return df.withColumn(
+        "junk_key", F.row_number().over(Window.orderBy("is_weekend", "is_high_value", "channel")).cast("long")
+    )
+
+
+def dim_loan(loans: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Loan dimension with dense keys in loan-id order."""
+    new = loans.select("loan_id", "loan_type", "principal_amount", "interest_rate", "term_months", "status", "start_date")
+    if existing is not None:
+        new = new.join(existing.select("loan_id"), "loan_id", "left_anti")
+    return assign_keys(new, "loan_id", "loan_key", existing)
 
 
 def dim_branch(branches: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -90,7 +127,7 @@ def dim_branch(branches: DataFrame, existing: DataFrame | None = None) -> DataFr
     new = branches.select("branch_id", "branch_name", "city", "state", "zip_code")
     if existing is not None:
         new = new.join(existing.select("branch_id"), "branch_id", "left_anti")
-    return assign_keys(new, "branch_id", "branch_key", existing)
+    return assign_keys(new, "branch_id", "branch_key", existing, bounded=True)
 
 
 def dim_account(accounts: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -135,6 +172,26 @@ def fact_transaction(ct: DataFrame) -> DataFrame:
     return conform(out, FACT_SCHEMA)
 
 
+def fact_with_orphans(silver: DataFrame, accounts: DataFrame, customers: DataFrame, branches: DataFrame,
+                      orphans: str = "drop") -> DataFrame:
+    """Fact rows under an orphan policy: ``drop`` rows whose account,
+    customer or branch is unknown; ``keep`` them with null keys; or point
+    unknown customers at the ``unknown`` member (-1)."""
+    from ledgerlake.operators.transactions import valid_accounts
+
+    if orphans == "drop":
+        return fact_transaction(silver.join(valid_accounts(accounts, customers, branches), "account_id"))
+    acc = accounts.select("account_id", "customer_id", "branch_id")
+    x = silver.join(acc, "account_id", "left")
+    known_c = customers.select(F.col("customer_id").alias("_c"))
+    x = x.join(known_c, x["customer_id"] == known_c["_c"], "left")
+    if orphans == "unknown":
+        x = x.withColumn("customer_id", F.when(F.col("_c").isNull(), F.lit(UNKNOWN_CUSTOMER_ID)).otherwise(F.col("customer_id")))
+    else:
+        x = x.withColumn("customer_id", F.col("_c"))
+    return fact_transaction(x)
+
+
 def write_fact(fact: DataFrame, path: str, mode: str = "append") -> None:
     """Store the fact in yearly partitions sorted by date key, so date
     filters skip whole years and row groups."""

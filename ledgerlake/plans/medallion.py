@@ -96,7 +96,9 @@ def silver_transactions(txns: DataFrame, accounts: DataFrame, silver_dir: str |
     # Scored, checked and written from one materialisation of the rows.
     rows = silver_rows(txns).persist(StorageLevel.MEMORY_AND_DISK)
     issues = quality.validate_transactions(rows, accounts)
-    score = quality.quality_score(rows, accounts)
+    scored = quality.quality_score(rows, accounts)
+    # One row: computed once, kept as a small frame for the report.
+    score = txns.sparkSession.createDataFrame([scored.first()], scored.schema)
     value = score.first()["score"]
     written = False
     if silver_dir is not None:

@@ -89,3 +89,47 @@ class BankTables:
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def read_csv_tables(spark: SparkSession, source_dir: str, tables=SOURCE_TABLES) -> dict[str, DataFrame]:
+    """Read ``<name>.csv`` files with a header (quoted commas allowed) as
+    strings; missing files are skipped. Types are applied later by
+    :func:`ledgerlake.operators.quality.coerce_types`, so bad values survive
+    landing and are reported instead of failing the read."""
+    out = {}
+    for name in tables:
+        path = f"{source_dir.rstrip('/')}/{name}.csv"
+        if not os.path.exists(path):
+            continue
+        out[name] = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(path)
+    return out
+
+
+def read_zone(spark: SparkSession, zone_dir: str, name: str) -> DataFrame:
+    """A table of a zone: Parquet if present, else CSV, else an empty table
+    with the declared schema."""
+    base = f"{zone_dir.rstrip('/')}/{name}"
+    for path, reader in ((base, spark.read.parquet), (f"{base}.parquet", spark.read.parquet)):
+        if os.path.exists(path):
+            return reader(path)
+    if os.path.exists(f"{base}.csv"):
+        return spark.read.option("header", True).csv(f"{base}.csv")
+    return empty_table(spark, name) if name in SOURCE_SCHEMAS else spark.createDataFrame([], "value string")
+
+
+def write_zone(df: DataFrame, zone_dir: str, name: str, fmt: str = "parquet", skip_empty: bool = False) -> int:
+    """Overwrite a zone table as Parquet or CSV; returns rows written (0 and
+    nothing written when ``skip_empty`` and the table is empty)."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    if skip_empty and not df.take(1):
+        return 0
+    obs = Observation()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    path = f"{zone_dir.rstrip('/')}/{name}"
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    else:
+        writer.parquet(path)
+    return int(obs.get["rows"])
