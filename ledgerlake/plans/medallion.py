@@ -69,7 +69,7 @@ def bronze_landing(spark: SparkSession, source_dir: str, bronze_dir: str, ingest
     ingested_at = ingested_at or _now()
     out = []
     for name in tables:
-        if not source_exists(source_dir, name):
+        if not source_exists(spark, source_dir, name):
             continue
         started = _now()
         df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")

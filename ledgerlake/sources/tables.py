@@ -66,10 +66,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(base_dir, name))
 
 
-def source_exists(base_dir: str, name: str) -> bool:
-    """True when the table is present. Works for local and mounted paths;
-    on object stores callers pass the list of present tables instead."""
-    return os.path.exists(table_path(base_dir, name))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds data. Local paths are checked directly;
+    other filesystems (``hdfs://``, ``s3a://``...) by resolving a read."""
+    if "://" not in path or path.startswith("file://"):
+        return os.path.exists(path.replace("file://", "", 1))
+    try:
+        spark.read.format("binaryFile").load(path).select("path").limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
+def _readable(spark: SparkSession, path: str, reader) -> bool:
+    return path_exists(spark, path)
+
+
+def source_exists(spark: SparkSession, base_dir: str, name: str) -> bool:
+    """True when the source table is present in ``base_dir``."""
+    return _readable(spark, table_path(base_dir, name), spark.read.parquet)
 
 
 class BankTables:
@@ -96,12 +111,14 @@ def read_csv_tables(spark: SparkSession, source_dir: str, tables=SOURCE_TABLES)
     strings; missing files are skipped. Types are applied later by
     :func:`ledgerlake.operators.quality.coerce_types`, so bad values survive
     landing and are reported instead of failing the read."""
+    def reader(path):
+        return spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(path)
+
     out = {}
     for name in tables:
         path = f"{source_dir.rstrip('/')}/{name}.csv"
-        if not os.path.exists(path):
-            continue
-        out[name] = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(path)
+        if _readable(spark, path, reader):
+            out[name] = reader(path)
     return out
 
 
@@ -109,11 +126,12 @@ def read_zone(spark: SparkSession, zone_dir: str, name: str) -> DataFrame:
     """A table of a zone: Parquet if present, else CSV, else an empty table
     with the declared schema."""
     base = f"{zone_dir.rstrip('/')}/{name}"
-    for path, reader in ((base, spark.read.parquet), (f"{base}.parquet", spark.read.parquet)):
-        if os.path.exists(path):
-            return reader(path)
-    if os.path.exists(f"{base}.csv"):
-        return spark.read.option("header", True).csv(f"{base}.csv")
+    for path in (base, f"{base}.parquet"):
+        if _readable(spark, path, spark.read.parquet):
+            return spark.read.parquet(path)
+    csv = spark.read.option("header", True).csv
+    if _readable(spark, f"{base}.csv", csv):
+        return csv(f"{base}.csv")
     return empty_table(spark, name) if name in SOURCE_SCHEMAS else spark.createDataFrame([], "value string")
 
 

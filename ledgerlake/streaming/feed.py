@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import ledger, warehouse
 from ledgerlake.operators.transactions import valid_accounts
 from ledgerlake.sources.feed import ARRIVAL_ORDER, mark_repeats, parse_feed
-from ledgerlake.sources.tables import schema_of
+from ledgerlake.sources.tables import path_exists, schema_of
 
 
 def feed_stream(spark: SparkSession, feed_path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -44,10 +44,9 @@ def _batch_path(root: str, name: str, batch_id: int) -> str:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def run_fact_load(stream: DataFrame, accounts: DataFrame, customers: DataFrame, branches: DataFrame,
@@ -151,9 +150,7 @@ def posted_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
-    try:
-        spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return None
     # Files appended since the last read must be listed again.
     spark.catalog.refreshByPath(path)
