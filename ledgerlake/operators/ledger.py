@@ -5,9 +5,10 @@ Checks that do not depend on order (parsing, repeats, unknown accounts,
 status, amount, type) are plain column expressions and joins. Only the
 balance check depends on order: a refused debit changes what later lines may
 do, so each account (or each group of accounts linked by transfers) needs an
-ordered fold. The fold streams through sorted partitions with
-``mapInPandas``, keeping only running balances, so memory stays bounded by
-the Arrow batch and the accounts of one group, not by the number of lines.
+ordered fold. Folds stream through sorted partitions with ``mapInPandas``,
+keeping only running balances; postings are further split into segments of
+one account that fold in parallel and are stitched together exactly (see
+:func:`_parallel_postings`).
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.expressions import TRANSACTION_TYPES, conform
@@ -30,16 +31,24 @@ POSTING_SCHEMA = (
 DEBIT_TYPES = ("Withdrawal", "Payment")
 
 
-def _posting_fold(batches):
-    """Fold sorted lines of each account: refuse debits above the balance."""
+SEGMENT_SCHEMA = (
+    "source_file string, line_no bigint, arrived_at timestamp, transaction_id string, account_id bigint, seg int, "
+    "transaction_type string, amount decimal(18,2), start decimal(28,2), accepted boolean, reason string, "
+    "balance_after decimal(28,2)"
+)
+
+
+def _segment_fold(batches):
+    """Fold lines sorted by (account, segment, arrival) from each segment's
+    ``start`` balance: refuse debits above the balance."""
     current, balance = None, None
     for pdf in batches:
         accepted, reasons, after = [], [], []
-        for acct, opening, reason, typ, amount in zip(
-            pdf["account_id"], pdf["opening"], pdf["static_reason"], pdf["transaction_type"], pdf["amount"]
+        for acct, seg, start, reason, typ, amount in zip(
+            pdf["account_id"], pdf["seg"], pdf["start"], pdf["static_reason"], pdf["transaction_type"], pdf["amount"]
         ):
-            if acct != current:
-                current, balance = acct, Decimal(opening)
+            if (acct, seg) != current:
+                current, balance = (acct, seg), Decimal(start)
             if reason is None:
                 if typ in DEBIT_TYPES and amount > balance:
                     reason = "insufficient_funds"
@@ -50,20 +59,136 @@ def _posting_fold(batches):
             accepted.append(reason is None)
             reasons.append(reason)
             after.append(balance)
-        yield pd.DataFrame(
-            {
-                "source_file": pdf["source_file"],
-                "line_no": pdf["line_no"],
-                "transaction_id": pdf["transaction_id"],
-                "account_id": pdf["account_id"],
-                "accepted": accepted,
-                "reason": reasons,
-                "balance_after": after,
-            }
+        out = pdf[["source_file", "line_no", "arrived_at", "transaction_id", "account_id", "seg", "transaction_type",
+                   "amount", "start"]]
+        yield out.assign(accepted=accepted, reason=reasons, balance_after=after)
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    ordered = rows.sortWithinPartitions("account_id", "seg", *ARRIVAL_ORDER)
+    return ordered.mapInPandas(_segment_fold, SEGMENT_SCHEMA)
+
+
+def _segment_summaries(folded: DataFrame) -> DataFrame:
+    """Per segment: the start it was folded from, the window of start
+    balances that keep every decision unchanged, and its net movement.
+
+    With ``r`` the balance after a line minus the start, an accepted debit
+    stays accepted while start >= -r, and a refused debit stays refused while
+    start < amount - r. Inside the window the whole segment simply shifts.
+    """
+    r = F.col("balance_after") - F.col("start")
+    debit = F.col("transaction_type").isin(*DEBIT_TYPES)
+    return folded.groupBy("account_id", "seg").agg(
+        F.first("start").alias("start"),
+        F.max(F.when(F.col("accepted") & debit, -r)).alias("lo"),
+        F.min(F.when(F.col("reason") == "insufficient_funds", F.col("amount") - r)).alias("hi"),
+        F.max_by(r, F.struct(*ARRIVAL_ORDER)).alias("end_rel"),
+    )
+
+
+CHAIN_SCHEMA = "account_id bigint, seg int, status string, exact_start decimal(28,2)"
+
+
+def _chain(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Exact start balance of each segment of one account, in order: a
+    segment whose window holds its exact start is resolved; the first one
+    that does not must be folded again from that start."""
+    pdf = pdf.sort_values("seg")
+    status, exact = [], []
+    balance = Decimal(pdf["opening"].iloc[0])
+    blocked = False
+    for start, lo, hi, end_rel in zip(pdf["start"], pdf["lo"], pdf["hi"], pdf["end_rel"]):
+        if blocked:
+            status.append("pending")
+            exact.append(None)
+            continue
+        inside = Decimal(start) == balance or (
+            (lo is None or pd.isna(lo) or balance >= lo) and (hi is None or pd.isna(hi) or balance < hi)
         )
+        exact.append(balance)
+        if inside:
+            status.append("resolved")
+            balance = balance + (Decimal(end_rel) if end_rel is not None and not pd.isna(end_rel) else Decimal(0))
+        else:
+            status.append("refold")
+            blocked = True
+    return pd.DataFrame({"account_id": pdf["account_id"].to_numpy(), "seg": pdf["seg"].to_numpy(),
+                         "status": status, "exact_start": exact})
+
+
+def _parallel_postings(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Ordered per-account fold in parallel, also within one busy account.
+
+    Lines are range-partitioned on (account, arrival), so an account's lines
+    may span several consecutive partitions (segments). Every segment is
+    folded at once from a guess of its start: the opening balance plus the
+    net of earlier segments as if all their lines were accepted (a lower
+    bound, as refusals only keep money in). Only accounts spanning several
+    segments (at most one per partition boundary, plus very busy accounts)
+    are then chained: segments whose exact start lies in their window shift
+    as a whole; others are folded again from the exact start, round by round.
+    """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        rows.repartitionByRange(n, "account_id", *ARRIVAL_ORDER)
+        .withColumn("seg", F.spark_partition_id())
+        .checkpoint()
+    )
+    net_all = (
+        F.when(F.col("static_reason").isNotNull(), F.lit(0))
+        .when(F.col("transaction_type") == "Deposit", F.col("amount"))
+        .when(F.col("transaction_type").isin(*DEBIT_TYPES), -F.col("amount"))
+        .otherwise(F.lit(0))
+    )
+    segs = ranged.groupBy("account_id", "seg").agg(F.sum(net_all).alias("net"), F.first("opening").alias("opening"))
+    per_account = Window.partitionBy("account_id")
+    # Accounts crossing a partition boundary: at most two segments per
+    # boundary, so this table is bounded by the partition count.
+    multi = segs.withColumn("_segs", F.count(F.lit(1)).over(per_account)).where(F.col("_segs") > 1)
+    before = per_account.orderBy("seg").rowsBetween(Window.unboundedPreceding, -1)
+    multi = multi.withColumn(
+        "guess", (F.col("opening") + F.coalesce(F.sum("net").over(before), F.lit(0))).cast("decimal(28,2)")
+    ).checkpoint()
+    guesses = multi.select("account_id", "seg", "guess")
+    first = _fold(
+        ranged.join(F.broadcast(guesses), ["account_id", "seg"], "left").withColumn(
+            "start", F.coalesce(F.col("guess"), F.col("opening")).cast("decimal(28,2)")
+        )
+    ).checkpoint()
+    multi_keys = multi.select("account_id", "seg")
+    summaries = _segment_summaries(first.join(F.broadcast(multi_keys), ["account_id", "seg"], "left_semi"))
+    summaries = summaries.join(F.broadcast(multi.select("account_id", "seg", "opening")), ["account_id", "seg"]).checkpoint()
+    redone = None
+    redone_keys = spark.createDataFrame([], "account_id bigint, seg int")
+    chain = None
+    for _ in range(n + 1):
+        chain = summaries.groupBy("account_id").applyInPandas(_chain, CHAIN_SCHEMA).checkpoint()
+        todo = chain.where(F.col("status") == "refold").select("account_id", "seg", "exact_start")
+        if not todo.take(1):
+            break
+        again = _fold(
+            ranged.join(F.broadcast(todo), ["account_id", "seg"]).withColumn("start", F.col("exact_start"))
+        ).checkpoint()
+        redone = again if redone is None else redone.unionByName(again)
+        keys = todo.select("account_id", "seg")
+        redone_keys = redone_keys.unionByName(keys)
+        fresh = _segment_summaries(again).join(F.broadcast(multi.select("account_id", "seg", "opening")), ["account_id", "seg"])
+        summaries = summaries.join(F.broadcast(keys), ["account_id", "seg"], "left_anti").unionByName(fresh).checkpoint()
+    result = first.join(F.broadcast(redone_keys), ["account_id", "seg"], "left_anti")
+    if redone is not None:
+        result = result.unionByName(redone)
+    shift = chain.select("account_id", "seg", "exact_start")
+    result = result.join(F.broadcast(shift), ["account_id", "seg"], "left").withColumn(
+        "balance_after",
+        (F.col("balance_after") + F.coalesce(F.col("exact_start") - F.col("start"), F.lit(0))).cast("decimal(28,2)"),
+    )
+    return conform(result, POSTING_SCHEMA)
 
 
-def post_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+def post_lines(lines: DataFrame, accounts: DataFrame, partitions: int | None = None) -> DataFrame:
     """Post parsed lines (from :func:`parse_feed` plus ``is_repeat``) against
     account balances in arrival order per account."""
     acc = accounts.select("account_id", F.col("balance").alias("opening"), F.col("status").alias("_status"))
@@ -87,17 +212,11 @@ def post_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         "static_reason",
         F.lit(None).cast("decimal(28,2)").alias("balance_after"),
     ).withColumnRenamed("static_reason", "reason")
-    folded_in = (
-        x.where(F.col("parsed") & known)
-        .select(
-            "source_file", "line_no", "transaction_id", "account_id", "transaction_type",
-            "amount", F.col("opening").cast("decimal(28,2)").alias("opening"), "static_reason", "arrived_at",
-        )
-        .repartition("account_id")
-        .sortWithinPartitions("account_id", *ARRIVAL_ORDER)
+    to_fold = x.where(F.col("parsed") & known).select(
+        "source_file", "line_no", "transaction_id", "account_id", "transaction_type", "amount",
+        F.col("opening").cast("decimal(28,2)").alias("opening"), "static_reason", "arrived_at",
     )
-    folded = folded_in.mapInPandas(_posting_fold, POSTING_SCHEMA)
-    return conform(direct, POSTING_SCHEMA).unionByName(folded)
+    return conform(direct, POSTING_SCHEMA).unionByName(_parallel_postings(to_fold, partitions))
 
 
 def post_transactions(feed: DataFrame, accounts: DataFrame) -> DataFrame:
