@@ -111,7 +111,7 @@ def period_kpis(wide: DataFrame, start, end) -> DataFrame:
     s = dt.date.fromisoformat(start) if isinstance(start, str) else start
     e = dt.date.fromisoformat(end) if isinstance(end, str) else end
     days = (e - s).days + 1
-    ps, pe = s - dt.timedelta(days=days), s - dt.timedelta(days=1)
+    ps = s - dt.timedelta(days=days)
     day = F.to_date("transaction_date")
     tagged = wide.where(day.between(lit_date(ps), lit_date(e))).withColumn(
         "period", F.when(day >= lit_date(s), "current").otherwise("prior")
