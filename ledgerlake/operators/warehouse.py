@@ -352,18 +352,15 @@ def scd2_history(customers: DataFrame, updates: DataFrame) -> tuple[DataFrame, D
         "reason", F.when(F.col("join_date").isNull(), "unknown_customer").otherwise("not_after_join_date")
     ).drop("join_date")
     valid = known.where(F.col("join_date").isNotNull() & (F.col("changed_on") > F.col("join_date"))).drop("join_date")
-    # Order of application; of several changes on one day only the last counts.
-    seq_order = [
-        F.col("changed_on").asc(),
-        F.col("batch_no").asc(),
-        *[F.col(c).asc_nulls_first() for c in ("city", "state", "last_name", "first_name")],
-    ]
-    per_day = Window.partitionBy("customer_id", "changed_on").orderBy(*seq_order)
+    # Of several changes on one day only the last applied counts. Order of
+    # application: batch, then city, state, last and first name ascending with
+    # nulls first; a struct orders the same way, so the last change is a
+    # max_by aggregate (combines map-side, unlike a window over the day).
+    order = F.struct("batch_no", "city", "state", "last_name", "first_name")
     last_of_day = (
-        valid.withColumn("_pos", F.row_number().over(per_day))
-        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("customer_id", "changed_on")))
-        .where(F.col("_pos") == F.col("_n"))
-        .drop("_pos", "_n", "batch_no")
+        valid.groupBy("customer_id", "changed_on")
+        .agg(F.max_by(F.struct(*TRACKED), order).alias("_last"))
+        .select("customer_id", "changed_on", *[F.col(f"_last.{c}").alias(c) for c in TRACKED])
     )
     v1 = base.select("customer_id", F.col("join_date").alias("changed_on"), *TRACKED, F.lit(True).alias("_base"))
     allrows = v1.unionByName(last_of_day.withColumn("_base", F.lit(False)))
