@@ -139,6 +139,13 @@ def full_name(first, last) -> Column:
     return F.concat(col(first), F.lit(" "), col(last))
 
 
+def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame (a total, a cut-off, an edge list)
+    to every row of ``df``. The one-row side is broadcast, so this is a map
+    over ``df``, never a product of two growing tables."""
+    return df.crossJoin(F.broadcast(scalars))
+
+
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Select and cast the columns of a declared output schema, in order."""
     fields = T._parse_datatype_string(schema).fields

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.expressions import attach_scalars
+
 from ledgerlake.session import checkpoint_root
 
 
@@ -82,7 +84,7 @@ def ntile(
     numbered = global_row_number(df, order, "_nt_idx", partitions=partitions)
     total = numbered.agg(F.count(F.lit(1)).alias("_nt_total"))
     return (
-        numbered.crossJoin(F.broadcast(total))
+        attach_scalars(numbered, total)
         .withColumn(name, tile_of(F.col("_nt_idx"), F.col("_nt_total"), k))
         .drop("_nt_idx", "_nt_total")
     )
@@ -108,7 +110,7 @@ def exact_quantiles(
     numbered = global_row_number(vals, order, "_q_i", partitions=partitions)
     total = numbered.agg(F.count(F.lit(1)).alias("_q_n"))
     probs = spark.createDataFrame([(i + 1, float(p)) for i, p in enumerate(probabilities)], "k int, p double")
-    pos = probs.crossJoin(total).select(
+    pos = attach_scalars(probs, total).select(
         "k", "p", "_q_n", (F.col("p") * (F.col("_q_n") - 1)).alias("_q_pos")
     ).select(
         "k",

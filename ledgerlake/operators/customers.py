@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.expressions import (
+    attach_scalars,
     dround,
     DEFAULT_AS_OF,
     conform,
@@ -74,7 +75,7 @@ def churn_tiers(ct: DataFrame) -> DataFrame:
         F.sum("amount").alias("v"),
         F.count(F.lit(1)).alias("c"),
     )
-    per = per.crossJoin(F.broadcast(latest)).withColumn("days", whole_days_between("last_ts", "_as_of"))
+    per = attach_scalars(per, latest).withColumn("days", whole_days_between("last_ts", "_as_of"))
     tier = None
     for name, lo, hi in CHURN_TIERS:
         cond = F.col("days").between(lo, hi)
@@ -125,9 +126,10 @@ def cohort_matrix(ct: DataFrame) -> DataFrame:
     bounds = ct.agg(
         month_start(F.min("transaction_date")).alias("lo"), month_start(F.max("transaction_date")).alias("hi")
     )
-    spine = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    # Months x cohorts: both bounded by the months the data spans.
-    grid = sizes.crossJoin(F.broadcast(spine))
+    # Each cohort row expands to the months of the data (bounded by the span).
+    grid = attach_scalars(sizes, bounds).select(
+        "cohort_month", "cohort_size", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
     out = grid.join(active, ["cohort_month", "month"], "left").withColumn(
         "retention_pct", dround(100.0 * F.coalesce("active", F.lit(0)) / F.col("cohort_size"), 2)
     )
@@ -191,7 +193,7 @@ def _bin_by_edges(df: DataFrame, value: str, edges: DataFrame, name: str, distin
     if distinct_edges:
         e = e.distinct()
     arr = e.agg(F.collect_list("q").alias("_edges"))
-    out = df.crossJoin(F.broadcast(arr))
+    out = attach_scalars(df, arr)
     out = out.withColumn(
         name, (1 + F.size(F.filter("_edges", lambda x: x < F.col(value).cast("double")))).cast("int")
     )
@@ -206,7 +208,7 @@ def rfm_quantile(ct: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.sum("amount").alias("monetary"),
     )
-    per = per.crossJoin(F.broadcast(latest)).withColumn("recency", whole_days_between("last_ts", "_latest").cast("int"))
+    per = attach_scalars(per, latest).withColumn("recency", whole_days_between("last_ts", "_latest").cast("int"))
     per = per.select("customer_id", "recency", "frequency", "monetary")
     per = global_row_number(per, [F.col("frequency").asc(), F.col("customer_id").asc()], "f_rank")
     probs = [0.2, 0.4, 0.6, 0.8]
@@ -232,7 +234,7 @@ def rfm_summary(rfm: DataFrame) -> DataFrame:
     total = rfm.agg(F.count(F.lit(1)).alias("total_customers"))
     mf = exact_quantiles(rfm, "frequency", [0.5]).select(F.col("q").alias("median_frequency"))
     mm = exact_quantiles(rfm, "monetary", [0.5]).select(F.col("q").alias("median_monetary"))
-    out = counts.crossJoin(total).crossJoin(mf).crossJoin(mm)
+    out = attach_scalars(attach_scalars(attach_scalars(counts, total), mf), mm)
     return conform(
         out, "segment string, customers bigint, total_customers bigint, median_frequency double, median_monetary double"
     )
@@ -285,7 +287,7 @@ def approx_value_deciles(ct: DataFrame, accuracy: int = 10000) -> DataFrame:
     means for the reported edges."""
     mon = customer_monetary(ct).withColumn("m", F.col("monetary").cast("double"))
     edges_arr = mon.agg(F.percentile_approx("m", [k / 10 for k in range(1, 10)], accuracy).alias("_e"))
-    out = mon.crossJoin(F.broadcast(edges_arr)).withColumn(
+    out = attach_scalars(mon, edges_arr).withColumn(
         "decile", (1 + F.size(F.filter("_e", lambda x: x < F.col("m")))).cast("int")
     )
     agg = out.groupBy("decile").agg(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.expressions import (
+    attach_scalars,
     dround,
     DEFAULT_AS_OF,
     conform,
@@ -199,7 +200,7 @@ def risk_summary(ct: DataFrame) -> DataFrame:
     median = exact_median(scored, "risk_score", tie_break="transaction_id").select(
         F.col("median").alias("median_score")
     )
-    out = counts.crossJoin(median)
+    out = attach_scalars(counts, median)
     return conform(
         out, "high_z_rows bigint, near_threshold_rows bigint, median_score double, high_risk_rows bigint"
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.expressions import conform
+from ledgerlake.functions.expressions import attach_scalars, conform
 
 # Roles cleared to see personal data and every branch.
 CLEARED_ROLES = ("Executive", "DataEngineer")
@@ -60,7 +60,7 @@ def branch_row_filter(users: DataFrame, accounts: DataFrame, loans: DataFrame, e
         .na.fill(0, ["a", "l", "e"])
     )
     totals = counts.agg(F.sum("a").alias("ta"), F.sum("l").alias("tl"), F.sum("e").alias("te"))
-    u = users.select("user_name", "role_name", "branch_id").crossJoin(F.broadcast(totals))
+    u = attach_scalars(users.select("user_name", "role_name", "branch_id"), totals)
     u = u.join(counts.where(F.col("branch_id").isNotNull()), "branch_id", "left")
     cleared = F.col("role_name").isin(*CLEARED_ROLES)
     out = u.select(

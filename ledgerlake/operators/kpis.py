@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.expressions import conform, month_start, pct_change
+from ledgerlake.functions.expressions import attach_scalars, conform, month_start, pct_change
 
 
 def revenue_per_customer(ct: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def branch_concentration(ct: DataFrame, branches: DataFrame, n: int = 5) -> Data
     total = per_branch.agg(F.sum("v").alias("_total"))
     # Names are bounded by the branch table: a global window is fine.
     w = Window.orderBy(F.col("volume").desc(), F.col("branch_name").asc())
-    ranked = per_name.crossJoin(total).withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
+    ranked = attach_scalars(per_name, total).withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
     ranked = ranked.withColumn("share_pct", 100.0 * F.col("volume").cast("double") / F.col("_total").cast("double"))
     ranked = ranked.withColumn(
         "cumulative_pct", F.sum("share_pct").over(Window.orderBy("position").rowsBetween(Window.unboundedPreceding, 0))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.expressions import TRANSACTION_TYPES, conform
+from ledgerlake.functions.expressions import TRANSACTION_TYPES, attach_scalars, conform
 from ledgerlake.functions.ranking import global_row_number
 from ledgerlake.session import checkpoint_root
 from ledgerlake.sources.feed import ARRIVAL_ORDER, mark_repeats, parse_feed
@@ -392,7 +392,7 @@ def open_accounts(requests: DataFrame, customers: DataFrame, branches: DataFrame
     x = x.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     ok = global_row_number(x.where(F.col("accepted")), [F.col("request_id").asc()], "_n")
     base = accounts.agg(F.greatest(F.max("account_id"), F.lit(999_999_999)).cast("long").alias("_base"))
-    ok = ok.crossJoin(F.broadcast(base)).withColumn("new_account_id", F.col("_base") + F.col("_n"))
+    ok = attach_scalars(ok, base).withColumn("new_account_id", F.col("_base") + F.col("_n"))
     bad = x.where(~F.col("accepted")).withColumn("new_account_id", F.lit(None).cast("long"))
     y = ok.unionByName(bad, allowMissingColumns=True)
     pos = F.coalesce(F.col("amount") > 0, F.lit(False))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.expressions import DEFAULT_AS_OF, conform, date_key, dround, lit_date, month_diff
+from ledgerlake.functions.expressions import DEFAULT_AS_OF, attach_scalars, conform, date_key, dround, lit_date, month_diff
 
 
 def _zero():
@@ -183,7 +183,7 @@ def interest_margin(loans: DataFrame, accounts: DataFrame) -> DataFrame:
         F.avg(F.col("balance").cast("double")).alias("avg_earning_assets"),
         F.count(F.lit(1)).alias("active_accounts"),
     )
-    out = income.crossJoin(assets).withColumn(
+    out = attach_scalars(income, assets).withColumn(
         "margin_ratio", F.when(F.col("avg_earning_assets") != 0, F.col("interest_income") / F.col("avg_earning_assets"))
     )
     return conform(

@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.expressions import DEFAULT_AS_OF, conform, dround, is_weekend, lit_date, whole_days_between
+from ledgerlake.functions.expressions import DEFAULT_AS_OF, attach_scalars, conform, dround, is_weekend, lit_date, whole_days_between
 from ledgerlake.functions.ranking import global_row_number
 from ledgerlake.operators.fraud import rolling_window_stats, with_customer_z
 
@@ -41,7 +41,7 @@ def churn_features(ct: DataFrame, customers: DataFrame, accounts: DataFrame, win
     """Point-in-time features from activity up to the cutoff (latest
     transaction minus ``window_days``) and label 1 for no activity after it."""
     cut = ct.agg((F.max("transaction_date") - F.expr(f"INTERVAL {window_days} DAYS")).alias("_cut"))
-    x = ct.select("customer_id", "transaction_date", F.col("amount").cast("double").alias("a")).crossJoin(F.broadcast(cut))
+    x = attach_scalars(ct.select("customer_id", "transaction_date", F.col("amount").cast("double").alias("a")), cut)
     before = F.col("transaction_date") <= F.col("_cut")
     per = x.groupBy("customer_id", "_cut").agg(
         F.count_if(before).alias("txn_count"),
@@ -150,10 +150,10 @@ def fit_classifier(features_df: DataFrame, features, min_positives: int = 1, see
     )
     if counts["_classes"] < 2 or counts["_train_pos"] < min_positives:
         metrics = spark.createDataFrame([(0.5, 0.0, 0.0, 0.0)], "auc double, accuracy double, precision double, recall double")
-        return None, metrics.crossJoin(sizes), split
+        return None, attach_scalars(metrics, sizes), split
     model = train_gbt(train, features, seed=seed)
     metrics = binary_metrics(predict_proba(model, test))
-    return model, metrics.crossJoin(sizes), split
+    return model, attach_scalars(metrics, sizes), split
 
 
 def default_features(loans: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -305,7 +305,7 @@ def isolation_scores(features: DataFrame, trees: int = 200, sample_size: int = 2
     scored = features.select("transaction_id", *cols).mapInPandas(score, "transaction_id string, anomaly_score double")
     scored = scored.checkpoint()
     cut = scored.agg(F.percentile_approx("anomaly_score", 1 - contamination, 1_000_000).alias("_cut"))
-    out = scored.crossJoin(F.broadcast(cut)).withColumn("is_anomaly", F.col("anomaly_score") >= F.col("_cut"))
+    out = attach_scalars(scored, cut).withColumn("is_anomaly", F.col("anomaly_score") >= F.col("_cut"))
     return conform(out, "transaction_id string, anomaly_score double, is_anomaly boolean")
 
 
@@ -331,7 +331,7 @@ def rfm_features(ct: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.sum("amount").alias("monetary"),
     )
-    out = per.crossJoin(F.broadcast(latest)).withColumn("recency", whole_days_between("_last", "_latest"))
+    out = attach_scalars(per, latest).withColumn("recency", whole_days_between("_last", "_latest"))
     return conform(out, "customer_id bigint, recency int, frequency bigint, monetary decimal(28,2)")
 
 
@@ -341,7 +341,7 @@ def segment_customers(rfm: DataFrame, k: int = 5, runs: int = 10, seed: int = 42
     x = rfm.select("customer_id", *[F.col(c).cast("double").alias(c) for c in ("recency", "frequency", "monetary")])
     stats = x.agg(*[F.avg(c).alias(f"m_{c}") for c in ("recency", "frequency", "monetary")],
                   *[F.stddev_pop(c).alias(f"s_{c}") for c in ("recency", "frequency", "monetary")])
-    z = x.crossJoin(F.broadcast(stats))
+    z = attach_scalars(x, stats)
     for c in ("recency", "frequency", "monetary"):
         s = F.col(f"s_{c}")
         z = z.withColumn(f"z_{c}", F.when(s > 0, (F.col(c) - F.col(f"m_{c}")) / s).otherwise(0.0))

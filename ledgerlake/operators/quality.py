@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.expressions import (
+    attach_scalars,
     dround,
     ACCOUNT_STATUSES,
     ACCOUNT_TYPES,
@@ -132,7 +133,7 @@ def validation_summary(issues: DataFrame, df: DataFrame) -> DataFrame:
         F.count_if(F.col("severity") == "critical").alias("critical"),
         F.count_if(F.col("severity") == "warning").alias("warnings"),
     )
-    return df.agg(F.count(F.lit(1)).alias("rows")).crossJoin(counts)
+    return attach_scalars(df.agg(F.count(F.lit(1)).alias("rows")), counts)
 
 
 def quality_gate(score: DataFrame, zone: str) -> DataFrame:
@@ -220,7 +221,7 @@ def quality_score(
         F.max(F.when(F.col("transaction_id").isNull(), 1).otherwise(0)).alias("_has_null_id"),
     )
     fk = count_orphans(df, accounts, "account_id", "account_id").withColumnRenamed("orphans", "_orphans")
-    s = agg.crossJoin(fk)
+    s = attach_scalars(agg, fk)
     rows = F.col("row_count")
     denom = F.greatest(rows, F.lit(1))
     completeness = F.when(rows == 0, 0.0).otherwise(100.0 * F.col("_filled") / (rows * len(columns)))
@@ -424,7 +425,7 @@ def foreign_key_orphans(tables) -> DataFrame:
             "orphans", "orphan_rows"
         )
         parts.append(
-            orph.crossJoin(nulls).select(
+            attach_scalars(orph, nulls).select(
                 F.lit(child).alias("child_table"),
                 F.lit(column).alias("child_column"),
                 F.lit(parent).alias("parent_table"),

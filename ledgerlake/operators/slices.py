@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.expressions import (
+    attach_scalars,
     dround,
     AGE_GROUPS,
     DEFAULT_AS_OF,
@@ -205,7 +206,7 @@ def slice_domains(wide: DataFrame) -> DataFrame:
     out = bounds
     for c, name in (("customer_state", "states"), ("transaction_type", "types"),
                     ("account_type", "account_types"), ("age_group", "age_groups")):
-        out = out.crossJoin(small[c].agg(values(c).alias(name)))
+        out = attach_scalars(out, small[c].agg(values(c).alias(name)))
     return conform(
         out,
         "min_date date, max_date date, max_amount decimal(18,2), states array<string>, types array<string>, "
@@ -237,7 +238,7 @@ def operations_summary(wide: DataFrame) -> DataFrame:
         dround(F.count(F.lit(1)) / F.count_distinct(F.to_date("transaction_date")), 2).alias("avg_txns_per_active_day"),
     )
     busiest = peak_hour_load(wide).select(F.col("peak_hour").alias("busiest_hour"))
-    out = base.crossJoin(busiest)
+    out = attach_scalars(base, busiest)
     return conform(out, "weekend_pct double, busiest_hour int, avg_txns_per_active_day double")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.expressions import (
+    attach_scalars,
     dround,
     DEFAULT_AS_OF,
     age_group_calendar,
@@ -55,7 +56,7 @@ def assign_keys(df: DataFrame, business_key: str, key_name: str, start_after: Da
         return numbered.withColumn(key_name, F.col("_key_idx")).drop("_key_idx")
     offset = start_after.agg(F.coalesce(F.max(key_name), F.lit(0)).cast("long").alias("_key_base"))
     return (
-        numbered.crossJoin(F.broadcast(offset))
+        attach_scalars(numbered, offset)
         .withColumn(key_name, F.col("_key_base") + F.col("_key_idx"))
         .drop("_key_idx", "_key_base")
     )
