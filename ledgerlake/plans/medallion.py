@@ -8,6 +8,7 @@ records an audit row (start, end, rows written, status, error, score).
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import os
 
@@ -41,6 +42,22 @@ class RunAudit:
             (self.run_id, step, started, finished, (finished - started).total_seconds(), rows, status, error, score)
         )
 
+    @contextlib.contextmanager
+    def step(self, name: str):
+        """Record one step: yields a dict where the step puts ``rows`` (and
+        optionally ``score``); a failure is recorded under this step's own
+        name with its error, then re-raised."""
+        started = _now()
+        info: dict = {}
+        try:
+            yield info
+        except Exception as exc:
+            self.record(name, started, info.get("rows"), "FAILED", f"{type(exc).__name__}: {exc}"[:2000],
+                        info.get("score"))
+            raise
+        self.record(name, started, info.get("rows"), info.get("status", "SUCCESS"), info.get("error"),
+                    info.get("score"))
+
     def frame(self) -> DataFrame:
         return self.spark.createDataFrame(self.rows, AUDIT_SCHEMA)
 
@@ -71,17 +88,15 @@ def bronze_landing(spark: SparkSession, source_dir: str, bronze_dir: str, ingest
     for name in tables:
         if not source_exists(spark, source_dir, name):
             continue
-        started = _now()
-        df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-        landed = df.select(
-            "*",
-            F.lit(ingested_at).cast("timestamp").alias("_ingested_at"),
-            F.col("_metadata.file_name").alias("_source_file"),
-        )
-        rows = write_counted(landed, f"{bronze_dir.rstrip('/')}/{name}")
-        out.append((name, rows))
-        if audit:
-            audit.record(f"bronze:{name}", started, rows, "SUCCESS")
+        with (audit.step(f"bronze:{name}") if audit else contextlib.nullcontext({})) as info:
+            df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+            landed = df.select(
+                "*",
+                F.lit(ingested_at).cast("timestamp").alias("_ingested_at"),
+                F.col("_metadata.file_name").alias("_source_file"),
+            )
+            info["rows"] = write_counted(landed, f"{bronze_dir.rstrip('/')}/{name}")
+        out.append((name, info["rows"]))
     return spark.createDataFrame(out, "table_name string, rows_written bigint")
 
 
@@ -135,11 +150,9 @@ def gold_star_build(spark: SparkSession, txns: DataFrame, accounts: DataFrame, c
     # The fact is written first; the calendar and the aggregates are then
     # read from it (yearly partitions, only the needed columns) instead of
     # cleaning the transactions again for each table.
-    started = _now()
-    n = write_counted(fact.withColumn("year", (F.col("date_key") / 10000).cast("int")), f"{root}/fact_transaction",
-                      partition_by=["year"])
-    if audit:
-        audit.record("gold:fact_transaction", started, n, "SUCCESS")
+    with (audit.step("gold:fact_transaction") if audit else contextlib.nullcontext({})) as info:
+        info["rows"] = write_counted(fact.withColumn("year", (F.col("date_key") / 10000).cast("int")),
+                                     f"{root}/fact_transaction", partition_by=["year"])
     stored = warehouse.fact_dates(spark.read.parquet(f"{root}/fact_transaction").drop("year"))
     steps = {
         "dim_date": warehouse.dim_date(stored, as_of),
@@ -150,10 +163,8 @@ def gold_star_build(spark: SparkSession, txns: DataFrame, accounts: DataFrame, c
         "agg_customer_annual": warehouse.agg_customer_annual(stored),
     }
     for name, df in steps.items():
-        started = _now()
-        n = write_counted(df, f"{root}/{name}")
-        if audit:
-            audit.record(f"gold:{name}", started, n, "SUCCESS")
+        with (audit.step(f"gold:{name}") if audit else contextlib.nullcontext({})) as info:
+            info["rows"] = write_counted(df, f"{root}/{name}")
     return spark.read.parquet(f"{root}/fact_transaction").drop("year").select(
         *[c.split()[0] for c in warehouse.FACT_SCHEMA.split(", ")]
     )
