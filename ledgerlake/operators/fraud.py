@@ -23,7 +23,7 @@ from ledgerlake.functions.expressions import (
     weekday_num_monday,
 )
 from ledgerlake.functions.ranking import exact_median
-from ledgerlake.functions.windows import CARRY, trailing_frame, trailing_window
+from ledgerlake.functions.windows import trailing_stats
 
 NEAR_LOW = 9000
 NEAR_HIGH = 9999
@@ -56,15 +56,8 @@ def rolling_window_stats(ct: DataFrame, n: int = 5) -> DataFrame:
     """Per row: sum, count and distinct branches over this row and the
     customer's ``n - 1`` preceding rows in (date, id) order."""
     order = ["transaction_date", "transaction_id"]
-    framed = trailing_frame(ct, "customer_id", order, n - 1, ["amount", "branch_id"])
-    w = trailing_window("customer_id", order, n - 1)
-    return (
-        framed.withColumn("window_sum", F.sum("amount").over(w))
-        .withColumn("window_count", F.count(F.lit(1)).over(w))
-        .withColumn("window_branches", F.size(F.collect_set("branch_id").over(w)).cast("long"))
-        .where(~F.col(CARRY))
-        .drop(CARRY, "_tw_bucket")
-    )
+    out = trailing_stats(ct, "customer_id", order, n - 1, "amount", "branch_id")
+    return out.withColumnRenamed("window_distinct", "window_branches")
 
 
 def velocity_rows(ct: DataFrame, window: int = 5, min_volume: float = 50000) -> DataFrame:
