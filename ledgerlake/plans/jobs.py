@@ -39,6 +39,8 @@ RUN_USER = "ledgerlake"
 
 
 def _tables(spark: SparkSession, base_dir: str) -> BankTables:
+    # Every date, hour and weekday of the bank's reports is taken in UTC.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     # Jobs checkpoint and write scratch output under the shared folder.
     checkpoint_root(spark)
     return BankTables(spark, base_dir)
