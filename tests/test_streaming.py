@@ -56,3 +56,23 @@ def test_stream_fact_load_equals_incremental_refresh(spark, sf0001):
     batch = medallion.incremental_fact_rows(parse_feed(t.txn_feed), t.accounts, t.customers, t.branches, fact)
     assert _tuples(streamed) == _tuples(batch)
     assert streamed.groupBy("transaction_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_stream_postings_resume_after_stop(spark, sf0001):
+    """Files landing after a stop are picked up on the next run from the same
+    checkpoint, with balances and seen ids carried over."""
+    t = BankTables(spark, sf0001)
+    rows = t.txn_feed.orderBy("arrived_at", "source_file", "line_no").collect()
+    half = len(rows) // 2
+    landing = tempfile.mkdtemp(prefix="ledgerlake-landing-")
+    root = medallion.scratch_dir(spark, "test-resume")
+    spark.createDataFrame(rows[:half], t.txn_feed.schema).coalesce(1).write.parquet(os.path.join(landing, "part0"))
+    streams.run_postings(streams.feed_stream(spark, os.path.join(landing, "part*")), t.accounts, root)
+    first = streams.posted_rows(spark, root).count()
+    time.sleep(1.1)
+    spark.createDataFrame(rows[half:], t.txn_feed.schema).coalesce(1).write.parquet(os.path.join(landing, "part1"))
+    streams.run_postings(streams.feed_stream(spark, os.path.join(landing, "part*")), t.accounts, root)
+    streamed = streams.posted_rows(spark, root)
+    batch = ledger.post_transactions(t.txn_feed, t.accounts)
+    assert first == half
+    assert _tuples(streamed) == _tuples(batch)
