@@ -76,3 +76,22 @@ def test_stream_postings_resume_after_stop(spark, sf0001):
     batch = ledger.post_transactions(t.txn_feed, t.accounts)
     assert first == half
     assert _tuples(streamed) == _tuples(batch)
+
+
+def test_stream_fact_load_resume_after_stop(spark, sf0001):
+    t = BankTables(spark, sf0001)
+    rows = t.txn_feed.orderBy("arrived_at", "source_file", "line_no").collect()
+    half = len(rows) // 2
+    landing = tempfile.mkdtemp(prefix="ledgerlake-landing-")
+    root = medallion.scratch_dir(spark, "test-load-resume")
+    fact = warehouse.fact_transaction(clean_from(t))
+    spark.createDataFrame(rows[:half], t.txn_feed.schema).coalesce(1).write.parquet(os.path.join(landing, "part0"))
+    streams.run_fact_load(streams.feed_stream(spark, os.path.join(landing, "part*")), t.accounts, t.customers,
+                          t.branches, fact, root)
+    time.sleep(1.1)
+    spark.createDataFrame(rows[half:], t.txn_feed.schema).coalesce(1).write.parquet(os.path.join(landing, "part1"))
+    streams.run_fact_load(streams.feed_stream(spark, os.path.join(landing, "part*")), t.accounts, t.customers,
+                          t.branches, fact, root)
+    streamed = streams.appended_rows(spark, root)
+    batch = medallion.incremental_fact_rows(parse_feed(t.txn_feed), t.accounts, t.customers, t.branches, fact)
+    assert _tuples(streamed) == _tuples(batch)
