@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import balanced_shards, byte_bpe, compression_quality, exact_dedup, packing, quality_rules, toxicity
+from ledgerlake.llm import (
+    balanced_shards,
+    byte_bpe,
+    compression_quality,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    packing,
+    quality_rules,
+    toxicity,
+)
 from ledgerlake.llm.text import id_remainder, labelled_sample, read_documents, read_labels
 
 TRAINING_DOCS = 2000  # labelled texts of each class that a classifier is fitted on, at most
@@ -82,3 +92,13 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def similar_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its component of documents that share 80% of their five-word shingles."""
+    return jaccard_join.similarity_components(read_documents(spark, base_dir).select("doc_id", "text"))
+
+
+def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages of several lines that an earlier one holds."""
+    return line_dedup.remove_repeated_passages(read_documents(spark, base_dir).select("doc_id", "text"))

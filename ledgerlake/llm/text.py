@@ -104,3 +104,11 @@ def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet")
+
+
+def join_few(df: DataFrame, few: DataFrame, on: str | list[str], how: str = "inner", most: int = 500_000) -> DataFrame:
+    """Join with a written table of narrow rows, broadcast when it has at most ``most`` rows.
+
+    The rows are counted first. A larger table is joined by shuffling.
+    """
+    return df.join(F.broadcast(few) if few.count() <= most else few, on, how)
