@@ -118,36 +118,74 @@ def prefix(found: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent:
     return found[order[: shortest + demand - 1]], demand
 
 
+def bitmap(found: np.ndarray) -> bytes:
+    """One bit for each shingle, at its lowest digits, in four to eight times as many places."""
+    places = max(64, 1 << (4 * len(found) - 1).bit_length())
+    bits = np.zeros(places, np.uint8)
+    bits[found & np.uint64(places - 1)] = 1
+    return np.packbits(bits).tobytes()
+
+
+def most_shared(n_a: int, bits_a: bytes, n_b: int, bits_b: bytes) -> int:
+    """The most shingles two sets can share: each bit that only one has is a shingle only it has."""
+    a, b = np.frombuffer(bits_a, np.uint8), np.frombuffer(bits_b, np.uint8)
+    while len(a) > len(b):
+        a = a[: len(a) // 2] | a[len(a) // 2 :]
+    while len(b) > len(a):
+        b = b[: len(b) // 2] | b[len(b) // 2 :]
+    return min(n_a - int(np.bitwise_count(a & ~b).sum()), n_b - int(np.bitwise_count(b & ~a).sum()))
+
+
 def _signatures(docs: DataFrame, frequent, width: int, percent: int, id_column: str, text: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, prefixes, demands = [], [], [], []
+            sizes, sets, bits, prefixes, demands = [], [], [], [], []
             for value in batch.column(1):
                 found = shingles(value.as_py(), width)
                 sizes.append(len(found))
                 if len(found):
                     start, demand = prefix(found, shared.value, percent)
                     sets.append(xxhash.xxh3_128_digest(found.tobytes()))
+                    bits.append(bitmap(found))
                     prefixes.append(start.view(np.int64))
                     demands.append(demand)
                 else:
                     sets.append(None)
+                    bits.append(None)
                     prefixes.append(None)
                     demands.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(bits, pa.binary()),
                  pa.array(prefixes, pa.list_(pa.int64())), pa.array(demands, pa.int32())],
-                names=["doc", "n_shingles", "set", "prefix", "demand"],
+                names=["doc", "n_shingles", "set", "bits", "prefix", "demand"],
             )
 
-    schema = T._parse_datatype_string("n_shingles long, set binary, prefix array<long>, demand int")
+    schema = T._parse_datatype_string("n_shingles long, set binary, bits binary, prefix array<long>, demand int")
     key = T.StructField("doc", docs.schema[id_column].dataType)
     rows = docs.select(F.col(quoted(id_column)).alias("doc"), F.col(quoted(text)).alias("text"))
     return rows.mapInArrow(sign, T.StructType([key, *schema.fields]))
 
 
+def _plausible(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that their bitmaps do not rule out; whole sets are compared only for these."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "candidates")
+    known = stored(join_few(nodes.select("doc", "n_shingles", "bits"), wanted, "doc"), "candidate-bitmaps")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [c.to_pylist() for c in batch.columns[2:]]
+            possible = [most_shared(*row) * (100 + percent) >= percent * (row[0] + row[2]) for row in zip(*columns)]
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(possible, pa.bool_()))
+
+    schema = pairs.select("a", "b").schema
+    for side in ("a", "b"):
+        pairs = pairs.join(known.selectExpr(f"doc {side}", f"n_shingles n_{side}", f"bits bits_{side}"), side)
+    pairs = pairs.select("a", "b", "n_a", "bits_a", "n_b", "bits_b")
+    return stored(pairs.mapInArrow(compare, schema), "plausible-pairs")
+
+
 def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int, id_column: str, text: str) -> DataFrame:
     """The ``pairs`` (a, b) whose whole shingle sets are similar enough."""
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "compared")
@@ -162,7 +200,6 @@ def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int, id_col
     sets = join_few(rows, wanted, "doc").select("doc", "text").mapInArrow(
         collect, T.StructType([key, T.StructField("found", T.BinaryType())])
     )
-    sets = stored(sets, "compared-sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,7 +250,7 @@ def similarity_components(
     best = Window.partitionBy("a").orderBy(F.desc("n"), "b")
     starts = held.where("doc <> first").groupBy(F.col("doc").alias("a"), F.col("first").alias("b")).agg(F.count(F.lit(1)).alias("n"))
     starts = stored(starts.withColumn("k", F.row_number().over(best)).where("k <= 2").select("a", "b"), "first-pairs")
-    links = stored(_similar(docs, starts, width, percent, id_column, text), "first-links")
+    links = stored(_similar(docs, _plausible(nodes, starts, percent), width, percent, id_column, text), "first-links")
     found = stored(connected_components(links), "first-components")
 
     placed = join_few(held, found.withColumnRenamed("node", "doc"), "doc", "left").select(
@@ -237,7 +274,7 @@ def similarity_components(
     enough = F.col("n") >= F.least(F.coalesce("of_a", F.lit(1)), F.coalesce("of_b", F.lit(1)))
     rest = stored(pairs.where(enough).select("a", "b").join(starts, ["a", "b"], "left_anti"), "other-pairs")
     if not rest.isEmpty():
-        links = links.unionByName(_similar(docs, rest, width, percent, id_column, text))
+        links = links.unionByName(_similar(docs, _plausible(nodes, rest, percent), width, percent, id_column, text))
         found = stored(connected_components(links), "components")
 
     # Sets whose component is not simply their own document.
