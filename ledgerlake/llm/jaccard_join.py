@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions.components import connected_components
 from ledgerlake.llm.text import join_few, quoted, stored
 
-DEMANDS = (1, 2, 3, 4, 6, 8, 12, 16)  # numbers of shared prefix shingles to choose from
+DEMANDS = (1, 2)  # numbers of shared prefix shingles to choose from
 COMPARISON = 20  # cost of comparing two documents, in entries of a shingle's list
 LOCAL_REPEATS = 3  # a shingle counts as frequent where so many documents of a block hold it
 
