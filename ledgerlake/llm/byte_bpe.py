@@ -11,6 +11,7 @@ from the encoded words.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import json
 import re
@@ -204,7 +205,7 @@ class Encoder:
     Ids are little-endian 32-bit numbers, so an encoded text is one join.
     """
 
-    def __init__(self, merges: Merges, remembered: int = 400_000):
+    def __init__(self, merges: Merges, remembered: int = 150_000):
         self.merges = merges
         self.remembered = remembered
         self.units: dict[str, bytes] = {}
@@ -228,7 +229,7 @@ class Encoder:
         return [b"".join([*map(ids.__getitem__, start), *map(known, tail)]) for start, tail in zip(starts, rest)]
 
 
-def in_blocks(texts: list[str], chars: int = 12_000_000) -> Iterable[list[str]]:
+def in_blocks(texts: list[str], chars: int = 4_000_000) -> Iterable[list[str]]:
     """Consecutive runs of texts of about ``chars`` characters, to bound memory."""
     block, size = [], 0
     for text in texts:
@@ -262,47 +263,30 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text") -> DataFrame:
 
 
 def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids") -> DataFrame:
-    """``encoded`` with ``decoded`` (binary: the bytes that the ids stand for).
+    """``encoded`` with ``decoded`` (binary: the bytes that the ids stand for), ``n_tokens`` and ``ids_sha256``.
 
-    Null ids decode to no bytes; an id outside the vocabulary fails the job.
-    An existing ``decoded`` column is replaced.
+    ``ids_sha256`` is the lowercase hex digest of the decimal ids joined by
+    single spaces. Null ids decode to no bytes; an id outside the vocabulary
+    fails the job. Equally named columns are replaced.
     """
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     def start():
         names = {i: token for token, i in ranks.value.items()}
+        decimals = {i: str(i) for i in names}
 
         def decoded(values: list) -> list:
-            return [[b"".join(map(names.__getitem__, np.frombuffer(v or b"", "<u4").tolist())) for v in values]]
-
-        return decoded
-
-    return append_columns(encoded, ids, "decoded binary", start)
-
-
-def digest_ids(encoded: DataFrame, ids: str = "token_ids") -> DataFrame:
-    """``encoded`` with ``n_tokens`` and ``ids_sha256``, the digest of the decimal
-    ids joined by single spaces. Equally named columns are replaced."""
-    import hashlib
-
-    def start():
-        decimals: dict[int, str] = {}
-
-        def digests(values: list) -> list:
-            counts, hashes = [], []
+            texts, counts, digests = [], [], []
             for value in values:
-                found = np.frombuffer(value or b"", "<u4")
-                for i in np.unique(found).tolist():
-                    if i not in decimals:
-                        decimals[i] = str(i)
+                found = np.frombuffer(value or b"", "<u4").tolist()
+                texts.append(b"".join(map(names.__getitem__, found)))
                 counts.append(len(found))
-                joined = " ".join(map(decimals.__getitem__, found.tolist()))
-                hashes.append(hashlib.sha256(joined.encode()).hexdigest())
-            return [counts, hashes]
+                digests.append(hashlib.sha256(" ".join(map(decimals.__getitem__, found)).encode()).hexdigest())
+            return [texts, counts, digests]
 
-        return digests
+        return decoded
 
-    return append_columns(encoded, ids, "n_tokens long, ids_sha256 string", start)
+    return append_columns(encoded, ids, "decoded binary, n_tokens long, ids_sha256 string", start)
 
 
 def bytes_digest(column: str) -> Column:
