@@ -253,7 +253,7 @@ def customer_lifetime_value(ct: DataFrame, as_of=DEFAULT_AS_OF, months: int = 24
     per = per.select(
         "*",
         (F.datediff("last_txn", "first_txn") + 1).alias("tenure_days"),
-        F.when(m != 0, dround(F.col("frequency") / m, 2)).alias("txns_per_month"),
+        F.when(m != 0, F.round(F.col("frequency").cast("decimal(20,0)") / m.cast("decimal(6,0)"), 2)).alias("txns_per_month"),
         dround(
             F.col("lifetime_value").cast("double") / (m + 1) * months * (1 - 0.3 * idle / 365),
             2,

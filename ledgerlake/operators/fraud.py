@@ -190,9 +190,8 @@ def risk_summary(ct: DataFrame) -> DataFrame:
         F.count_if(near_threshold()).alias("near_threshold_rows"),
         F.count_if(F.col("risk_score") >= 70).alias("high_risk_rows"),
     )
-    median = exact_median(scored, "risk_score", tie_break="transaction_id").select(
-        F.col("median").alias("median_score")
-    )
+    # An aggregate, so that there is a row even without transactions.
+    median = exact_median(scored, "risk_score", tie_break="transaction_id").agg(F.max("median").alias("median_score"))
     out = attach_scalars(counts, median)
     return conform(
         out, "high_z_rows bigint, near_threshold_rows bigint, median_score double, high_risk_rows bigint"

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.components import connected_components
 from ledgerlake.functions.expressions import TRANSACTION_TYPES, attach_scalars, conform
 from ledgerlake.functions.ranking import global_row_number
 from ledgerlake.session import checkpoint_root
@@ -243,24 +244,11 @@ TRANSFER_SCHEMA = (
 )
 
 
-def account_groups(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected components of accounts linked by transfers (min-label
-    propagation). Rounds are bounded by the graph diameter, which is small
-    for hub-shaped transfer graphs; each round is checkpointed."""
-    checkpoint_root(edges.sparkSession)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
-    und = edges.select(F.col("a").alias("x"), F.col("b").alias("y")).union(
-        edges.select(F.col("b").alias("x"), F.col("a").alias("y"))
-    ).distinct().checkpoint()
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        cand = und.join(labels, und["x"] == labels["node"]).select(F.col("y").alias("node"), "label")
-        new = labels.unionByName(cand).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+def account_groups(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``label`` (smallest member) of the groups of accounts that transfers link."""
+    linked = connected_components(edges).withColumnRenamed("component", "label")
+    alone = nodes.select("node").distinct().join(linked, "node", "left_anti")
+    return linked.unionByName(alone.withColumn("label", F.col("node")))
 
 
 def _transfer_fold(batches):

@@ -29,8 +29,8 @@ def loan_fact(loans: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     is_def = F.coalesce(F.col("status") == "Defaulted", F.lit(False))
     is_del = F.coalesce(delinquent(as_of), F.lit(False))
     straight = F.round(
-        p.cast("decimal(38,10)")
-        * F.greatest(F.lit(0).cast("decimal(38,10)"), 1 - elapsed.cast("decimal(38,10)") / F.col("term_months")),
+        # Multiplied first and divided last, so that only the final rounding counts.
+        p * F.greatest(F.lit(0), F.col("term_months") - elapsed).cast("decimal(6,0)") / F.col("term_months").cast("decimal(6,0)"),
         2,
     )
     outstanding = (

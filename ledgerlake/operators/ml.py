@@ -141,14 +141,13 @@ def fit_classifier(features_df: DataFrame, features, min_positives: int = 1, see
         F.count_if(F.col("is_test")).alias("test_rows"),
         F.count_if(F.col("label") == 1).alias("positives"),
         F.count_distinct(F.when(~F.col("is_test"), F.col("label"))).alias("_classes"),
-        F.count_if(~F.col("is_test") & (F.col("label") == 1)).alias("_train_pos"),
     ).first()
     spark = features_df.sparkSession
     sizes = spark.createDataFrame(
         [(counts["train_rows"], counts["test_rows"], counts["positives"])],
         "train_rows bigint, test_rows bigint, positives bigint",
     )
-    if counts["_classes"] < 2 or counts["_train_pos"] < min_positives:
+    if counts["_classes"] < 2 or counts["positives"] < min_positives:
         metrics = spark.createDataFrame([(0.5, 0.0, 0.0, 0.0)], "auc double, accuracy double, precision double, recall double")
         return None, attach_scalars(metrics, sizes), split
     model = train_gbt(train, features, seed=seed)
@@ -262,15 +261,19 @@ def isolation_scores(features: DataFrame, trees: int = 200, sample_size: int = 2
     cols = list(FRAUD_FEATURES)
     n = features.count()
     max_depth = int(math.ceil(math.log2(max(sample_size, 2))))
-    # A seeded hash picks ~1.5x the needed rows, each assigned to one tree;
-    # each tree then keeps its sample_size lowest-hash rows.
-    frac = min(1.0, 1.5 * trees * sample_size / max(n, 1))
-    h = F.xxhash64(F.lit(seed), F.col("transaction_id"))
+    # Seeded hashes give every row as many tickets as it takes to draw ~1.5x the
+    # needed rows, each for one tree; small tables thus serve several trees with
+    # one row. Each tree then keeps its sample_size lowest-hash rows.
+    wanted = 1.5 * trees * sample_size / max(n, 1)
+    tickets = math.ceil(wanted)
+    h = F.xxhash64(F.lit(seed), F.col("transaction_id"), F.col("_ticket"))
     u = (F.abs(h % 1_000_003) / 1_000_003.0)
-    sample = features.where(u < frac).select(
-        (F.abs(F.xxhash64(F.lit(seed + 1), F.col("transaction_id"))) % trees).alias("tree"),
-        F.abs(F.xxhash64(F.lit(seed + 2), F.col("transaction_id"))).alias("_h"),
-        *cols,
+    sample = (
+        features.select("transaction_id", *cols, F.explode(F.sequence(F.lit(1), F.lit(tickets))).alias("_ticket"))
+        .where(u < wanted / tickets)
+        .withColumn("tree", F.abs(F.xxhash64(F.lit(seed + 1), F.col("transaction_id"), F.col("_ticket")) % trees))
+        .dropDuplicates(["tree", "transaction_id"])
+        .select("tree", F.xxhash64(F.lit(seed + 2), F.col("tree"), F.col("transaction_id")).alias("_h"), *cols)
     )
     sample = sample.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy("_h"))).where(
         F.col("_r") <= sample_size
@@ -290,7 +293,7 @@ def isolation_scores(features: DataFrame, trees: int = 200, sample_size: int = 2
     # collected once and broadcast to the scoring tasks.
     forest = [(r["feat"], r["thr"], r["left"], r["right"], r["size"]) for r in forest_df.collect()]
     bc = spark.sparkContext.broadcast(forest)
-    c_n = _c(sample_size)
+    c_n = _c(max(2, min(sample_size, n)))
 
     def score(batches):
         trees_ = bc.value

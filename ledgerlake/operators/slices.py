@@ -234,10 +234,15 @@ def peak_hour_load(wide: DataFrame) -> DataFrame:
 def operations_summary(wide: DataFrame) -> DataFrame:
     """Weekend % of rows, busiest hour and mean transactions per active day."""
     base = wide.agg(
-        dround(100.0 * F.count_if(is_weekend("transaction_date")) / F.count(F.lit(1)), 2).alias("weekend_pct"),
-        dround(F.count(F.lit(1)) / F.count_distinct(F.to_date("transaction_date")), 2).alias("avg_txns_per_active_day"),
+        F.count_if(is_weekend("transaction_date")).alias("_weekend"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct(F.to_date("transaction_date")).alias("_days"),
+    ).select(
+        F.when(F.col("_rows") > 0, dround(100.0 * F.col("_weekend") / F.col("_rows"), 2)).alias("weekend_pct"),
+        F.when(F.col("_days") > 0, dround(F.col("_rows") / F.col("_days"), 2)).alias("avg_txns_per_active_day"),
     )
-    busiest = peak_hour_load(wide).select(F.col("peak_hour").alias("busiest_hour"))
+    # An aggregate, so that there is a row even without transactions.
+    busiest = peak_hour_load(wide).agg(F.max("peak_hour").alias("busiest_hour"))
     out = attach_scalars(base, busiest)
     return conform(out, "weekend_pct double, busiest_hour int, avg_txns_per_active_day double")
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,7 +51,7 @@ class RunAudit:
         try:
             yield info
         except Exception as exc:
-            self.record(name, started, info.get("rows"), "FAILED", f"{type(exc).__name__}: {exc}"[:2000],
+            self.record(name, started, info.get("rows"), "FAILED", f"{type(exc).__name__}: {exc}",
                         info.get("score"))
             raise
         self.record(name, started, info.get("rows"), info.get("status", "SUCCESS"), info.get("error"),
@@ -195,8 +194,5 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     from ledgerlake.session import checkpoint_root
 
     root = checkpoint_root(spark)
-    path = f"{root}/{name}-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/{name}-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
 

@@ -50,13 +50,14 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when it is unset (a
-    local session) is a fresh temporary folder created and registered.
+    Uses the cluster's ``spark.checkpoint.dir``. Only a local session may
+    leave it unset; a fresh temporary folder is then created and registered,
+    and every later call returns the same one.
     """
     sc = spark.sparkContext
-    current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="ledgerlake-ckpt-")
+    current = sc.getConf().get("spark.checkpoint.dir", None)
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return current.rstrip("/")
+        if not current and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(current or tempfile.mkdtemp(prefix="ledgerlake-ckpt-"))
+    return (current or sc.getCheckpointDir()).rstrip("/")

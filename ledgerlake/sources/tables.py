@@ -7,8 +7,6 @@ into the Parquet scan of whatever an operator actually uses.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -67,15 +65,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds data. Local paths are checked directly;
-    other filesystems (``hdfs://``, ``s3a://``...) by resolving a read."""
-    if "://" not in path or path.startswith("file://"):
-        return os.path.exists(path.replace("file://", "", 1))
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(0).collect()
-        return True
-    except Exception:
-        return False
+    """True when ``path`` exists on the filesystem that Spark reads it from.
+
+    Errors other than absence, such as a refused access, are raised.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def _readable(spark: SparkSession, path: str, reader) -> bool:
