@@ -30,11 +30,12 @@ def append_columns(
     source: str,
     schema: str,
     start: Callable[[], Callable[[list], list]],
+    rows_at_once: int = 1000,
 ) -> DataFrame:
-    """Add Python-computed columns to ``df``, one Arrow batch at a time.
+    """Add Python-computed columns to ``df``, ``rows_at_once`` at a time to bound memory.
 
     ``start()`` runs once per task and returns a function from the values of
-    ``source`` in a batch to one list per new column, so caches live as long
+    ``source`` in those rows to one list per new column, so caches live as long
     as a task. A column of ``df`` that has the name of a new one is replaced.
     """
     added = T._parse_datatype_string(schema)
@@ -45,11 +46,13 @@ def append_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
-            columns = compute(batch.column(carried).to_pylist())
-            new = [pa.array(values, type=f.type) for values, f in zip(columns, arrow, strict=True)]
-            names = [*batch.schema.names[:carried], *arrow.names]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:carried], *new], names=names)
+        for whole in batches:
+            for first in range(0, whole.num_rows, rows_at_once):
+                batch = whole.slice(first, rows_at_once)
+                columns = compute(batch.column(carried).to_pylist())
+                new = [pa.array(values, type=f.type) for values, f in zip(columns, arrow, strict=True)]
+                names = [*batch.schema.names[:carried], *arrow.names]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:carried], *new], names=names)
 
     inputs = df.select(*[F.col(quoted(c)) for c in kept], F.col(quoted(source)).alias("_source"))
     return inputs.mapInArrow(run, T.StructType([*fields, *added.fields]))
