@@ -15,7 +15,7 @@ import hashlib
 import heapq
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -242,6 +242,30 @@ def in_blocks(texts: list[str], chars: int = 4_000_000) -> Iterable[list[str]]:
         yield block
 
 
+def _encoding(merges: Merges) -> Callable[[list], list[bytes]]:
+    encoder = Encoder(merges)
+    return lambda texts: [ids for block in in_blocks([t or "" for t in texts]) for ids in encoder.encode(block)]
+
+
+def _decoding(ranks: dict[bytes, int]) -> Callable[[list], list[list]]:
+    names = {i: token for token, i in ranks.items()}
+    decimals = {i: str(i) for i in names}
+
+    def decoded(values: list) -> list[list]:
+        texts, counts, digests = [], [], []
+        for value in values:
+            found = np.frombuffer(value or b"", "<u4").tolist()
+            texts.append(b"".join(map(names.__getitem__, found)))
+            counts.append(len(found))
+            digests.append(hashlib.sha256(" ".join(map(decimals.__getitem__, found)).encode()).hexdigest())
+        return [texts, counts, digests]
+
+    return decoded
+
+
+DECODED = "decoded binary, n_tokens long, ids_sha256 string"
+
+
 def encode(docs: DataFrame, rank_path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (binary: little-endian unsigned 32-bit ids).
 
@@ -252,12 +276,8 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text") -> DataFrame:
     merges = docs.sparkSession.sparkContext.broadcast(tuple(merge_table(read_ranks(rank_path))))
 
     def start():
-        encoder = Encoder(Merges(*merges.value))
-
-        def encoded(texts: list) -> list:
-            return [[ids for block in in_blocks([t or "" for t in texts]) for ids in encoder.encode(block)]]
-
-        return encoded
+        encoded = _encoding(Merges(*merges.value))
+        return lambda texts: [encoded(texts)]
 
     return append_columns(docs, text, "token_ids binary", start)
 
@@ -270,23 +290,24 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids") -> DataFr
     fails the job. Equally named columns are replaced.
     """
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+    return append_columns(encoded, ids, DECODED, lambda: _decoding(ranks.value))
 
-    def start():
-        names = {i: token for token, i in ranks.value.items()}
-        decimals = {i: str(i) for i in names}
 
-        def decoded(values: list) -> list:
-            texts, counts, digests = [], [], []
-            for value in values:
-                found = np.frombuffer(value or b"", "<u4").tolist()
-                texts.append(b"".join(map(names.__getitem__, found)))
-                counts.append(len(found))
-                digests.append(hashlib.sha256(" ".join(map(decimals.__getitem__, found)).encode()).hexdigest())
-            return [texts, counts, digests]
+def round_trip(docs: DataFrame, rank_path: str, text: str = "text") -> DataFrame:
+    """``docs`` with the columns of :func:`decode` for the ids of :func:`encode`.
 
-        return decoded
+    Both run in one Python worker, so the ids are never handed back to Spark
+    in between and a core needs one worker's memory instead of two.
+    """
+    ranks = read_ranks(rank_path)
+    context = docs.sparkSession.sparkContext
+    merges, ranks = context.broadcast(tuple(merge_table(ranks))), context.broadcast(ranks)
+
+    def start():
+        encoded, decoded = _encoding(Merges(*merges.value)), _decoding(ranks.value)
+        return lambda texts: decoded(encoded(texts))
 
-    return append_columns(encoded, ids, "decoded binary, n_tokens long, ids_sha256 string", start)
+    return append_columns(docs, text, DECODED, start)
 
 
 def bytes_digest(column: str) -> Column:

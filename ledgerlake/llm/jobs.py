@@ -74,9 +74,8 @@ def text_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def text_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count and digests of every document encoded to BPE ids and decoded again."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode(read_documents(spark, base_dir).select("doc_id", "text"), ranks).drop("text")
-    decoded = byte_bpe.decode(encoded, ranks)
+    docs = read_documents(spark, base_dir).select("doc_id", "text")
+    decoded = byte_bpe.round_trip(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     return decoded.select("doc_id", "n_tokens", "ids_sha256", byte_bpe.bytes_digest("decoded").alias("decoded_sha256"))
 
 

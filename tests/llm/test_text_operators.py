@@ -89,6 +89,13 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs, nothing):
     assert byte_bpe.encode(nothing, RANKS).count() == 0
 
 
+def test_one_pass_round_trip_equals_encoding_and_then_decoding(docs, nothing):
+    apart = byte_bpe.decode(byte_bpe.encode(docs, RANKS), RANKS).drop("token_ids", "text")
+    together = byte_bpe.round_trip(docs, RANKS).select(*apart.columns)
+    assert sorted(together.collect(), key=repr) == sorted(apart.collect(), key=repr)
+    assert byte_bpe.round_trip(nothing, RANKS).count() == 0
+
+
 def test_replayed_merges_equal_word_by_word_merging():
     merges = byte_bpe.merge_table(byte_bpe.read_ranks(RANKS))
     rng = random.Random(3)
