@@ -63,9 +63,13 @@ def enrich_transactions(ct: DataFrame, customers: DataFrame, branches: DataFrame
 
 def write_wide(wide: DataFrame, path: str) -> None:
     """Store the wide table partitioned by year, sorted by time within files,
-    so date filters prune whole years and row groups."""
+    so date filters prune whole years and row groups.
+
+    Rebalancing gathers a year's rows and lets adaptive execution split large
+    years over several tasks.
+    """
     (
-        wide.repartition("year")
+        wide.hint("rebalance", "year")
         .sortWithinPartitions("year", "transaction_date")
         .write.mode("overwrite")
         .partitionBy("year")
@@ -194,19 +198,19 @@ def dimension_mix(wide: DataFrame) -> DataFrame:
 
 def slice_domains(wide: DataFrame) -> DataFrame:
     """Date bounds, largest amount and sorted distinct values of the filter columns."""
-    def values(c):
-        return F.array_sort(F.collect_set(c))
-    # Distinct values first (parallel), so the one-row collect sees each value once.
-    small = {c: wide.select(c).distinct() for c in ("customer_state", "transaction_type", "account_type", "age_group")}
-    bounds = wide.agg(
-        F.min(F.to_date("transaction_date")).alias("min_date"),
-        F.max(F.to_date("transaction_date")).alias("max_date"),
-        F.max("amount").alias("max_amount"),
+    columns = {"customer_state": "states", "transaction_type": "types",
+               "account_type": "account_types", "age_group": "age_groups"}
+    # One pass: the combinations of these values are few, so little is left for the last step.
+    day = F.to_date("transaction_date")
+    combined = wide.groupBy(*columns).agg(
+        F.min(day).alias("min_date"), F.max(day).alias("max_date"), F.max("amount").alias("max_amount")
+    )
+    out = combined.agg(
+        F.min("min_date").alias("min_date"),
+        F.max("max_date").alias("max_date"),
+        F.max("max_amount").alias("max_amount"),
+        *[F.array_sort(F.collect_set(c)).alias(name) for c, name in columns.items()],
     )
-    out = bounds
-    for c, name in (("customer_state", "states"), ("transaction_type", "types"),
-                    ("account_type", "account_types"), ("age_group", "age_groups")):
-        out = attach_scalars(out, small[c].agg(values(c).alias(name)))
     return conform(
         out,
         "min_date date, max_date date, max_amount decimal(18,2), states array<string>, types array<string>, "

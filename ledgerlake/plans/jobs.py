@@ -30,7 +30,7 @@ from ledgerlake.sources.feed import parse_feed
 from ledgerlake.functions.expressions import conform
 from ledgerlake.operators.transactions import clean_from, silver_rows
 from ledgerlake.session import checkpoint_root
-from ledgerlake.sources.tables import BankTables
+from ledgerlake.sources.tables import BankTables, table_path
 
 PERIOD_START = "2026-10-01"
 PERIOD_END = "2026-12-31"
@@ -299,12 +299,12 @@ def enriched_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def period_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline KPIs of the last quarter against the quarter before."""
-    return slices.period_kpis(_wide(spark, base_dir), PERIOD_START, PERIOD_END)
+    return slices.period_kpis(_ctx(spark, base_dir)[1], PERIOD_START, PERIOD_END)
 
 
 def net_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deposits against withdrawals."""
-    return slices.net_flow(_wide(spark, base_dir))
+    return slices.net_flow(_ctx(spark, base_dir)[1])
 
 
 def dimension_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -319,22 +319,22 @@ def slice_domains(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def operations_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekend share, busiest hour and transactions per active day."""
-    return slices.operations_summary(_wide(spark, base_dir))
+    return slices.operations_summary(_ctx(spark, base_dir)[1])
 
 
 def hourly_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions per hour of day."""
-    return slices.hourly_throughput(_wide(spark, base_dir))
+    return slices.hourly_throughput(_ctx(spark, base_dir)[1])
 
 
 def weekday_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volume and count per weekday."""
-    return slices.weekday_distribution(_wide(spark, base_dir))
+    return slices.weekday_distribution(_ctx(spark, base_dir)[1])
 
 
 def peak_hour_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Busiest hour of day and its transaction count."""
-    return slices.peak_hour_load(_wide(spark, base_dir))
+    return slices.peak_hour_load(_ctx(spark, base_dir)[1])
 
 
 # ---- loans ------------------------------------------------------------------
@@ -456,9 +456,10 @@ def kpi_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def transaction_validation_issues(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Issues of the raw transaction table."""
+    """Issues of the raw transaction table, columns that its file lacks included."""
     t = _tables(spark, base_dir)
-    return quality.validate_transactions(t.account_txns, t.accounts)
+    # Read with the file's own columns: a declared schema would fill missing ones with nulls.
+    return quality.validate_transactions(spark.read.parquet(table_path(base_dir, "account_txns")), t.accounts)
 
 
 def foreign_key_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -546,10 +547,12 @@ def run_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     audit = medallion.RunAudit(spark, "run-" + RUN_TIMESTAMP.replace(" ", "T"))
     root = medallion.scratch_dir(spark, "run")
-    medallion.bronze_landing(spark, base_dir, root + "/bronze", RUN_TIMESTAMP, audit=audit)
-    medallion.silver_transactions(t.account_txns, t.accounts, root + "/silver/transactions", audit=audit)
-    medallion.gold_star_build(spark, t.account_txns, t.accounts, t.customers, t.branches, root + "/gold", audit=audit)
-    audit.append_to(root + "/audit")
+    try:
+        medallion.bronze_landing(spark, base_dir, root + "/bronze", RUN_TIMESTAMP, audit=audit)
+        medallion.silver_transactions(t.account_txns, t.accounts, root + "/silver/transactions", audit=audit)
+        medallion.gold_star_build(spark, t.account_txns, t.accounts, t.customers, t.branches, root + "/gold", audit=audit)
+    finally:  # a failed run leaves its rows too
+        audit.append_to(root + "/audit")
     return audit.frame()
 
 

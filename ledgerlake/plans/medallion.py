@@ -150,9 +150,13 @@ def gold_star_build(spark: SparkSession, txns: DataFrame, accounts: DataFrame, c
     # read from it (yearly partitions, only the needed columns) instead of
     # cleaning the transactions again for each table.
     with (audit.step("gold:fact_transaction") if audit else contextlib.nullcontext({})) as info:
-        info["rows"] = write_counted(fact.withColumn("year", (F.col("date_key") / 10000).cast("int")),
-                                     f"{root}/fact_transaction", partition_by=["year"])
-    stored = warehouse.fact_dates(spark.read.parquet(f"{root}/fact_transaction").drop("year"))
+        by_year = fact.withColumn("year", (F.col("date_key") / 10000).cast("int"))
+        # Large years are split over several tasks; files are sorted, so date filters skip row groups.
+        ordered = by_year.hint("rebalance", "year").sortWithinPartitions("year", "date_key")
+        info["rows"] = write_counted(ordered, f"{root}/fact_transaction", partition_by=["year"])
+    # With its schema given, a fact without any transaction can be read as well.
+    written = spark.read.schema(f"{warehouse.FACT_SCHEMA}, year int").parquet(f"{root}/fact_transaction").drop("year")
+    stored = warehouse.fact_dates(written)
     steps = {
         "dim_date": warehouse.dim_date(stored, as_of),
         "dim_branch": warehouse.dim_branch(branches),
@@ -164,9 +168,7 @@ def gold_star_build(spark: SparkSession, txns: DataFrame, accounts: DataFrame, c
     for name, df in steps.items():
         with (audit.step(f"gold:{name}") if audit else contextlib.nullcontext({})) as info:
             info["rows"] = write_counted(df, f"{root}/{name}")
-    return spark.read.parquet(f"{root}/fact_transaction").drop("year").select(
-        *[c.split()[0] for c in warehouse.FACT_SCHEMA.split(", ")]
-    )
+    return written
 
 
 def incremental_fact_rows(feed_lines: DataFrame, accounts: DataFrame, customers: DataFrame,
