@@ -1,16 +1,21 @@
 """Removal of passages of several lines that repeat across documents.
 
-The lines of a text are grouped into passages at places that the lines
-themselves determine: a rolling hash over the last two line hashes. A line
-added elsewhere does not move these places, so a shared passage yields the
-same pieces in every document. A piece that occurs again is removed after its
-bytes have been compared; its first occurrence stays.
+A rolling hash covers every two consecutive lines, and all these hashes are
+counted over the corpus. A passage begins and ends where the hashes start and
+stop being repeats. Its ends thus follow from the lines themselves: text added
+elsewhere does not move them, and a passage is found wherever it stands. What
+lies behind equal hashes is compared byte by byte before anything is removed.
+
+The same passage may be wrapped differently in another document, so a line
+also ends after a sentence.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -19,95 +24,104 @@ from pyspark.sql import types as T
 
 from ledgerlake.llm.text import join_few, other_columns, quoted, stored
 
-SPREAD = 2  # one place in so many ends a passage, on average
-LONGEST = 64  # lines in a passage at most
+_LINE_END = re.compile(r"(?<=\n)|(?<=[.!?] )")
 
 
-def passages(text: str | None) -> list[tuple[int, int]]:
-    """The text's passages as (first line, line after the last), in order; together they are all lines."""
-    lines = (text or "").split("\n")
-    hashes = [xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines]
-    cuts, start = [], 0
-    for i in range(1, len(lines)):
-        rolling = (hashes[i - 1] * 0x9E3779B97F4A7C15 + hashes[i]) & 0xFFFFFFFFFFFFFFFF
-        if i - start >= 1 and ((rolling >> 40) % SPREAD == 0 or i + 1 - start >= LONGEST):
-            cuts.append((start, i + 1))
-            start = i + 1
-    if start < len(lines):
-        cuts.append((start, len(lines)))
-    return cuts
+def split_lines(text: str | None) -> list[str]:
+    """The lines of a text with the white space that ends them; joined they are the text."""
+    return _LINE_END.split(text or "")
 
 
-def _comparable(text: str | None, least_words: int) -> list[tuple[int, str]]:
-    """Number and text of each passage of several lines with enough words."""
-    lines = (text or "").split("\n")
-    found = []
-    for number, (start, end) in enumerate(passages(text)):
-        passage = "\n".join(lines[start:end])
-        if end - start > 1 and len(passage.split()) >= least_words:
-            found.append((number, passage))
-    return found
+def said_lines(text: str | None) -> list[str]:
+    """The lines that say something, without white space at their ends."""
+    return [said for line in split_lines(text) if (said := line.strip())]
 
 
-def _without(text: str, gone: list[int]) -> str:
-    lines, dropped = text.split("\n"), set(gone)
-    kept = [line for number, (a, b) in enumerate(passages(text)) if number not in dropped for line in lines[a:b]]
-    return "\n".join(kept)
+def rolling_hashes(said: list[str]) -> np.ndarray:
+    """One 64-bit hash for every two consecutive lines."""
+    hashes = np.array([xxhash.xxh3_64_intdigest(s.encode("utf-8", "surrogatepass")) for s in said], np.uint64)
+    pairs = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
+    return (pairs ^ (pairs >> np.uint64(29))).view(np.int64)
 
 
-def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text", least_words: int = 10) -> DataFrame:
+def without_passages(text: str, repeats: list[int], least_words: int) -> tuple[str, int]:
+    """The text without its repeated passages, and how many were removed.
+
+    ``repeats`` are the numbers of the line pairs that repeat. Consecutive ones
+    form one passage, which goes if it has ``least_words`` words. Blank lines
+    after it go too; a line break stays where the text before has none.
+    """
+    lines = split_lines(text)
+    said = [i for i, line in enumerate(lines) if line.strip()] + [len(lines)]
+    pairs = np.unique(repeats)
+    kept, done, removed = [], 0, 0
+    for run in np.split(pairs, np.flatnonzero(np.diff(pairs) > 1) + 1):
+        start, end = max(said[run[0]], done), said[run[-1] + 2]
+        if sum(len(line.split()) for line in lines[said[run[0]] : end]) >= least_words:
+            kept += lines[done:start]
+            if kept and not kept[-1].endswith("\n") and lines[end - 1].endswith("\n"):
+                kept.append("\n")
+            done, removed = end, removed + 1
+    return "".join(kept + lines[done:]), removed
+
+
+def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text", least_words: int = 25) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_passages`` and ``removed_chars``.
 
-    Passages have two lines and ``least_words`` words at least. Of equal ones,
-    that of the smallest id and, within it, the first stays. Rows with the same
-    id and text are treated alike. A null text stays null, and a row without an
-    id keeps its passages, which count as the first. No row is dropped, even if
-    all its text repeats. Equally named columns are replaced.
+    Passages have two lines and ``least_words`` words at least. Of equal line
+    pairs, that of the smallest id and, within it, the first stays, so the
+    first occurrence of every line stays. Rows with the same id and text are
+    treated alike. A null text stays null, and a row without an id keeps its
+    passages, which count as the first. No row is dropped, even if all its
+    text repeats. Equally named columns are replaced.
     """
     rest = [quoted(c) for c in other_columns(docs, ["removed_passages", "removed_chars", text])]
     rows = docs.select(F.col(quoted(id_column)).alias("doc"), F.xxhash64(quoted(text)).alias("version"), F.col(quoted(text)).alias("text"))
     key = T.StructField("doc", docs.schema[id_column].dataType)
 
-    def listing(with_text: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                at, numbers, hashes, texts = [], [], [], []
-                for i, value in enumerate(batch.column(2)):
-                    for number, passage in _comparable(value.as_py(), least_words):
-                        at.append(i)
-                        numbers.append(number)
-                        hashes.append(xxhash.xxh3_128_digest(passage.encode("utf-8", "surrogatepass")))
-                        texts.append(passage)
-                taken = pa.array(at, pa.int64())
-                columns = {"doc": batch.column(0).take(taken), "version": batch.column(1).take(taken)}
-                columns |= {"number": pa.array(numbers, pa.int32()), "passage": pa.array(hashes, pa.binary())}
-                columns |= {"said": pa.array(texts, pa.string())} if with_text else {}
-                yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
-
-        fields = T._parse_datatype_string("version long, number int, passage binary" + ", said string" * with_text)
-        return rows.mapInArrow(run, T.StructType([key, *fields]))
-
-    listed = stored(listing(with_text=False), "passages")
+    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [rolling_hashes(said_lines(value.as_py())) for value in batch.column(2)]
+            counts = [len(f) for f in found]
+            taken = pa.array(np.repeat(np.arange(len(found)), counts))
+            numbers = np.concatenate([np.arange(n, dtype=np.int32) for n in counts] or [np.zeros(0, np.int32)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(taken), batch.column(1).take(taken), pa.array(numbers, pa.int32()),
+                 pa.array(np.concatenate(found or [np.zeros(0, np.int64)]), pa.int64())],
+                names=["doc", "version", "number", "pair"],
+            )
+
+    def quote_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch.column(0):
+                said = said_lines(value.as_py())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rolling_hashes(said), pa.int64()), pa.array(map("\n".join, zip(said, said[1:])), pa.string())],
+                    names=["pair", "said"],
+                )
+
+    fields = T._parse_datatype_string("version long, number int, pair long")
+    listed = stored(rows.mapInArrow(list_pairs, T.StructType([key, *fields])), "line-pairs")
     place = F.struct("doc", "version", "number")
-    repeated = listed.groupBy("passage").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = stored(repeated.drop("n"), "repeated-passages")
-    # The bytes behind equal hashes: a hash with different texts behind it is no repeat.
-    said = join_few(listing(with_text=True), repeated.select("passage"), "passage")
-    same = said.groupBy("passage").agg(F.min("said").alias("low"), F.max("said").alias("high")).where("low = high")
-    repeated = stored(repeated.join(same.select("passage"), "passage"), "equal-passages")
-    again = join_few(listed, repeated, "passage").where(~place.eqNullSafe(F.col("first")))
-    gone = stored(again.groupBy("doc", "version").agg(F.array_sort(F.collect_set("number")).alias("gone")), "removed-passages")
+    repeated = listed.groupBy("pair").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = stored(repeated.drop("n"), "repeated-pairs")
+    # The bytes behind equal hashes: a hash with different lines behind it is no repeat.
+    quotes = rows.select("text").mapInArrow(quote_pairs, "pair long, said string")
+    said = join_few(quotes, repeated.select("pair"), "pair", most=2_000_000)
+    same = said.groupBy("pair").agg(F.min("said").alias("low"), F.max("said").alias("high")).where("low = high")
+    repeated = stored(repeated.join(same.select("pair"), "pair"), "equal-pairs")
+    again = join_few(listed, repeated, "pair").where(~place.eqNullSafe(F.col("first")))
+    gone = stored(again.groupBy("doc", "version").agg(F.collect_set("number").alias("gone")), "removed-pairs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, numbers = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)
-            old, lists = texts.to_pylist(), numbers.to_pylist()
-            new = [_without(t, g) if g else t for t, g in zip(old, lists)]
+            old, repeats = batch.column(batch.num_columns - 2).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()
+            new = [without_passages(t, r, least_words) if r else (t, 0) for t, r in zip(old, repeats)]
             columns = [
                 *batch.columns[:-2],
-                pa.array(new, pa.string()),
-                pa.array([len(g or ()) for g in lists], pa.int32()),
-                pa.array([len(a or "") - len(b or "") for a, b in zip(old, new)], pa.int64()),
+                pa.array([t for t, _ in new], pa.string()),
+                pa.array([n for _, n in new], pa.int32()),
+                pa.array([len(a or "") - len(b or "") for a, (b, _) in zip(old, new)], pa.int64()),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-2], text, "removed_passages", "removed_chars"])
 

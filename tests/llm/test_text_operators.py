@@ -199,22 +199,37 @@ def test_similarity_components_equal_brute_force(spark, docs, nothing):
 
 def test_repeated_passages_go_and_all_else_stays(spark, docs, nothing):
     rng = random.Random(4)
-    shared = [words(rng, 12) for _ in range(12)]
-    own = [[words(rng, 8) for _ in range(6)] for _ in range(4)]
-    texts = ["\n".join(o[:3] + shared + o[3:]) for o in own]
-    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    shared = [words(rng, 14) + "." for _ in range(4)]
+    own = [[words(rng, 8) + "." for _ in range(6)] for _ in range(6)]
+    texts = ["\n".join(o[:3] + shared + o[3:]) for o in own[:3]]
+    texts.append(" ".join(own[3][:3] + shared + own[3][3:]))  # the same passage without line breaks
+    texts.append("\n\n".join(own[4][:3] + shared[1:3] + own[4][3:]))  # two of its lines, set apart by blank ones
+    texts.append("\n".join(own[5] + shared[:1]))  # one line alone is no passage
+    texts.append("\n".join(shared))  # nothing else to say
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     out = {r["doc_id"]: r for r in line_dedup.remove_repeated_passages(frame).collect()}
-    assert out[0]["text"] == texts[0] and out[0]["removed_passages"] == 0
-    for i in (1, 2, 3):
-        left = out[i]["text"].split("\n")
-        assert set(own[i]) <= set(left) and len(set(shared) & set(left)) <= 6 and out[i]["removed_chars"] > 0
-    for text in texts:
-        cuts = line_dedup.passages(text)
-        assert [a for a, _ in cuts] == [0, *[b for _, b in cuts[:-1]]] and cuts[-1][1] == text.count("\n") + 1
+    left = ["\n".join(own[1]), "\n".join(own[2]), " ".join(own[3]), "\n\n".join(own[4])]
+    assert [out[i]["text"] for i in range(7)] == [texts[0], *left, texts[5], ""]
+    assert [out[i]["removed_passages"] for i in range(7)] == [0, 1, 1, 1, 1, 0, 1]
+    assert all(out[i]["removed_chars"] == len(texts[i]) - len(out[i]["text"]) for i in range(7))
     assert line_dedup.remove_repeated_passages(docs).count() == docs.count()
     assert line_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_first_occurrence_of_every_line_stays():
+    rng = random.Random(7)
+    for _ in range(200):
+        said = [f"{rng.choice('abc')}." for _ in range(12)]
+        text = "".join(line + rng.choice([" ", "\n", "\n\n"]) for line in said)
+        assert "".join(line_dedup.split_lines(text)) == text and line_dedup.said_lines(text) == said
+        pairs = list(zip(said, said[1:]))
+        repeats = [i for i, p in enumerate(pairs) if p in pairs[:i]]
+        gone = {k for i in repeats for k in (i, i + 1)}
+        left = line_dedup.without_passages(text, repeats, 1)[0] if repeats else text
+        assert line_dedup.said_lines(left) == [s for k, s in enumerate(said) if k not in gone]
+        assert set(line_dedup.said_lines(left)) == set(said)
+
+
 def test_preferences_share_a_prompt_and_mask_the_rest(spark):
     turns = "array<struct<role:string,text:string>>"
     ask, good, bad = ("user", "Why?"), ("assistant", "Because."), ("assistant", "No.")
