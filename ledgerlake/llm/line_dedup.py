@@ -12,11 +12,11 @@ also ends after a sentence.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,27 +24,30 @@ from pyspark.sql import types as T
 
 from ledgerlake.llm.text import join_few, other_columns, quoted, stored
 
-_LINE_END = re.compile(r"(?<=\n)|(?<=[.!?] )")
+_LINE_ENDS = (b"\n", b". ", b"! ", b"? ")
+_CUT = b"\xff"  # a byte that UTF-8 never uses
 
 
-def split_lines(text: str | None) -> list[str]:
-    """The lines of a text with the white space that ends them; joined they are the text."""
-    return _LINE_END.split(text or "")
+def split_lines(text: bytes) -> list[bytes]:
+    """The lines of a UTF-8 text with the white space that ends them; joined they are the text."""
+    for end in _LINE_ENDS:
+        text = text.replace(end, end + _CUT)
+    return text.split(_CUT)
 
 
-def said_lines(text: str | None) -> list[str]:
+def said_lines(text: bytes | None) -> list[bytes]:
     """The lines that say something, without white space at their ends."""
-    return [said for line in split_lines(text) if (said := line.strip())]
+    return [said for line in split_lines(text or b"") if (said := line.strip())]
 
 
-def rolling_hashes(said: list[str]) -> np.ndarray:
+def rolling_hashes(said: list[bytes]) -> np.ndarray:
     """One 64-bit hash for every two consecutive lines."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(s.encode("utf-8", "surrogatepass")) for s in said], np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, said), np.uint64, len(said))
     pairs = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
     return (pairs ^ (pairs >> np.uint64(29))).view(np.int64)
 
 
-def without_passages(text: str, repeats: list[int], least_words: int) -> tuple[str, int]:
+def without_passages(text: bytes, repeats: list[int], least_words: int) -> tuple[bytes, int]:
     """The text without its repeated passages, and how many were removed.
 
     ``repeats`` are the numbers of the line pairs that repeat. Consecutive ones
@@ -59,10 +62,10 @@ def without_passages(text: str, repeats: list[int], least_words: int) -> tuple[s
         start, end = max(said[run[0]], done), said[run[-1] + 2]
         if sum(len(line.split()) for line in lines[said[run[0]] : end]) >= least_words:
             kept += lines[done:start]
-            if kept and not kept[-1].endswith("\n") and lines[end - 1].endswith("\n"):
-                kept.append("\n")
+            if kept and not kept[-1].endswith(b"\n") and lines[end - 1].endswith(b"\n"):
+                kept.append(b"\n")
             done, removed = end, removed + 1
-    return "".join(kept + lines[done:]), removed
+    return b"".join(kept + lines[done:]), removed
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text", least_words: int = 25) -> DataFrame:
@@ -81,7 +84,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
 
     def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [rolling_hashes(said_lines(value.as_py())) for value in batch.column(2)]
+            found = [rolling_hashes(said_lines(value)) for value in batch.column(2).cast(pa.binary()).to_pylist()]
             counts = [len(f) for f in found]
             taken = pa.array(np.repeat(np.arange(len(found)), counts))
             numbers = np.concatenate([np.arange(n, dtype=np.int32) for n in counts] or [np.zeros(0, np.int32)])
@@ -92,13 +95,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
             )
 
     def quote_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for value in batch.column(0):
-                said = said_lines(value.as_py())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rolling_hashes(said), pa.int64()), pa.array(map("\n".join, zip(said, said[1:])), pa.string())],
-                    names=["pair", "said"],
-                )
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):  # bounds the memory that the quotes take
+                said = [said_lines(v) for v in whole.column(0).slice(start, 500).cast(pa.binary()).to_pylist()]
+                quotes = [b"\n".join(two) for lines in said for two in zip(lines, lines[1:])]
+                pairs = np.concatenate([rolling_hashes(lines) for lines in said])
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(quotes, pa.binary())], names=["pair", "said"])
 
     fields = T._parse_datatype_string("version long, number int, pair long")
     listed = stored(rows.mapInArrow(list_pairs, T.StructType([key, *fields])), "line-pairs")
@@ -106,7 +108,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
     repeated = listed.groupBy("pair").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated = stored(repeated.drop("n"), "repeated-pairs")
     # The bytes behind equal hashes: a hash with different lines behind it is no repeat.
-    quotes = rows.select("text").mapInArrow(quote_pairs, "pair long, said string")
+    quotes = rows.select("text").mapInArrow(quote_pairs, "pair long, said binary")
     said = join_few(quotes, repeated.select("pair"), "pair", most=2_000_000)
     same = said.groupBy("pair").agg(F.min("said").alias("low"), F.max("said").alias("high")).where("low = high")
     repeated = stored(repeated.join(same.select("pair"), "pair"), "equal-pairs")
@@ -115,14 +117,18 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            old, repeats = batch.column(batch.num_columns - 2).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()
-            new = [without_passages(t, r, least_words) if r else (t, 0) for t, r in zip(old, repeats)]
-            columns = [
-                *batch.columns[:-2],
-                pa.array([t for t, _ in new], pa.string()),
-                pa.array([n for _, n in new], pa.int32()),
-                pa.array([len(a or "") - len(b or "") for a, (b, _) in zip(old, new)], pa.int64()),
+            *others, texts, repeats = batch.columns
+            touched = np.flatnonzero(np.asarray(repeats.is_valid()))
+            old = texts.take(pa.array(touched))
+            new = [
+                without_passages(t, r, least_words)
+                for t, r in zip(old.cast(pa.binary()).to_pylist(), repeats.take(pa.array(touched)).to_pylist())
             ]
+            left = pa.array([t for t, _ in new], pa.binary()).cast(pa.string())
+            passages, chars = np.zeros(batch.num_rows, np.int32), np.zeros(batch.num_rows, np.int64)
+            passages[touched] = [n for _, n in new]
+            chars[touched] = np.asarray(pc.utf8_length(old)) - np.asarray(pc.utf8_length(left))
+            columns = [*others, pc.replace_with_mask(texts, repeats.is_valid(), left), pa.array(passages), pa.array(chars)]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-2], text, "removed_passages", "removed_chars"])
 
     marked = docs.select(*rest, F.col(quoted(text)).alias("_text"), F.col(quoted(id_column)).alias("_doc"), F.xxhash64(quoted(text)).alias("_version"))

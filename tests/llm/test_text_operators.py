@@ -219,9 +219,9 @@ def test_repeated_passages_go_and_all_else_stays(spark, docs, nothing):
 def test_first_occurrence_of_every_line_stays():
     rng = random.Random(7)
     for _ in range(200):
-        said = [f"{rng.choice('abc')}." for _ in range(12)]
-        text = "".join(line + rng.choice([" ", "\n", "\n\n"]) for line in said)
-        assert "".join(line_dedup.split_lines(text)) == text and line_dedup.said_lines(text) == said
+        said = [rng.choice([b"a.", b"b.", b"c."]) for _ in range(12)]
+        text = b"".join(line + rng.choice([b" ", b"\n", b"\n\n"]) for line in said)
+        assert b"".join(line_dedup.split_lines(text)) == text and line_dedup.said_lines(text) == said
         pairs = list(zip(said, said[1:]))
         repeats = [i for i, p in enumerate(pairs) if p in pairs[:i]]
         gone = {k for i in repeats for k in (i, i + 1)}
