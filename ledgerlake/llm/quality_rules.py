@@ -130,9 +130,9 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "tex
 
         return trial
 
-    sample = docs.select(F.col(quoted(text)).alias("text")).limit(sample_rows)
-    tried = append_columns(sample, "text", "seconds array<double>, failed array<boolean>", start)
-    rows = tried.select("seconds", "failed").collect()
+    tried = append_columns(docs.select(F.col(quoted(text)).alias("text")), "text", "seconds array<double>, failed array<boolean>", start)
+    # The limit comes last, so Spark tries the rules on as many partitions as it needs and moves no text.
+    rows = tried.select("seconds", "failed").limit(sample_rows).collect()
     if not rows:
         return rules
     cost = np.array([r["seconds"] for r in rows]).mean(axis=0)
