@@ -7,7 +7,10 @@ elsewhere does not move them, and a passage is found wherever it stands. What
 lies behind equal hashes is compared byte by byte before anything is removed.
 
 The same passage may be wrapped differently in another document, so a line
-also ends after a sentence.
+also ends after a sentence. Long sentences, and texts without such marks, also
+end lines between two words that a hash picks. The words near by alone decide
+this, so copies that begin or end mid-sentence share all lines but those at
+their ends, twelve words each at most: a copy of 50 words has 26 in whole lines.
 """
 
 from __future__ import annotations
@@ -24,15 +27,57 @@ from pyspark.sql import types as T
 
 from ledgerlake.llm.text import join_few, other_columns, quoted, stored
 
-_LINE_ENDS = (b"\n", b". ", b"! ", b"? ")
+_LINE_ENDS = (b"\n", b". ", b"! ", b"? ", *(mark.encode() for mark in "。！？"))
 _CUT = b"\xff"  # a byte that UTF-8 never uses
+_WINDOW = 12  # of so many consecutive gaps between words, one ends a line
+_BLANK = np.isin(np.arange(256), [*b" \t\n\r\v\f", *_CUT])
+_MIXED = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64) * ~_BLANK  # a number for each byte
+
+
+def _beginnings(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin, and where characters of scripts without spaces do (Chinese, Japanese, Thai, Lao, Burmese, Khmer)."""
+    blank = np.append(True, _BLANK[data])
+    words = np.flatnonzero(blank[:-1] > blank[1:])
+    wide = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
+    if not len(wide):
+        return words, wide
+    first, second = data[wide], data[wide + 1]
+    unspaced = first >= 0xE3
+    unspaced |= (first == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    unspaced |= (first == 0xE1) & ((second >= 0x80) & (second <= 0x82) | (second >= 0x9E) & (second <= 0x9F))
+    return np.setdiff1d(words, wide[unspaced], assume_unique=True), wide[unspaced]
+
+
+def count_words(text: bytes) -> int:
+    """Words of a UTF-8 text; two characters of a script without spaces count as one."""
+    words, unspaced = _beginnings(np.frombuffer(text, np.uint8))
+    return len(words) + len(unspaced) // 2
 
 
 def split_lines(text: bytes) -> list[bytes]:
     """The lines of a UTF-8 text with the white space that ends them; joined they are the text."""
     for end in _LINE_ENDS:
         text = text.replace(end, end + _CUT)
-    return text.split(_CUT)
+    data = np.frombuffer(text, np.uint8)
+    words, unspaced = _beginnings(data)
+    begins = np.union1d(words, unspaced) if len(unspaced) else words
+    if len(begins) <= _WINDOW:
+        return text.split(_CUT)
+    # A gap lies before each word but the first. Its rank follows from the words on both sides,
+    # and the lowest of a window ends a line. Gaps that do so already are the lowest of all.
+    sums = np.add.reduceat(_MIXED[data], begins)
+    ranks = (sums[:-1] * np.uint64(0x9E3779B97F4A7C15) + sums[1:]) * np.uint64(0xD6E8FEB86659FD93) | np.uint64(1 << 32)
+    ranks = ranks >> np.uint64(32) << np.uint64(32)
+    ended = np.searchsorted(begins, np.flatnonzero(data == _CUT[0])) - 1
+    ranks[ended[(ended >= 0) & (ended < len(ranks))]] = 0
+    ranks |= np.arange(len(ranks), dtype=np.uint64)
+    two = np.minimum(ranks[:-1], ranks[1:])
+    four = np.minimum(two[:-2], two[2:])
+    lowest = np.minimum(np.minimum(four[:-8], four[4:-4]), four[8:])
+    lowest = lowest[np.append(True, lowest[1:] != lowest[:-1])]
+    gaps = (lowest[lowest >> np.uint64(32) > 0] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    places = begins[gaps + 1].tolist()
+    return _CUT.join([text[a:b] for a, b in zip([0, *places], [*places, len(text)])]).split(_CUT)
 
 
 def said_lines(text: bytes | None) -> list[bytes]:
@@ -60,7 +105,7 @@ def without_passages(text: bytes, repeats: list[int], least_words: int) -> tuple
     kept, done, removed = [], 0, 0
     for run in np.split(pairs, np.flatnonzero(np.diff(pairs) > 1) + 1):
         start, end = max(said[run[0]], done), said[run[-1] + 2]
-        if sum(len(line.split()) for line in lines[said[run[0]] : end]) >= least_words:
+        if count_words(b"".join(lines[said[run[0]] : end])) >= least_words:
             kept += lines[done:start]
             if kept and not kept[-1].endswith(b"\n") and lines[end - 1].endswith(b"\n"):
                 kept.append(b"\n")

@@ -216,6 +216,26 @@ def test_repeated_passages_go_and_all_else_stays(spark, docs, nothing):
     assert line_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_copies_without_whole_sentences_go(spark):
+    rng = random.Random(11)
+    letters = "".join(map(chr, range(0x4E00, 0x5200)))
+    spell = lambda n: "".join(rng.choices(letters, k=n))
+    cases = [(words, " ", 50), (words, " | ", 50), (spell, "", 100)]  # amid a sentence, in a table row, without spaces
+    for say, gap, size in cases * 5:
+        shared = say(rng, size) if say is words else say(size)
+        own = [words(rng, 30) if say is words else say(60) for _ in range(4)]
+        texts = [own[0] + gap + shared + gap + own[1], own[2] + gap + shared + gap + own[3]]
+        said = [line_dedup.said_lines(t.encode()) for t in texts]
+        first, second = (line_dedup.rolling_hashes(lines) for lines in said)
+        repeats = np.flatnonzero(np.isin(second, first)).tolist()
+        left, removed = line_dedup.without_passages(texts[1].encode(), repeats, 25)
+        assert removed == 1 and left.decode().startswith(own[2]) and left.decode().endswith(own[3])
+        assert len(left) < len(texts[1].encode()) - len(shared.encode()) / 2
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(frame).collect()}
+    assert out == {0: texts[0], 1: left.decode()}
+
+
 def test_first_occurrence_of_every_line_stays():
     rng = random.Random(7)
     for _ in range(200):
