@@ -3,9 +3,10 @@
 Words written with look-alike characters, stretched letters or separators are
 read as the noisy copy of a plain word. Every written character opens a few
 readings, which form a lattice, and Viterbi decoding picks the reading that a
-character language model of the corpus finds likeliest. The restored words and
-their beginnings, which inflected forms share, are scored by a logistic model
-learnt from labelled texts.
+character language model of the corpus finds likeliest. Where letters stand
+apart, the lattice also decides where words end. The restored words and their
+beginnings, which inflected forms share, are scored by a logistic model learnt
+from labelled texts.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -28,17 +29,18 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
 }
-SEPARATORS = ".-_*~ '`^"
 EDGES = ".,;:?!\"'()[]{}<>#%&*|$…«»“”"
 
 CHANGE = math.log(0.5)  # a look-alike read as its letter
-DROP = math.log(0.5)  # a separator, or a repeat in a run of three or more letters, left out
+DROP = math.log(0.5)  # a repeat in a run of three or more letters, left out
 DOUBLED = math.log(0.02)  # the second of two equal letters left out
-STRANGE = math.log(1e-6)  # any other character left out
+STRANGE = math.log(1e-6)  # a character that is no letter left out
+LISTED = math.log(1e-4)  # a word of the model among letters that stand apart
+LONGEST = 30  # letters of a word that are decoded, stretched ones counted three times at most
 
 _ALPHABET = 27  # the letters a to z, and everything else as a word's edge
-_SPACED = re.compile(r"(?<!\S)(?:\S[ ._*-]){2,}\S(?!\S)")
-_STRETCHED = re.compile(r"(.)\1\1")
+_SPACED = re.compile(r"""(?<![^\s"(])(?:\S[._*-]?\s+|\S[._*-]){2,}\S(?=[.,;:!?"')]*(?:\s|$))""")
+_STRETCHED = re.compile(r"(.)\1\1+")
 
 
 class ToxicityModel(NamedTuple):
@@ -95,32 +97,75 @@ def _letter_model(counts: np.ndarray, words: Sequence[str], share: float = 0.2)
     return np.log((1 - share) * likely(counts) + share * likely(listed))
 
 
+Paths = dict[tuple[int, int], tuple[float, str]]  # by the last two letters: log probability and word
+
+
+def _readable(written: str) -> str:
+    """Letters and look-alikes alone; no path through the lattice keeps another character."""
+    return _STRETCHED.sub(r"\1\1\1", "".join(c for c in written if c.isalpha() or c in LOOKALIKES))
+
+
+def _run_lengths(written: str) -> list[int]:
+    return [n for _, run in groupby(written) for n in [len(list(run))] for _ in range(n)]
+
+
+def _read_on(paths: Paths, char: str, run: int, letters: np.ndarray) -> Paths:
+    """The paths after one more written character, which stands in a run of ``run`` equal ones."""
+    if char.isalpha():
+        readings = [(char, 0.0)]
+    else:
+        readings = [(c, CHANGE) for c in LOOKALIKES.get(char, "")]
+    ahead: Paths = {}
+    for (a, b), (score, word) in paths.items():
+        steps = []
+        for c, cost in readings:
+            code = _code(c)
+            steps.append(((b, code), score + cost + letters[a, b, code], word + c))
+            if word.endswith(c):
+                steps.append(((a, b), score + cost + (DROP if run > 2 else DOUBLED), word))
+        if not char.isalpha():
+            steps.append(((a, b), score + STRANGE, word))
+        for state, value, text in steps:
+            if state not in ahead or value > ahead[state][0]:
+                ahead[state] = (value, text)
+    return ahead
+
+
 def restore(written: str, letters: np.ndarray) -> str:
     """The likeliest plain word behind ``written`` (lower case)."""
-    runs = [n for _, run in groupby(written) for n in [len(list(run))] for _ in range(n)]
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    for char, run in zip(written, runs):
-        if char.isalpha():
-            readings = [(char, 0.0)]
-        else:
-            readings = [(c, CHANGE) for c in LOOKALIKES.get(char, "")]
-        ahead: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, word) in paths.items():
-            steps = []
-            for c, cost in readings:
-                code = _code(c)
-                steps.append(((b, code), score + cost + letters[a, b, code], word + c))
-                if word.endswith(c):
-                    steps.append(((a, b), score + cost + (DROP if run > 2 else DOUBLED), word))
-            if not char.isalpha():
-                steps.append(((a, b), score + (DROP if char in SEPARATORS else STRANGE), word))
-            for state, value, text in steps:
-                if state not in ahead or value > ahead[state][0]:
-                    ahead[state] = (value, text)
-        paths = ahead
+    paths: Paths = {(0, 0): (0.0, "")}
+    for char, run in zip(written, _run_lengths(written)):
+        paths = _read_on(paths, char, run, letters)
     return max((score + letters[a, b, 0], word) for (a, b), (score, word) in paths.items())[1]
 
 
+def spelt_words(written: str, letters: np.ndarray, listed: Collection[str]) -> list[str]:
+    """The likeliest words behind letters that stand apart, any of which may end a word.
+
+    Time and memory grow with the number of letters, since no word is longer
+    than ``LONGEST``. ``listed`` words are likelier than their letters say.
+    """
+    written = _readable(written.lower())
+    runs = _run_lengths(written)
+    best = [(0.0, 0, "")] + [(-math.inf, 0, "")] * len(written)  # up to each place: log probability, start of the last word, the word
+    for start in range(len(written)):
+        before = best[start][0]
+        paths: Paths = {(0, 0): (before, "")}
+        for end in range(start, min(start + LONGEST, len(written))):
+            paths = _read_on(paths, written[end], runs[end], letters)
+            for (a, b), (score, word) in paths.items():
+                score += letters[a, b, 0]
+                if word in listed:
+                    score = max(score, before + LISTED)
+                if score > best[end + 1][0]:
+                    best[end + 1] = (score, start, word)
+    words, place = [], len(written)
+    while place:
+        _, place, word = best[place]
+        words.append(word)
+    return words[::-1]
+
+
 def readings_of(token: str, letters: np.ndarray) -> set[str]:
     """Plain words that a written token may stand for: one, unless it has marks at its edges.
 
@@ -155,6 +200,7 @@ class _Known(dict):
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
+        self.listed = {c for c, weight in model.weights.items() if weight > 0 and c.isalpha()}
 
     def __missing__(self, token: str) -> tuple[str, ...]:
         found = tuple(clues(readings_of(token, self.model.letters)) & self.model.weights.keys())
@@ -168,12 +214,11 @@ def found_clues(text: str | None, known: _Known) -> Counter[str]:
     Disguised words are restored first and spelt-out ones joined. One word may
     begin like an abusive one by chance; several seldom do.
     """
-    tokens = set((text or "").split())
-    found = Counter(chain.from_iterable(filter(None, map(known.__getitem__, tokens))))
-    if sum(len(t) == 1 for t in tokens) >= 3:
-        for match in set(_SPACED.findall(text)):
-            if len(match) <= 80 and len(set(match)) > 3:
-                found.update(known[re.sub(r"[ ._*-]", "", match)])
+    text = text or ""
+    found = Counter(chain.from_iterable(filter(None, map(known.__getitem__, set(text.split())))))
+    runs = {"".join(parts) for match in _SPACED.findall(text) if len(parts := match.split()) > 1}
+    for word in {w for run in runs for w in spelt_words(run, known.model.letters, known.listed)}:
+        found.update(clues([word]) & known.model.weights.keys())
     return found
 
 

@@ -299,3 +299,22 @@ def test_disguised_insults_are_restored_and_scored(spark, docs):
     out = toxicity.score(spark.createDataFrame(cases, "text string, label int"), model)
     assert all((r["score"] >= 0.5) == r["label"] for r in out.collect())
     assert toxicity.score(docs, model).count() == docs.count()
+
+
+def insult_model(spark):
+    """Fitted on sentences made up for the test, some with an insult."""
+    rng = random.Random(12)
+    plain = "what you are is that a good day and the dog was in my house so we said it to them".split()
+    clean = lambda: " ".join(rng.choices(plain, k=40))
+    samples = [(clean(), 0) for _ in range(150)]
+    samples += [(" ".join([clean(), *rng.sample(["idiot", "moron", "stupid"], 2), clean()]), 1) for _ in range(80)]
+    return toxicity.fit(samples, toxicity.letter_counts(spark.createDataFrame([(t,) for t, _ in samples], "text string")))
+
+
+def test_words_end_among_letters_that_stand_apart(spark):
+    known = toxicity._Known(insult_model(spark))
+    sentence = " ".join("youareastupididiotandamoron")
+    cases = {"what a m o r o n": ["moron"], "a s t u p i d": ["stupid"], "I  d.i o t!": ["idiot"], sentence: ["stupid", "idiot", "moron"],
+             " ".join("whatagoodday" * 50 + "moron"): ["moron"], "a b c d e f g": []}  # disguises made up for the test
+    for text, insults in cases.items():
+        assert sorted(c for c in toxicity.found_clues(text, known) if c in ("idiot", "moron", "stupid")) == sorted(insults)
