@@ -41,6 +41,7 @@ LONGEST = 30  # letters of a word that are decoded, stretched ones counted three
 _ALPHABET = 27  # the letters a to z, and everything else as a word's edge
 _SPACED = re.compile(r"""(?<![^\s"(])(?:\S[._*-]?\s+|\S[._*-]){2,}\S(?=[.,;:!?"')]*(?:\s|$))""")
 _STRETCHED = re.compile(r"(.)\1\1+")
+_NUMBER = re.compile(r"[-+(#$€£]*\d[-+\d.,:/()]*[%!$€£]*")
 
 
 class ToxicityModel(NamedTuple):
@@ -169,18 +170,19 @@ def spelt_words(written: str, letters: np.ndarray, listed: Collection[str]) -> l
 def readings_of(token: str, letters: np.ndarray) -> set[str]:
     """Plain words that a written token may stand for: one, unless it has marks at its edges.
 
-    Such marks may be padding, or letters in disguise as in "$tupid".
+    Such marks may be padding, or letters in disguise as in "$tupid". Of a very
+    long word only the beginning is restored. Numbers stay as they are.
     """
     lower = token.lower()
     bare = lower.strip(EDGES)
-    if (bare.isalpha() and not _STRETCHED.search(bare)) or len(bare) > 30:
+    if bare.isalpha() and not _STRETCHED.search(bare):
         written = {bare}
-        if bare.isalpha() and lower[:1] in LOOKALIKES:
+        if lower[:1] in LOOKALIKES:
             written.add(lower[:1] + bare)
     else:
         written = {bare, lower.rstrip(EDGES), lower.lstrip(EDGES)}
     return {
-        w if w.isalpha() and not _STRETCHED.search(w) or 3 * sum(c.isalpha() for c in w) < len(w) or len(w) > 30 else restore(w, letters)
+        w if w.isalpha() and not _STRETCHED.search(w) or _NUMBER.fullmatch(w) else restore(_readable(w)[:LONGEST], letters)
         for w in written
     }
 

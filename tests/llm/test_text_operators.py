@@ -318,3 +318,11 @@ def test_words_end_among_letters_that_stand_apart(spark):
              " ".join("whatagoodday" * 50 + "moron"): ["moron"], "a b c d e f g": []}  # disguises made up for the test
     for text, insults in cases.items():
         assert sorted(c for c in toxicity.found_clues(text, known) if c in ("idiot", "moron", "stupid")) == sorted(insults)
+
+
+def test_long_and_letter_poor_disguises_are_restored(spark):
+    letters = insult_model(spark).letters
+    cases = {"st" + "u" * 40 + "pid": "stupid", "1d107": "idiot", "i...d...i...o...t": "idiot", "m" + "-" * 40 + "0r0n": "moron",
+             "2,014.50": "2,014.50"}  # disguises made up for the test
+    for written, plain in cases.items():
+        assert plain in toxicity.readings_of(written, letters)
