@@ -236,6 +236,19 @@ def test_copies_without_whole_sentences_go(spark):
     assert out == {0: texts[0], 1: left.decode()}
 
 
+def test_fifty_shared_words_hold_enough_whole_lines():
+    rng = random.Random(13)
+    for _ in range(300):
+        said = words(rng, 50).split()
+        for place in rng.sample(range(50), rng.randint(0, 5)):  # sentences end at any of them
+            said[place] += "."
+        texts = [f"{words(rng, 20)} {' '.join(said)} {words(rng, 20)}".encode() for _ in range(2)]
+        first, second = (line_dedup.rolling_hashes(line_dedup.said_lines(t)) for t in texts)
+        repeats = np.flatnonzero(np.isin(second, first)).tolist()
+        left, removed = line_dedup.without_passages(texts[1], repeats, 25)
+        assert removed == 1 and len(left.split()) <= 90 - 25
+
+
 def test_first_occurrence_of_every_line_stays():
     rng = random.Random(7)
     for _ in range(200):
