@@ -11,6 +11,10 @@ Each module holds one operator that takes and returns DataFrames:
     toxicity             toxicity score of deobfuscated text
     jaccard_join         exact word-shingle similarity join and its components
     line_dedup           removal of repeated multi-line passages
+    hard_negatives       hard negatives for embedding models by cover trees
+    tokenizer_alignment  which tokens of two tokenizers end together
+    html_extraction      main text of web pages by a tree-structured model
+    page_layouts         labelled pages that this model is fitted on
     preference_format    paired prompt and completion records from conversations
 
 ``jobs`` applies them to a folder of tables. Nothing outside this subpackage

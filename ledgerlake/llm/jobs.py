@@ -12,10 +12,14 @@ from ledgerlake.llm import (
     byte_bpe,
     compression_quality,
     exact_dedup,
+    hard_negatives,
+    html_extraction,
     jaccard_join,
     line_dedup,
     packing,
+    page_layouts,
     quality_rules,
+    tokenizer_alignment,
     toxicity,
 )
 from ledgerlake.llm.text import id_remainder, labelled_sample, read_documents, read_labels
@@ -23,6 +27,8 @@ from ledgerlake.llm.text import id_remainder, labelled_sample, read_documents, r
 TRAINING_DOCS = 2000  # labelled texts of each class that a classifier is fitted on, at most
 TRAINING_CHARS = 50_000  # longest text it is fitted on; scoring has no such bound
 
+LAYOUT_PAGES = 200  # pages that lend their words to the layouts for main text
+
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -101,3 +107,42 @@ def similar_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages of several lines that an earlier one holds."""
     return line_dedup.remove_repeated_passages(read_documents(spark, base_dir).select("doc_id", "text"))
+
+
+def tokenizer_alignment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer align in every document."""
+    docs = read_documents(spark, base_dir).select("doc_id", "text")
+    aligned = tokenizer_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    found = tokenizer_alignment.link_strength(aligned.select("doc_id", "n_a", "n_b", digest, "links"))
+    return found.select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page.
+
+    The model is fitted on generated layouts, worded by ``LAYOUT_PAGES`` of the
+    pages at most.
+    """
+    pages = spark.read.parquet(f"{base_dir.rstrip('/')}/pages.parquet")
+    sample = pages.select("html").where(F.length("html") <= TRAINING_CHARS).limit(LAYOUT_PAGES).collect()
+    texts = [text for r in sample for text in html_extraction.parse(r["html"]).texts if text]
+    model = html_extraction.fit(page_layouts.labelled_pages(texts))
+    extracted = html_extraction.extract_main_text(pages.select("page_id", "url", "html"), model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding and its five best positives.
+
+    Every seventh row moves on to the next of ten labels, as if mislabelled.
+    Components are rounded down to 1/256, so scores are whole numbers.
+    """
+    rows = spark.read.parquet(f"{base_dir.rstrip('/')}/embeddings.parquet")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = rows.where(finite).select("vec_id", label.alias("label"), whole.alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0, id_column="vec_id")

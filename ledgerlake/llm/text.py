@@ -25,6 +25,14 @@ def other_columns(df: DataFrame, names: list[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in taken]
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores behind it as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def append_columns(
     df: DataFrame,
     source: str,
@@ -54,7 +62,7 @@ def append_columns(
                 names = [*batch.schema.names[:carried], *arrow.names]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:carried], *new], names=names)
 
-    inputs = df.select(*[F.col(quoted(c)) for c in kept], F.col(quoted(source)).alias("_source"))
+    inputs = df.select(*[F.col(quoted(c)) for c in kept], F.col(quoted(source)).alias(free_name(df, "_source")))
     return inputs.mapInArrow(run, T.StructType([*fields, *added.fields]))
 
 
@@ -115,3 +123,19 @@ def join_few(df: DataFrame, few: DataFrame, on: str | list[str], how: str = "inn
     The rows are counted first. A larger table is joined by shuffling.
     """
     return df.join(F.broadcast(few) if few.count() <= most else few, on, how)
+
+
+def most_frequent(counts: DataFrame, times: str, most: int) -> pa.Table:
+    """The rows of a written table with the highest ``times``, at most ``most`` of them.
+
+    Rows are taken by quarter octaves of ``times``, so a level that does not
+    fit whole is left out and no sort is needed.
+    """
+    level = F.floor(F.log2(times) * 4)
+    room, least = most, None
+    for r in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        room -= r["count"]
+        if room < 0:
+            break
+        least = r["level"]
+    return counts.where(F.lit(False) if least is None else level >= least).toArrow()
