@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -33,8 +34,8 @@ from ledgerlake.llm.byte_bpe import byte_letters
 from ledgerlake.llm.text import append_columns, free_name, most_frequent, other_columns, quoted, stored
 
 WORD_START = re.compile(r"(?<=\S)(?= \S)")  # a single blank between two words
-BLOCK_CHARS = 1_000_000  # new words are aligned in texts of about this length
-KNOWN_WORDS = 400_000  # aligned words that a task keeps before it starts anew
+BLOCK_CHARS = 300_000  # new words are aligned in texts of about this length
+KNOWN_WORDS = 300_000  # aligned words a worker holds before it keeps only the more frequent half
 COMMON_LINKS = 1_000_000  # counts of linked ids that every task holds; the others are joined
 
 
@@ -49,8 +50,14 @@ def token_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.nd
     return np.where((ends > starts) & (follows >= ends), ends, np.cumsum(sizes))
 
 
+@lru_cache(maxsize=1)
+def held_aligner(vocabulary: str, model: bytes) -> WordAligner:
+    """The aligner of a Python worker, which keeps its words from one task to the next."""
+    return WordAligner(vocabulary, model)
+
+
 class WordAligner:
-    """Aligned words of one task. The arrays hold one entry for each word seen."""
+    """Words aligned so far. The arrays hold one entry for each of them."""
 
     def __init__(self, vocabulary: str, model: bytes):
         self.first = Tokenizer.from_str(vocabulary)
@@ -70,13 +77,27 @@ class WordAligner:
         self.written_sizes = np.array([len(w) for w in self.written])
         # Texts can only be aligned word by word if no piece spans the end of a word.
         self.whole = any(re.search("[^▁]▁", p) for p in pieces)
-        self.forget()
-
-    def forget(self) -> None:
         self.places: dict[str, int] = {}
         self.groups: list[str] = []
         self.sizes = np.zeros((0, 3), np.int64)  # tokens of A (-1 where bytes differ), tokens of B, links
         self.links = np.zeros(0, np.int64)  # of all words, one after the other
+        self.uses = np.zeros(0, np.int64)
+
+    def make_room(self) -> None:
+        """Forget the less frequent half of the words."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: KNOWN_WORDS // 2])
+        words = list(self.places)
+        self.links = self.links_of(kept)
+        self.places = {words[k]: i for i, k in enumerate(kept.tolist())}
+        self.groups = [self.groups[k] for k in kept.tolist()]
+        self.sizes, self.uses = self.sizes[kept], self.uses[kept] // 2
+
+    def links_of(self, at: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
+        """The links of the words at these places, in order."""
+        if starts is None:
+            starts = np.cumsum(self.sizes[:, 2]) - self.sizes[:, 2]
+        n = self.sizes[at, 2]
+        return self.links[np.repeat(starts[at] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
     def split(self, text: str) -> list[str]:
         return [" " + text] if self.whole else WORD_START.split(" " + text)
@@ -99,7 +120,8 @@ class WordAligner:
             return
         letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         at = np.append(0, np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF).astype(np.int64)))
-        a_starts, a_ends = at[np.array(first.offsets, np.int64).T]
+        spans = np.fromiter(chain.from_iterable(first.offsets), np.int64, 2 * len(ids[0]))
+        a_starts, a_ends = at[spans[::2]], at[spans[1::2]]
         # B adds the first blank itself, so its spans lie one byte further on.
         b_starts, b_ends = np.array([p.begin for p in pieces]) + 1, np.array([p.end for p in pieces]) + 1
         b_starts[0] = 0
@@ -139,11 +161,12 @@ class WordAligner:
         self.groups += groups
         self.sizes = np.concatenate([self.sizes, counts])
         self.links = np.concatenate([self.links, links])
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
 
     def align(self, texts: list[str | None]) -> list[list]:
         """Columns groups, n_a, n_b and links of the texts."""
         if len(self.groups) > KNOWN_WORDS:
-            self.forget()
+            self.make_room()
         split = [self.split(t) if t else [] for t in texts]
         new = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in self.places]
         # Blanks at the end of a text would merge with those of the next word.
@@ -154,18 +177,20 @@ class WordAligner:
             self.learn(new)
         starts = np.cumsum(self.sizes[:, 2]) - self.sizes[:, 2]
         columns: list[list] = [[], [], [], []]
+        used = []
         for words in split:
             at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+            used.append(at)
             sizes = self.sizes[at]
             if not words or sizes[:, 0].min() < 0:
                 row = "", 0, 0, np.zeros(0, np.int64)
             else:
-                n_a, n_b, n_links = sizes.sum(axis=0).tolist()
-                shift = starts[at] - np.cumsum(sizes[:, 2]) + sizes[:, 2]
-                links = self.links[np.repeat(shift, sizes[:, 2]) + np.arange(n_links)]
-                row = "".join(map(self.groups.__getitem__, at.tolist()))[:-1], n_a, n_b, links
+                n_a, n_b, _ = sizes.sum(axis=0).tolist()
+                groups = "".join(map(self.groups.__getitem__, at.tolist()))[:-1]
+                row = groups, n_a, n_b, self.links_of(at, starts)
             for column, value in zip(columns, row):
                 column.append(value)
+        self.uses += np.bincount(np.concatenate(used), minlength=len(self.uses))
         return columns
 
 
@@ -181,7 +206,7 @@ def align_tokens(docs: DataFrame, vocabulary_path: str, model_path: str, text: s
     """
     files = docs.sparkSession.sparkContext.broadcast((Path(vocabulary_path).read_text("utf-8"), Path(model_path).read_bytes()))
     schema = "groups string, n_a long, n_b long, links array<long>"
-    return append_columns(docs, text, schema, lambda: WordAligner(*files.value).align, rows_at_once=200)
+    return append_columns(docs, text, schema, lambda: held_aligner(*files.value).align, rows_at_once=200)
 
 
 def link_strength(aligned: DataFrame) -> DataFrame:
