@@ -202,8 +202,7 @@ def validate_transactions(txns: DataFrame, accounts: DataFrame) -> DataFrame:
 def quality_score(
     df: DataFrame,
     accounts: DataFrame,
-    columns=("transaction_id", "account_id", "transaction_type", "amount", "transaction_date",
-             "description", "related_account_id"),
+    columns=("transaction_id", "account_id", "amount"),
     weights=(0.4, 0.2, 0.3, 0.1),
 ) -> DataFrame:
     """0-100 score of a transaction table: completeness, uniqueness,

@@ -25,7 +25,7 @@ from ledgerlake.operators import (
     slices,
     warehouse,
 )
-from ledgerlake.plans import medallion, publish
+from ledgerlake.plans import medallion, publish, refresh
 from ledgerlake.sources.feed import parse_feed
 from ledgerlake.functions.expressions import conform
 from ledgerlake.operators.transactions import clean_from, silver_rows
@@ -676,6 +676,16 @@ def warehouse_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFra
     return publish.incremental_refresh(batch, t.accounts, t.customers, t.branches, root)
 
 
+def medallion_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the transactions into a lasting warehouse, then the feed week by
+    week; returns its branch-by-month aggregate."""
+    t = _tables(spark, base_dir)
+    home = refresh.LastingWarehouse(spark, medallion.scratch_dir(spark, "lasting-warehouse"))
+    home.refresh("initial", {name: t.get(name) for name in ("account_txns", *refresh.REFERENCES)})
+    refresh.refresh_by_week(home, t.txn_feed)
+    return home.branch_monthly().withColumnRenamed("period", "last_week")
+
+
 def semantic_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the reporting views and return each view's row count."""
     from ledgerlake.plans.views import register_views, view_row_counts
