@@ -27,6 +27,7 @@ from ledgerlake.functions.windows import trailing_stats
 
 NEAR_LOW = 9000
 NEAR_HIGH = 9999
+HIGH_RISK = 70
 
 
 def near_threshold(amount="amount", lo=NEAR_LOW, hi=NEAR_HIGH):
@@ -44,12 +45,13 @@ def customer_amount_stats(ct: DataFrame) -> DataFrame:
 
 def with_customer_z(ct: DataFrame, undefined_as_zero: bool = True) -> DataFrame:
     """Add ``z`` = (amount - customer mean) / customer sample sd."""
-    stats = customer_amount_stats(ct)
-    out = ct.join(stats, "customer_id")
+    return amount_z(ct.join(customer_amount_stats(ct), "customer_id"), undefined_as_zero)
+
+
+def amount_z(rows: DataFrame, undefined_as_zero: bool = True) -> DataFrame:
+    """Add ``z`` to rows that carry their customer's statistics."""
     z = F.when(F.col("cust_sd") > 0, (F.col("amount").cast("double") - F.col("cust_mean")) / F.col("cust_sd"))
-    if undefined_as_zero:
-        z = F.coalesce(z, F.lit(0.0))
-    return out.withColumn("z", z)
+    return rows.withColumn("z", F.coalesce(z, F.lit(0.0)) if undefined_as_zero else z)
 
 
 def rolling_window_stats(ct: DataFrame, n: int = 5) -> DataFrame:
@@ -163,15 +165,20 @@ def fraud_risk_score(ct: DataFrame) -> DataFrame:
 
 
 def transaction_risk(ct: DataFrame) -> DataFrame:
-    """Per-row score: min(8 |z|, 60) + 25 near threshold + 5 at weekends."""
-    scored = with_customer_z(ct)
+    """Per-row score of booked transactions against their customer's amounts."""
+    return risk_columns(with_customer_z(ct))
+
+
+def risk_columns(scored: DataFrame) -> DataFrame:
+    """Add ``risk_score``, min(8 |z|, 60) + 25 near threshold + 5 at weekends, and the flags behind it."""
     weekend = is_weekend("transaction_date")
     risk = (
         F.least(8 * F.abs("z"), F.lit(60.0))
         + F.when(near_threshold(), 25).otherwise(0)
         + F.when(weekend, 5).otherwise(0)
     )
-    return scored.withColumn("is_weekend", weekend).withColumn("risk_score", risk.cast("double"))
+    scored = scored.withColumn("is_weekend", weekend).withColumn("risk_score", risk.cast("double"))
+    return scored.withColumn("is_high_risk", F.col("risk_score") >= HIGH_RISK)
 
 
 def transaction_risk_report(ct: DataFrame) -> DataFrame:
@@ -188,7 +195,7 @@ def risk_summary(ct: DataFrame) -> DataFrame:
     counts = scored.agg(
         F.count_if(F.abs("z") >= 3).alias("high_z_rows"),
         F.count_if(near_threshold()).alias("near_threshold_rows"),
-        F.count_if(F.col("risk_score") >= 70).alias("high_risk_rows"),
+        F.count_if(F.col("risk_score") >= HIGH_RISK).alias("high_risk_rows"),
     )
     # An aggregate, so that there is a row even without transactions.
     median = exact_median(scored, "risk_score", tie_break="transaction_id").agg(F.max("median").alias("median_score"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import (
     branches,
+    connections,
     customers,
     forecast,
     fraud,
@@ -180,9 +181,28 @@ def fraud_alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def daily_alert_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lasting alert table after three runs: one over the booked
+    transactions, one after the feed has arrived, and a repeat that adds nothing."""
+    t, ct = _ctx(spark, base_dir)
+    path = medallion.scratch_dir(spark, "alert-runs") + "/fraud_alerts"
+    publish.append_alert_run(fraud.fraud_alert_feed(ct, t.customers, t.branches), path, 1)
+    arrived = medallion.new_feed_transactions(parse_feed(t.txn_feed), t.accounts, t.customers, t.branches, ct)
+    together = ct.unionByName(arrived.select(*ct.columns)).checkpoint()
+    for run_no in (2, 3):
+        publish.append_alert_run(fraud.fraud_alert_feed(together, t.customers, t.branches), path, run_no)
+    return spark.read.parquet(path)
+
+
 # ---- customers --------------------------------------------------------------
 
 
+def connected_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers linked by joint accounts or an email, with their group's active loans."""
+    t = _tables(spark, base_dir)
+    return connections.connected_customers(t.customers, t.accounts, t.account_owners, t.loans)
+
+
 def churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churn tier and score of every customer."""
     t, ct = _ctx(spark, base_dir)
@@ -882,3 +902,16 @@ def stream_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = streams.feed_stream(spark, table_path(base_dir, "txn_feed"))
     streams.run_postings(stream, t.accounts, root)
     return streams.posted_rows(spark, root)
+
+
+def live_transaction_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the feed's new transactions as a stream against their customers' past amounts."""
+    from ledgerlake.sources.tables import table_path
+    from ledgerlake.streaming import feed as streams
+    from ledgerlake.streaming import scoring
+
+    t, ct = _ctx(spark, base_dir)
+    root = medallion.scratch_dir(spark, "live-scores")
+    scoring.store_history(ct, root)
+    scoring.run_scoring(streams.feed_stream(spark, table_path(base_dir, "txn_feed")), t.accounts, t.customers, t.branches, root)
+    return scoring.scores(spark, root)

@@ -173,7 +173,13 @@ def gold_star_build(spark: SparkSession, txns: DataFrame, accounts: DataFrame, c
 
 def incremental_fact_rows(feed_lines: DataFrame, accounts: DataFrame, customers: DataFrame,
                           branches: DataFrame, existing_fact: DataFrame) -> DataFrame:
-    """Fact rows for the feed's transactions not yet in the fact.
+    """Fact rows for the feed's transactions not yet in the fact."""
+    return warehouse.fact_transaction(new_feed_transactions(feed_lines, accounts, customers, branches, existing_fact))
+
+
+def new_feed_transactions(feed_lines: DataFrame, accounts: DataFrame, customers: DataFrame,
+                          branches: DataFrame, existing_fact: DataFrame) -> DataFrame:
+    """The feed's transactions not yet in the fact, with customer and branch.
 
     Lines must be parsed and have a known account, customer and branch; the
     first such line per transaction id in arrival order wins; ids already in
@@ -187,8 +193,7 @@ def incremental_fact_rows(feed_lines: DataFrame, accounts: DataFrame, customers:
     )
     key = F.struct(*[F.col(c) for c in ARRIVAL_ORDER], *[F.col(c) for c in ok.columns if c not in ARRIVAL_ORDER and c != "transaction_id"])
     first = ok.groupBy("transaction_id").agg(F.min(key).alias("_r")).select("transaction_id", "_r.*")
-    new = warehouse.append_new(first, existing_fact)
-    return warehouse.fact_transaction(new)
+    return warehouse.append_new(first, existing_fact)
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

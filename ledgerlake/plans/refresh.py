@@ -75,7 +75,10 @@ class LastingWarehouse:
 
     def attempts(self) -> dict[str, str]:
         """Finished runs in order, each with the attempt that holds its rows."""
-        done = self.log().where((F.col("step") == FINISHED) & (F.col("status") == "SUCCESS")).orderBy("finished_at")
+        return self._written(FINISHED)
+
+    def _written(self, step: str) -> dict[str, str]:
+        done = self.log().where((F.col("step") == step) & (F.col("status") == "SUCCESS")).orderBy("finished_at")
         return dict(r["run_id"].rsplit("/", 1) for r in done.select("run_id").collect())
 
     def table(self, name: str, schema: str, attempts: list[str] | None = None) -> DataFrame:
@@ -128,6 +131,11 @@ class _Run:
     def __init__(self, home: LastingWarehouse, run: str, before: list[str], deliveries: dict[str, DataFrame]):
         self.home, self.before, self.deliveries = home, before, deliveries
         self.attempt = f"a{uuid.uuid4().hex}"
+        # The attempt whose silver holds each reference table: this one's, or else the last finished one's.
+        self.holders = {}
+        for name in REFERENCES:
+            earlier = [] if name in deliveries else [a for a in home._written(f"silver/{name}").values() if a in before]
+            self.holders[name] = earlier[-1] if earlier else self.attempt
         self.audit = RunAudit(home.spark, f"{run}/{self.attempt}")
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
@@ -151,8 +159,9 @@ class _Run:
             if name in self.deliveries:
                 rows = self.written(f"bronze/{name}", SOURCE_SCHEMAS[name])
                 self.write(rows.where(F.col(key).isNotNull()).dropDuplicates([key]), f"silver/{name}")
-        spark, references = self.home.spark, [self.reference(n) for n in REFERENCES]
-        good, bad = spark.createDataFrame([], SILVER_SCHEMA), spark.createDataFrame([], QUARANTINE_SCHEMA)
+        references = [self.reference(n) for n in REFERENCES]
+        # Nothing has been written by this attempt yet, so both start empty.
+        good, bad = self.written("silver/transactions", SILVER_SCHEMA), self.written("silver/quarantine", QUARANTINE_SCHEMA)
         if "account_txns" in self.deliveries:
             rows = self.written("bronze/account_txns", SOURCE_SCHEMAS["account_txns"])
             placed = _placed(silver_rows(rows), *references)
@@ -175,12 +184,7 @@ class _Run:
 
     def reference(self, name: str) -> DataFrame:
         """A reference table as the last run that delivered it has cleansed it."""
-        attempt = self.attempt
-        if name not in self.deliveries:
-            wrote = (F.col("step") == f"silver/{name}") & F.substring_index("run_id", "/", -1).isin(self.before)
-            last = self.home.log().where(wrote).orderBy(F.desc("finished_at")).first()
-            attempt = last["run_id"].rsplit("/", 1)[1] if last else ""
-        return self.home.table(f"silver/{name}", SOURCE_SCHEMAS[name], [attempt]).drop("attempt")
+        return self.home.table(f"silver/{name}", SOURCE_SCHEMAS[name], [self.holders[name]]).drop("attempt")
 
     def pass_gate(self) -> None:
         with self.audit.step("silver/score") as info:
