@@ -4,9 +4,10 @@ operators: a table of requests in, accepted and rejected rows out.
 Checks that do not depend on order (parsing, repeats, unknown accounts,
 status, amount, type) are plain column expressions and joins. Only the
 balance check depends on order: a refused debit changes what later lines may
-do, so each account (or each group of accounts linked by transfers) needs an
-ordered fold. Folds stream through sorted partitions with ``mapInPandas``,
-keeping only running balances; postings are further split into segments of
+do. Transfers are decided in rounds from bounds of the balances (see
+:func:`decide_transfers`). Postings need an ordered fold per account, which
+streams through sorted partitions with ``mapInPandas``, keeping only running
+balances; they are further split into segments of
 one account that fold in parallel and are stitched together exactly (see
 :func:`_parallel_postings`).
 """
@@ -244,59 +245,93 @@ TRANSFER_SCHEMA = (
 )
 
 
-def account_groups(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``label`` (smallest member) of the groups of accounts that transfers link."""
-    linked = connected_components(edges).withColumnRenamed("component", "label")
-    alone = nodes.select("node").distinct().join(linked, "node", "left_anti")
-    return linked.unionByName(alone.withColumn("label", F.col("node")))
+PLAIN_ROUNDS = 12  # rounds over balance bounds before the transfers still open are replayed
 
 
-def _transfer_fold(batches):
-    """Fold the transfers of each account group in arrival order."""
-    current, balances = None, {}
+def _balances_before(transfers: DataFrame) -> DataFrame:
+    """Both sides of each transfer, with what is known of the account's balance before it.
+
+    ``settled`` counts accepted transfers only. ``going`` and ``coming`` add up
+    earlier transfers still open, out of and into the account. Sums run over
+    one delivery at a time and over one row per earlier delivery, so a very
+    busy account is spread over many tasks.
+    """
+    sides = [
+        transfers.withColumns(
+            {"account_id": F.col(f"{side}_account_id"), "opening": F.col(f"{side}_open"), "is_source": F.lit(side == "from")}
+        )
+        for side in ("from", "to")
+    ]
+    amount, is_open, is_source = F.col("amount").cast("decimal(28,2)"), F.col("accepted").isNull(), F.col("is_source")
+    parts = {
+        "settled": F.when(F.col("accepted"), F.when(is_source, -amount).otherwise(amount)),
+        "going": F.when(is_open & is_source, amount),
+        "coming": F.when(is_open & ~is_source, amount),
+    }
+    entries = sides[0].unionByName(sides[1]).where("account_id is not null").withColumns({f"_{n}": F.coalesce(v, F.lit(0)) for n, v in parts.items()})
+    delivery = ["account_id", "arrived_at", "source_file"]
+    earlier = Window.partitionBy("account_id").orderBy("arrived_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+    carried = entries.groupBy(*delivery).agg(*[F.sum(f"_{n}").alias(n) for n in parts])
+    carried = carried.select(*delivery, *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_earlier_{n}") for n in parts])
+    before = Window.partitionBy(*delivery).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    sums = {n: F.coalesce(F.sum(f"_{n}").over(before), F.lit(0)) + F.col(f"_earlier_{n}") for n in parts}
+    sums["settled"] = sums["settled"] + F.col("opening")
+    out = entries.join(carried, delivery).withColumns({n: v.cast("decimal(28,2)") for n, v in sums.items()})
+    return out.drop(*[f"{p}_{n}" for n in parts for p in ("", "_earlier")])
+
+
+def _replay(batches):
+    """Decide open transfers in order: what they move comes on top of the settled balance."""
+    group, moved = None, {}
     for pdf in batches:
-        acc, rsn, fb, tb = [], [], [], []
-        for grp, src, dst, s_open, d_open, reason, amount in zip(
-            pdf["grp"], pdf["from_account_id"], pdf["to_account_id"], pdf["from_open"], pdf["to_open"],
-            pdf["static_reason"], pdf["amount"],
+        accepted = []
+        for of, source, target, amount, settled in zip(
+            pdf["component"], pdf["from_account_id"], pdf["to_account_id"], pdf["amount"], pdf["settled"]
         ):
-            if grp != current:
-                current, balances = grp, {}
-            if s_open is not None and not pd.isna(src):
-                balances.setdefault(src, Decimal(s_open))
-            if d_open is not None and not pd.isna(dst):
-                balances.setdefault(dst, Decimal(d_open))
-            if reason is None:
-                if balances[src] < amount:
-                    reason = "insufficient_funds"
-                else:
-                    balances[src] -= amount
-                    balances[dst] += amount
-            acc.append(reason is None)
-            rsn.append(reason)
-            fb.append(balances.get(src) if s_open is not None else None)
-            tb.append(balances.get(dst) if d_open is not None else None)
-        yield pd.DataFrame(
-            {
-                "source_file": pdf["source_file"], "line_no": pdf["line_no"], "transaction_id": pdf["transaction_id"],
-                "from_account_id": pdf["from_account_id"], "to_account_id": pdf["to_account_id"], "amount": pdf["amount"],
-                "accepted": acc, "reason": rsn, "from_balance_after": fb, "to_balance_after": tb,
-            }
-        )
+            if of != group:
+                group, moved = of, {}
+            enough = settled + moved.get(source, 0) >= amount
+            accepted.append(enough)
+            if enough:
+                moved[source] = moved.get(source, 0) - amount
+                moved[target] = moved.get(target, 0) + amount
+        yield pdf.drop(columns=["component", "settled"]).assign(accepted=accepted)
+
+
+def decide_transfers(transfers: DataFrame) -> DataFrame:
+    """Which transfers their source account can pay for, one after the other in arrival order.
+
+    A transfer is accepted if its source has enough even when every earlier
+    open transfer out of it goes through and none into it does. It is refused if
+    the source has too little even in the opposite case. The others stay open
+    for the next round, which knows more. The first open transfer of any account
+    whose sources are all settled is always decided, and most rounds decide
+    nearly all. What is left after ``PLAIN_ROUNDS`` is replayed by groups of
+    accounts that open transfers link.
+    """
+    columns = transfers.columns
+    state = transfers.withColumn("accepted", F.lit(None).cast("boolean")).checkpoint()
+    for _ in range(PLAIN_ROUNDS):
+        low, high = F.col("settled") - F.col("going"), F.col("settled") + F.col("coming")
+        verdict = F.when(low >= F.col("amount"), True).when(high < F.col("amount"), False)
+        known = _balances_before(state).where("is_source")
+        state = known.select(*columns, F.coalesce("accepted", verdict).alias("accepted")).checkpoint()
+        if state.where("accepted is null").isEmpty():
+            return state
+    left = _balances_before(state).where("is_source and accepted is null").select(*state.columns, "settled").checkpoint()
+    groups = connected_components(left.select(F.col("from_account_id").alias("a"), F.col("to_account_id").alias("b")))
+    ordered = left.join(groups.withColumnRenamed("node", "from_account_id"), "from_account_id").select(*state.columns, "settled", "component")
+    ordered = ordered.repartition("component").sortWithinPartitions("component", *ARRIVAL_ORDER)
+    return state.where("accepted is not null").unionByName(ordered.mapInPandas(_replay, state.schema)).checkpoint()
 
 
 def apply_transfers(feed: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Execute Transfer lines one at a time in arrival order.
-
-    Transfers only interact through shared accounts, so accounts are grouped
-    into connected components of the transfer graph and each group is folded
-    on its own, in parallel with the others.
-    """
+    """Execute Transfer lines as if one at a time in arrival order, but in parallel."""
     lines = parse_feed(feed).where(F.col("parsed") & (F.col("transaction_type") == "Transfer"))
     bal = accounts.select("account_id", F.col("balance").cast("decimal(28,2)").alias("bal"))
     x = (
         lines.select(
-            "source_file", "line_no", "arrived_at", "transaction_id",
+            *ARRIVAL_ORDER, "transaction_id",
             F.col("account_id").alias("from_account_id"), F.col("related_account_id").alias("to_account_id"), "amount",
         )
         .join(bal.withColumnRenamed("account_id", "from_account_id").withColumnRenamed("bal", "from_open"), "from_account_id", "left")
@@ -308,33 +343,21 @@ def apply_transfers(feed: DataFrame, accounts: DataFrame) -> DataFrame:
         .when(F.col("from_open").isNull() | F.col("to_open").isNull(), "unknown_account")
     )
     checkpoint_root(feed.sparkSession)
-    # Used by the grouping rounds and the fold: materialise once.
     x = x.withColumn("static_reason", static).checkpoint()
-    # Any line naming two known accounts reports both balances, so it links them.
-    linked = x.where(F.col("from_open").isNotNull() & F.col("to_open").isNotNull())
-    edges = linked.select(F.col("from_account_id").alias("a"), F.col("to_account_id").alias("b"))
-    nodes = x.where(F.col("from_open").isNotNull()).select(F.col("from_account_id").alias("node")).union(
-        x.where(F.col("to_open").isNotNull()).select(F.col("to_account_id").alias("node"))
-    )
-    groups = account_groups(edges, nodes)
-    known_side = F.when(F.col("from_open").isNotNull(), F.col("from_account_id")).otherwise(F.col("to_account_id"))
-    y = x.withColumn("_side", known_side).join(groups, F.col("_side") == groups["node"], "left")
-    y = y.withColumn("grp", F.col("label"))
-    nothing_known = y.where(F.col("grp").isNull()).select(
-        "source_file", "line_no", "transaction_id", "from_account_id", "to_account_id", "amount",
-        F.lit(False).alias("accepted"), F.col("static_reason").alias("reason"),
-        F.lit(None).cast("decimal(28,2)").alias("from_balance_after"),
-        F.lit(None).cast("decimal(28,2)").alias("to_balance_after"),
-    )
-    fold_in = (
-        y.where(F.col("grp").isNotNull())
-        .select("grp", "source_file", "line_no", "arrived_at", "transaction_id", "from_account_id", "to_account_id",
-                "amount", "from_open", "to_open", "static_reason")
-        .repartition("grp")
-        .sortWithinPartitions("grp", *ARRIVAL_ORDER)
+    decided = decide_transfers(x.where("static_reason is null"))
+    refused = x.where("static_reason is not null").withColumn("accepted", F.lit(False))
+    # The balance after a line is the one before it plus what the line moves.
+    sides = _balances_before(decided.unionByName(refused.select(*decided.columns)))
+    moves = F.when(~F.col("accepted"), 0).when(F.col("is_source"), -F.col("amount")).otherwise(F.col("amount"))
+    after = F.col("settled") + moves
+    kept = ["transaction_id", "from_account_id", "to_account_id", "amount", "accepted", "static_reason"]
+    out = sides.withColumn("after", after).groupBy("source_file", "line_no").agg(
+        F.max(F.struct(*kept)).alias("line"),
+        F.max(F.when(F.col("is_source"), F.col("after"))).alias("from_balance_after"),
+        F.max(F.when(~F.col("is_source"), F.col("after"))).alias("to_balance_after"),
     )
-    folded = fold_in.mapInPandas(_transfer_fold, TRANSFER_SCHEMA)
-    return conform(nothing_known, TRANSFER_SCHEMA).unionByName(folded)
+    reason = F.when(~F.col("accepted"), F.coalesce("static_reason", F.lit("insufficient_funds")))
+    return conform(out.select("*", "line.*").withColumn("reason", reason), TRANSFER_SCHEMA)
 
 
 def transfer_ledger_rows(transfers: DataFrame) -> DataFrame:

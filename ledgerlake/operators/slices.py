@@ -259,3 +259,32 @@ def weekday_distribution(wide: DataFrame) -> DataFrame:
     ).agg(F.sum("amount").alias("total_volume"), F.count(F.lit(1)).alias("transaction_count"))
     return conform(out.orderBy("weekday_num"), "weekday_num int, weekday string, total_volume decimal(28,2), transaction_count bigint")
 
+
+
+CUBE_DIMENSIONS = ("month", "customer_state", "account_type", "transaction_type")
+
+
+def drilldown_cube(ct: DataFrame, customers: DataFrame) -> DataFrame:
+    """Volume, count and distinct customers for every subset of the cube's dimensions.
+
+    Rows are first reduced to one per customer and combination of values, so
+    the sixteen levels are built from far fewer rows. ``level`` names a row's
+    dimensions; the others are null there.
+    """
+    states = customers.select("customer_id", F.col("state").alias("customer_state"))
+    month = F.to_date(F.date_trunc("month", "transaction_date"))
+    rows = ct.withColumn("month", month).join(states, "customer_id")
+    base = rows.groupBy("customer_id", *CUBE_DIMENSIONS).agg(F.sum("amount").alias("volume"), F.count(F.lit(1)).alias("n"))
+    subsets = [[d for k, d in enumerate(CUBE_DIMENSIONS) if chosen >> k & 1] for chosen in range(2 ** len(CUBE_DIMENSIONS))]
+    level = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS])
+    per_customer = base.groupingSets([["customer_id", *s] for s in subsets], "customer_id", *CUBE_DIMENSIONS).agg(
+        level.alias("level"), F.sum("volume").alias("volume"), F.sum("n").alias("n")
+    )
+    out = per_customer.groupBy("level", *CUBE_DIMENSIONS).agg(
+        F.sum("volume").alias("total_volume"), F.sum("n").alias("transaction_count"), F.count(F.lit(1)).alias("active_customers")
+    )
+    return conform(
+        out,
+        "level string, month date, customer_state string, account_type string, transaction_type string, "
+        "total_volume decimal(28,2), transaction_count bigint, active_customers bigint",
+    )

@@ -24,6 +24,7 @@ from ledgerlake.operators import (
     quality,
     reports,
     slices,
+    subject_access,
     warehouse,
 )
 from ledgerlake.plans import medallion, publish, refresh
@@ -332,6 +333,12 @@ def dimension_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return slices.dimension_mix(_wide(spark, base_dir))
 
 
+def drilldown_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume, count and customers by every combination of month, state, account and transaction type."""
+    t, ct = _ctx(spark, base_dir)
+    return slices.drilldown_cube(ct, t.customers)
+
+
 def slice_domains(spark: SparkSession, base_dir: str) -> DataFrame:
     """Filter domains of the dashboard."""
     return slices.slice_domains(_wide(spark, base_dir))
@@ -773,6 +780,14 @@ def mask_customer_pii(spark: SparkSession, base_dir: str) -> DataFrame:
     return governance.mask_pii(_tables(spark, base_dir).customers, "Analyst")
 
 
+def subject_access_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export every customer's records in full; returns the index of the export."""
+    t = _tables(spark, base_dir)
+    path = medallion.scratch_dir(spark, "subject-access") + "/records"
+    subject_access.write_export(subject_access.customer_records({n: t.get(n) for n in subject_access.RECORDS}), path)
+    return subject_access.export_index(subject_access.read_export(spark, path))
+
+
 def branch_row_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows each report user may see."""
     t = _tables(spark, base_dir)

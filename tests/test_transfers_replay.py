@@ -1,6 +1,7 @@
-"""Transfers folded per connected component equal one global replay in arrival order."""
+"""Transfers decided in parallel equal one replay in arrival order."""
 
 import datetime as dt
+import random
 import re
 from decimal import Decimal
 
@@ -52,3 +53,30 @@ def test_transfers_match_global_replay(spark, sf001):
     assert got == want
     after = ledger.balances_after_transfers(res, t.accounts)
     assert after.agg(F.sum("balance")).first()[0] == t.accounts.agg(F.sum("balance")).first()[0]
+
+
+def test_a_hub_account_and_tight_balances_match_a_replay(spark, monkeypatch):
+    """Made-up transfers around one hub with little money; few rounds leave some to the replay."""
+    rng = random.Random(8)
+    opening = {a: Decimal(rng.randint(0, 300)) for a in range(40)}
+    lines = []
+    for k in range(1500):
+        a, b = rng.sample(range(40), 2)
+        a, b = rng.choice([(0, b), (a, 0), (a, b)])
+        if a != b:
+            lines.append((dt.datetime(2026, 12, 1, k // 200), f"f{k // 100:03}", k % 100, a, b, Decimal(rng.randint(1, 200))))
+    balances, want = dict(opening), {}
+    for _, file, line, a, b, amount in lines:
+        want[file, line] = balances[a] >= amount
+        if balances[a] >= amount:
+            balances[a] -= amount
+            balances[b] += amount
+    schema = "arrived_at timestamp, source_file string, line_no bigint, from_account_id bigint, to_account_id bigint, amount decimal(18,2)"
+    rows = spark.createDataFrame(lines, schema)
+    for side in ("from", "to"):
+        opened = spark.createDataFrame(list(opening.items()), f"{side}_account_id bigint, {side}_open decimal(28,2)")
+        rows = rows.join(opened, f"{side}_account_id")
+    for rounds in (3, 12):
+        monkeypatch.setattr(ledger, "PLAIN_ROUNDS", rounds)
+        got = {(r["source_file"], r["line_no"]): r["accepted"] for r in ledger.decide_transfers(rows).collect()}
+        assert got == want and len(set(want.values())) == 2
