@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import other_columns, quoted, stored
+from ledgerlake.llm.text import other_columns, quoted, set_aside, stored
 
 ROW_OVERHEAD = 8  # bytes a row takes besides its text
 
@@ -71,6 +71,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, text: str = "text", block_group
     still stays in one shard. Equally named columns of ``docs`` are replaced.
     """
     names = ["size", "text_crc32", "shard", "slot"]
+    docs, restore = set_aside(docs, [text], names)
     kept = [quoted(c) for c in other_columns(docs, [*names, text])]
     data = F.coalesce(F.col(quoted(text)), F.lit("")).cast("binary")
     rows = stored(
@@ -131,6 +132,5 @@ def shard_by_bytes(docs: DataFrame, shards: int, text: str = "text", block_group
     counts = numbered.groupBy("_task", "shard").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select("_task", "shard", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     # One row for each task and shard.
-    return numbered.join(F.broadcast(offsets), ["_task", "shard"]).select(
-        *kept, "size", "text_crc32", "shard", (F.col("_before") + F.col("_local")).alias("slot")
-    )
+    slot = (F.col("_before") + F.col("_local")).alias("slot")
+    return restore(numbered.join(F.broadcast(offsets), ["_task", "shard"]).select(*kept, "size", "text_crc32", "shard", slot))

@@ -70,7 +70,8 @@ def fit(samples: Sequence[tuple[str, int]], dictionary_bytes: int = 65536, seed:
 
     Half of the texts make the dictionaries and the other half the
     calibration, which would otherwise see sizes that are too flattering.
-    Raises ``ValueError`` when either class has too little text.
+    With fewer than two texts of either class nothing can be told apart, and
+    the model scores every text 0.5.
     """
     drawn = random.Random(seed)
     halves: dict[int, list[list[str]]] = {}
@@ -79,7 +80,7 @@ def fit(samples: Sequence[tuple[str, int]], dictionary_bytes: int = 65536, seed:
         drawn.shuffle(texts)
         halves[label] = [texts[::2], texts[1::2]]
         if not texts[1:]:
-            raise ValueError(f"label {label} needs at least two texts")
+            return CompressionModel(b"", b"", (0.0,) * len(_features("", _compressor(b""), _compressor(b""))))
     dictionaries = {}
     for label, (first, _) in halves.items():
         pieces = [p for t in first for p in _pieces(t.encode("utf-8", "surrogatepass"), 1024)]

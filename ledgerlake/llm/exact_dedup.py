@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import join_few, other_columns, quoted, stored
+from ledgerlake.llm.text import join_few, other_columns, quoted, set_aside, stored
 
 # A chunk has at least 1,024 characters and then ends at the first white space
 # before a "b" or "k". Where none comes within 8,192 characters, or the text is
@@ -42,6 +42,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     replaced.
     """
     added = ["keep_id", "group_size", "kept", "text_sha256"]
+    docs, restore = set_aside(docs, [id_column, text], added)
     rest = [quoted(c) for c in other_columns(docs, [*added, text])]
     whole = F.coalesce(F.col(quoted(text)), F.lit(""))
     pieces = docs.select(F.explode(chunks(whole)).alias("chunk")).distinct()
@@ -67,10 +68,11 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     groups = rows.groupBy("_recipe").agg(best.alias("_best"), F.count(F.lit(1)).alias("_size")).where("_size > 1")
     # Written first, so that the join below can split the rows of a very common text.
     repeated = stored(groups, "repeated-recipes")
-    return join_few(rows, repeated, "_recipe", "left", most=100_000).select(
+    joined = join_few(rows, repeated, "_recipe", "left", most=100_000).select(
         *rest,
         F.when(F.col("_size").isNull(), F.col(quoted(id_column))).otherwise(F.col("_best.id")).alias("keep_id"),
         F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
         (F.col("_size").isNull() | (F.col("_best.row") == F.col("_row"))).alias("kept"),
         "text_sha256",
     )
+    return restore(joined)

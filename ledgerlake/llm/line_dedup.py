@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.llm.text import join_few, other_columns, quoted, stored
+from ledgerlake.llm.text import join_few, other_columns, quoted, set_aside, stored
 
 _LINE_ENDS = (b"\n", b". ", b"! ", b"? ", *(mark.encode() for mark in "。！？"))
 _CUT = b"\xff"  # a byte that UTF-8 never uses
@@ -123,6 +123,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
     passages, which count as the first. No row is dropped, even if all its
     text repeats. Equally named columns are replaced.
     """
+    docs, restore = set_aside(docs, [id_column, text], ["removed_passages", "removed_chars"])
     rest = [quoted(c) for c in other_columns(docs, ["removed_passages", "removed_chars", text])]
     rows = docs.select(F.col(quoted(id_column)).alias("doc"), F.xxhash64(quoted(text)).alias("version"), F.col(quoted(text)).alias("text"))
     key = T.StructField("doc", docs.schema[id_column].dataType)
@@ -181,4 +182,4 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
     known = join_few(marked, gone, ["_doc", "_version"], "left").select(*rest, "_text", "gone")
     added = T._parse_datatype_string("removed_passages int, removed_chars long")
     kept = [docs.schema[c] for c in other_columns(docs, ["removed_passages", "removed_chars", text])]
-    return known.mapInArrow(cut, T.StructType([*kept, T.StructField(text, T.StringType()), *added.fields]))
+    return restore(known.mapInArrow(cut, T.StructType([*kept, T.StructField(text, T.StringType()), *added.fields])))

@@ -33,6 +33,25 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def set_aside(df: DataFrame, used: list[str], added: list[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with neutral names for all columns but ``used``, and a function that gives a result its names back.
+
+    An operator may then name its own columns freely. Columns named like the
+    ``added`` ones are left out, since the result's replace them. The result has
+    the remaining columns in their order, then the added ones; those it lacks
+    are passed over.
+    """
+    rest = other_columns(df, added)
+    neutral = {c: c if c in used else f"_aside{k}" for k, c in enumerate(rest)}
+    missing = [c for c in used if c not in neutral]
+
+    def restore(result: DataFrame) -> DataFrame:
+        names = {n: c for c, n in neutral.items() if n in result.columns} | {c: c for c in added}
+        return result.select(*[F.col(quoted(n)).alias(c) for n, c in names.items()])
+
+    return df.select(*[F.col(quoted(c)).alias(n) for c, n in neutral.items()], *map(quoted, missing)), restore
+
+
 def append_columns(
     df: DataFrame,
     source: str,
@@ -59,10 +78,11 @@ def append_columns(
                 batch = whole.slice(first, rows_at_once)
                 columns = compute(batch.column(carried).to_pylist())
                 new = [pa.array(values, type=f.type) for values, f in zip(columns, arrow, strict=True)]
-                names = [*batch.schema.names[:carried], *arrow.names]
+                names = [*kept, *arrow.names]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:carried], *new], names=names)
 
-    inputs = df.select(*[F.col(quoted(c)) for c in kept], F.col(quoted(source)).alias(free_name(df, "_source")))
+    # Spark hands no column to Python whose name has a dot in it.
+    inputs = df.select(*[F.col(quoted(c)).alias(f"_{k}") for k, c in enumerate(kept)], F.col(quoted(source)).alias("_source"))
     return inputs.mapInArrow(run, T.StructType([*fields, *added.fields]))
 
 

@@ -250,7 +250,7 @@ def link_strength(aligned: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], names=[*kept, *added.names])
 
-    inputs = aligned.select(*[F.col(quoted(c)) for c in kept], "links")
+    inputs = aligned.select(*[F.col(quoted(c)).alias(f"_{k}") for k, c in enumerate(kept)], "links")
     summed = stored(inputs.mapInArrow(add_up, T.StructType([*[aligned.schema[c] for c in kept], *added.fields])), "common-links")
     rare = summed.select(row, F.explode("rare").alias("link")).join(counts, "link")
     rare = rare.groupBy(row).agg(F.count_if("best").alias("_best"), F.sum("times").alias("_sum"))

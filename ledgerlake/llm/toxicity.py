@@ -36,10 +36,12 @@ DROP = math.log(0.5)  # a repeat in a run of three or more letters, left out
 DOUBLED = math.log(0.02)  # the second of two equal letters left out
 STRANGE = math.log(1e-6)  # a character that is no letter left out
 LISTED = math.log(1e-4)  # a word of the model among letters that stand apart
-LONGEST = 30  # letters of a word that are decoded, stretched ones counted three times at most
+LONGEST = 30  # letters of a word at most, stretched ones counted three times at most; longer tokens are several words
 
 _ALPHABET = 27  # the letters a to z, and everything else as a word's edge
 _SPACED = re.compile(r"""(?<![^\s"(])(?:\S[._*-]?\s+|\S[._*-]){2,}\S(?=[.,;:!?"')]*(?:\s|$))""")
+_MARKS = re.compile(r"(?:[^\w\s]|_){4,}")
+_JOINTS = re.compile(r"[\W_]+"), re.compile("[^\\w" + re.escape("".join(LOOKALIKES)) + "]+|_+")
 _STRETCHED = re.compile(r"(.)\1\1+")
 _NUMBER = re.compile(r"[-+(#$€£]*\d[-+\d.,:/()]*[%!$€£]*")
 
@@ -170,8 +172,10 @@ def spelt_words(written: str, letters: np.ndarray, listed: Collection[str]) -> l
 def readings_of(token: str, letters: np.ndarray) -> set[str]:
     """Plain words that a written token may stand for: one, unless it has marks at its edges.
 
-    Such marks may be padding, or letters in disguise as in "$tupid". Of a very
-    long word only the beginning is restored. Numbers stay as they are.
+    Such marks may be padding, or letters in disguise as in "$tupid". Marks
+    inside may separate letters, or words as in "this,that", so the parts of
+    three letters and more between them are read as well. What is too long for a
+    word is read as several. Numbers stay as they are.
     """
     lower = token.lower()
     bare = lower.strip(EDGES)
@@ -181,10 +185,17 @@ def readings_of(token: str, letters: np.ndarray) -> set[str]:
             written.add(lower[:1] + bare)
     else:
         written = {bare, lower.rstrip(EDGES), lower.lstrip(EDGES)}
-    return {
-        w if w.isalpha() and not _STRETCHED.search(w) or _NUMBER.fullmatch(w) else restore(_readable(w)[:LONGEST], letters)
-        for w in written
-    }
+        written |= {part for joint in _JOINTS for part in joint.split(bare) if len(part) > 2}
+    found = set()
+    for w in written:
+        if w.isalpha() and not _STRETCHED.search(w) or _NUMBER.fullmatch(w):
+            found.add(w)
+        elif len(_readable(w)) > LONGEST:
+            if any(map(str.isalnum, w)):  # else a line drawn with marks
+                found.update(spelt_words(w, letters, ()))
+        else:
+            found.add(restore(_readable(w), letters))
+    return found
 
 
 MOST = 3  # a clue in more distinct words than this counts no further
@@ -218,7 +229,8 @@ def found_clues(text: str | None, known: _Known) -> Counter[str]:
     """
     text = text or ""
     found = Counter(chain.from_iterable(filter(None, map(known.__getitem__, set(text.split())))))
-    runs = {"".join(parts) for match in _SPACED.findall(text) if len(parts := match.split()) > 1}
+    shortened = _MARKS.sub(lambda marks: marks[0][:3], text)  # long runs of marks would be searched again and again
+    runs = {"".join(parts) for match in _SPACED.findall(shortened) if len(parts := match.split()) > 1}
     for word in {w for run in runs for w in spelt_words(run, known.model.letters, known.listed)}:
         found.update(clues([word]) & known.model.weights.keys())
     return found
@@ -228,13 +240,13 @@ def fit(samples: Sequence[tuple[str, int]], counts: np.ndarray, vocabulary: int
     """Fit on (text, label) pairs, label 1 being toxic, and the corpus' letter counts.
 
     The ``vocabulary`` clues that separate the classes best may get weights;
-    those in fewer than three toxic texts are passed over. Raises ``ValueError``
-    unless both classes occur.
+    those in fewer than three toxic texts are passed over. Unless both classes
+    occur, the model knows no clue and takes every text for clean.
     """
     held = {0: Counter(), 1: Counter()}
     sizes = Counter(label for _, label in samples)
     if len(sizes) < 2:
-        raise ValueError("both labels are needed")
+        return ToxicityModel(_letter_model(counts, []), {}, -30.0)
     texts = [
         Counter(chain.from_iterable(clues([word]) for word in {t.strip(EDGES) for t in text.lower().split()}))
         for text, _ in samples

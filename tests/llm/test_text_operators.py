@@ -6,18 +6,21 @@ The small texts are made up for these tests.
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from ledgerlake.llm import (
     balanced_shards,
     byte_bpe,
     compression_quality,
     exact_dedup,
     jaccard_join,
+    jobs,
     line_dedup,
     packing,
     preference_format,
@@ -294,8 +297,8 @@ def test_quality_score_tells_junk_from_prose(spark, docs):
     fresh = spark.createDataFrame([(prose(), 1) for _ in range(30)] + [(junk(), 0) for _ in range(30)], "text string, label int")
     assert sum((r["score"] >= 0.5) == r["label"] for r in compression_quality.score(fresh, model).collect()) >= 57
     assert all(0 <= r["score"] <= 1 for r in compression_quality.score(docs, model).collect())
-    with pytest.raises(ValueError):
-        compression_quality.fit([("only", 1)])
+    unknown = compression_quality.score(fresh, compression_quality.fit([("only", 1)]))
+    assert {r["score"] for r in unknown.collect()} == {0.5}
 
 
 def test_disguised_insults_are_restored_and_scored(spark, docs):
@@ -339,3 +342,45 @@ def test_long_and_letter_poor_disguises_are_restored(spark):
              "2,014.50": "2,014.50"}  # disguises made up for the test
     for written, plain in cases.items():
         assert plain in toxicity.readings_of(written, letters)
+
+
+def test_words_joined_by_marks_and_very_long_tokens(spark):
+    known = toxicity._Known(insult_model(spark))
+    cases = {"you idiot/moron": 2, "you...idiot": 1, "you,idiot": 1, "you-m0ron!": 1, "this,that": 0, "x1" * 40 + "st0pid-mor0n": 1}
+    for text, insults in cases.items():  # disguises made up for the test
+        assert len({"idiot", "moron"} & toxicity.found_clues(text, known).keys()) == insults
+    start = time.monotonic()
+    for marks in ("." * 1_000_000, ".-" * 100_000, "a." * 50_000):
+        toxicity.found_clues(marks + " you", known)
+    assert time.monotonic() - start < 5
+
+
+def test_extra_columns_keep_their_names_and_values(spark):
+    names = ["_text", "_size", "_group", "gone", "_source", "_row", "_doc", "_bin", "a.b", "text_"]
+    rows = [(i, "one two three " * (i % 3), *[f"{n}{i}" for n in names]) for i in range(9)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    results = [
+        exact_dedup.exact_duplicates(docs),
+        balanced_shards.shard_by_bytes(docs, 2),
+        line_dedup.remove_repeated_passages(docs),
+        quality_rules.quality_cascade(docs),
+        toxicity.score(docs, toxicity.fit([], np.zeros((27, 27, 27)))),
+    ]
+    for result in results:
+        found = {r["doc_id"]: tuple(r[n] for n in names) for r in result.collect()}
+        assert found == {r[0]: r[2:] for r in rows}
+
+
+def test_jobs_on_empty_tables(spark, tmp_path):
+    tables = {
+        "documents": "doc_id long, text string, lang string, source string, n_chars long", "labels": "doc_id long, quality int, toxic int",
+        "pages": "page_id long, url string, html string", "embeddings": "vec_id long, embedding array<float>, label int",
+    }
+    for name, schema in tables.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (
+        jobs.text_quality_rules, jobs.text_quality_scores, jobs.text_toxicity_scores, jobs.text_shards, jobs.text_token_digests,
+        jobs.exact_text_duplicates, jobs.packed_sequences, jobs.similar_texts, jobs.texts_without_repeats,
+        jobs.embedding_hard_negatives, jobs.tokenizer_alignment_counts, jobs.page_main_text, corpus_pipeline.run,
+    ):
+        assert job(spark, str(tmp_path)).count() == 0, job.__name__
