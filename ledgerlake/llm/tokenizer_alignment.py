@@ -35,7 +35,7 @@ from ledgerlake.llm.text import append_columns, free_name, most_frequent, other_
 
 WORD_START = re.compile(r"(?<=\S)(?= \S)")  # a single blank between two words
 BLOCK_CHARS = 300_000  # new words are aligned in texts of about this length
-KNOWN_WORDS = 300_000  # aligned words a worker holds before it keeps only the more frequent half
+KNOWN_WORDS = 200_000  # aligned words a worker holds before it keeps only the more frequent half
 COMMON_LINKS = 1_000_000  # counts of linked ids that every task holds; the others are joined
 
 
@@ -206,7 +206,7 @@ def align_tokens(docs: DataFrame, vocabulary_path: str, model_path: str, text: s
     """
     files = docs.sparkSession.sparkContext.broadcast((Path(vocabulary_path).read_text("utf-8"), Path(model_path).read_bytes()))
     schema = "groups string, n_a long, n_b long, links array<long>"
-    return append_columns(docs, text, schema, lambda: held_aligner(*files.value).align, rows_at_once=200)
+    return append_columns(docs, text, schema, lambda: held_aligner(*files.value).align, rows_at_once=100)
 
 
 def link_strength(aligned: DataFrame) -> DataFrame:
@@ -233,7 +233,7 @@ def link_strength(aligned: DataFrame) -> DataFrame:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, times, best = held.value
-        for batch in batches:
+        for batch in (whole.slice(k, 500) for whole in batches for k in range(0, whole.num_rows, 500)):
             lists = batch.column(len(kept))
             links, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
             of = np.repeat(np.arange(len(sizes)), sizes)
