@@ -363,7 +363,7 @@ def column_completeness(tables: dict[str, DataFrame]) -> DataFrame:
 def quality_summary(txns: DataFrame) -> DataFrame:
     """Dashboard index: 0.5 mean completeness + 0.25 id uniqueness + 0.25 % positive amounts."""
     cols = txns.columns
-    n = F.count(F.lit(1))
+    n = F.greatest(F.count(F.lit(1)), F.lit(1))  # every share is 0 without transactions
     comp = sum([100.0 * F.count(F.col(c)) / n for c in cols], F.lit(0.0)) / len(cols)
     agg = txns.agg(
         comp.alias("mc"),

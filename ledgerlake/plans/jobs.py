@@ -32,7 +32,7 @@ from ledgerlake.sources.feed import parse_feed
 from ledgerlake.functions.expressions import conform
 from ledgerlake.operators.transactions import clean_from, silver_rows
 from ledgerlake.session import checkpoint_root
-from ledgerlake.sources.tables import BankTables, table_path
+from ledgerlake.sources.tables import BankTables, path_exists, table_path
 
 PERIOD_START = "2026-10-01"
 PERIOD_END = "2026-12-31"
@@ -315,7 +315,7 @@ def enriched_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide transaction table, written partitioned by year."""
     path = medallion.scratch_dir(spark, "wide") + "/transactions_wide"
     slices.write_wide(_wide(spark, base_dir), path)
-    return conform(spark.read.parquet(path), slices.WIDE_SCHEMA)
+    return conform(spark.read.schema(slices.WIDE_SCHEMA).parquet(path), slices.WIDE_SCHEMA)
 
 
 def period_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -698,7 +698,8 @@ def warehouse_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFra
     t, ct = _ctx(spark, base_dir)
     root = medallion.scratch_dir(spark, "warehouse")
     publish.incremental_refresh(warehouse.fact_transaction(ct), t.accounts, t.customers, t.branches, root)
-    existing = spark.read.parquet(root + "/fact_transaction").drop("year")
+    loaded = path_exists(spark, root + "/fact_transaction")  # not written without transactions
+    existing = spark.read.parquet(root + "/fact_transaction").drop("year") if loaded else spark.createDataFrame([], warehouse.FACT_SCHEMA)
     batch = medallion.incremental_fact_rows(parse_feed(t.txn_feed), t.accounts, t.customers, t.branches, existing)
     return publish.incremental_refresh(batch, t.accounts, t.customers, t.branches, root)
 

@@ -31,3 +31,13 @@ def test_a_failed_run_leaves_its_audit_rows(spark, sf0001, tmp_path, monkeypatch
     failed = [r for r in rows if r["step"] == "gold:dim_branch"]
     assert len(failed) == 1 and failed[0]["status"] == "FAILED" and "disk full" in failed[0]["error"]
     assert any(r["step"] == "gold:fact_transaction" and r["status"] == "SUCCESS" for r in rows)
+
+
+def test_jobs_without_transactions(spark, sf0001, tmp_path):
+    t = BankTables(spark, sf0001)
+    for name in ("accounts", "customers", "branches", "txn_feed"):
+        t.get(name).write.parquet(table_path(str(tmp_path), name))
+    t.account_txns.limit(0).write.parquet(table_path(str(tmp_path), "account_txns"))
+    assert tuple(jobs.quality_summary(spark, str(tmp_path)).first()) == (0.0, 0.0, 0.0, 0.0)
+    assert jobs.enriched_transactions(spark, str(tmp_path)).count() == 0
+    assert jobs.warehouse_incremental_refresh(spark, str(tmp_path)).count() > 0
