@@ -40,7 +40,7 @@ SEGMENT_SCHEMA = (
 )
 
 
-def _segment_fold(batches):
+def fold_segments(batches):
     """Fold lines sorted by (account, segment, arrival) from each segment's
     ``start`` balance: refuse debits above the balance."""
     current, balance = None, None
@@ -68,7 +68,7 @@ def _segment_fold(batches):
 
 def _fold(rows: DataFrame) -> DataFrame:
     ordered = rows.sortWithinPartitions("account_id", "seg", *ARRIVAL_ORDER)
-    return ordered.mapInPandas(_segment_fold, SEGMENT_SCHEMA)
+    return ordered.mapInPandas(fold_segments, SEGMENT_SCHEMA)
 
 
 def _segment_summaries(folded: DataFrame) -> DataFrame:
@@ -190,22 +190,29 @@ def _parallel_postings(rows: DataFrame, partitions: int | None = None) -> DataFr
     return conform(result, POSTING_SCHEMA)
 
 
-def post_lines(lines: DataFrame, accounts: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Post parsed lines (from :func:`parse_feed` plus ``is_repeat``) against
-    account balances in arrival order per account."""
-    acc = accounts.select("account_id", F.col("balance").alias("opening"), F.col("status").alias("_status"))
-    x = lines.join(acc, "account_id", "left")
-    known = F.col("opening").isNotNull()
+def with_static_reasons(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the account's ``opening`` balance, whether it is ``known``, and ``static_reason``:
+    why a line is refused whatever the balance is, or null."""
+    acc = accounts.select(
+        "account_id", F.col("balance").cast("decimal(28,2)").alias("opening"), F.col("status").alias("_status")
+    )
+    x = lines.join(acc, "account_id", "left").withColumn("known", F.col("parsed") & F.col("opening").isNotNull())
     static = (
         F.when(~F.col("parsed"), "unparseable")
         .when(F.col("is_repeat"), "duplicate")
-        .when(~known, "unknown_account")
+        .when(~F.col("known"), "unknown_account")
         .when(F.coalesce(F.col("_status") != "Active", F.lit(True)), "not_active")
         .when(F.col("amount") <= 0, "bad_amount")
         .when(~F.coalesce(F.col("transaction_type").isin(*TRANSACTION_TYPES), F.lit(False)), "bad_type")
     )
-    x = x.withColumn("static_reason", static)
-    direct = x.where(~F.col("parsed") | ~known).select(
+    return x.withColumn("static_reason", static).drop("_status")
+
+
+def post_lines(lines: DataFrame, accounts: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Post parsed lines (from :func:`parse_feed` plus ``is_repeat``) against
+    account balances in arrival order per account."""
+    x = with_static_reasons(lines, accounts)
+    direct = x.where(~F.col("known")).select(
         "source_file",
         "line_no",
         "transaction_id",
@@ -214,9 +221,9 @@ def post_lines(lines: DataFrame, accounts: DataFrame, partitions: int | None = N
         "static_reason",
         F.lit(None).cast("decimal(28,2)").alias("balance_after"),
     ).withColumnRenamed("static_reason", "reason")
-    to_fold = x.where(F.col("parsed") & known).select(
-        "source_file", "line_no", "transaction_id", "account_id", "transaction_type", "amount",
-        F.col("opening").cast("decimal(28,2)").alias("opening"), "static_reason", "arrived_at",
+    to_fold = x.where(F.col("known")).select(
+        "source_file", "line_no", "transaction_id", "account_id", "transaction_type", "amount", "opening",
+        "static_reason", "arrived_at",
     )
     return conform(direct, POSTING_SCHEMA).unionByName(_parallel_postings(to_fold, partitions))
 

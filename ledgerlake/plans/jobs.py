@@ -911,13 +911,30 @@ def feed_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Post the feed as a stream with balances carried between micro-batches."""
     from ledgerlake.streaming import feed as streams
+    from ledgerlake.streaming import postings
     from ledgerlake.sources.tables import table_path
 
     t = _tables(spark, base_dir)
     root = medallion.scratch_dir(spark, "postings")
-    stream = streams.feed_stream(spark, table_path(base_dir, "txn_feed"))
-    streams.run_postings(stream, t.accounts, root)
-    return streams.posted_rows(spark, root)
+    postings.run_postings(streams.feed_stream(spark, table_path(base_dir, "txn_feed")), t.accounts, root)
+    return postings.posted_rows(spark, root)
+
+
+def stream_vs_batch_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post the feed as streams of 1, 3 and 9 micro-batches and compare every
+    line with the batch posting."""
+    from pyspark.sql import functions as F
+
+    from ledgerlake.streaming import postings
+
+    t = _tables(spark, base_dir)
+    batch = ledger.post_transactions(t.txn_feed, t.accounts).checkpoint()
+    out = None
+    for cuts in (1, 3, 9):
+        streamed = postings.post_in_batches(t.txn_feed, t.accounts, cuts, medallion.scratch_dir(spark, "postings"))
+        compared = postings.compare_postings(batch, streamed).select(F.lit(cuts).alias("micro_batches"), "*")
+        out = compared if out is None else out.unionByName(compared)
+    return out
 
 
 def live_transaction_scoring(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,12 +1,9 @@
-"""Structured Streaming forms of the feed load and of the postings.
-
-Both read landed feed files as a file stream and do their work in
-``foreachBatch``. Every micro-batch writes its output into a folder keyed by
-its batch id with overwrite, and the stream's checkpoint records finished
-batches, so a restart after a failure re-runs a batch idempotently and never
-loses or repeats rows. State carried between batches (loaded transaction
-ids, account balances, seen feed ids) lives in tables under the same root,
-versioned by batch id.
+"""The landed feed as a stream, and its load into the transaction fact.
+
+The load does its work in ``foreachBatch``. Every micro-batch writes its output
+into a folder keyed by its batch id with overwrite, and the stream's checkpoint
+records finished batches, so a restart after a failure re-runs a batch
+idempotently and never loses or repeats rows.
 """
 
 from __future__ import annotations
@@ -16,14 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import ledger, warehouse
+from ledgerlake.operators import warehouse
 from ledgerlake.operators.transactions import valid_accounts
-from ledgerlake.sources.feed import ARRIVAL_ORDER, mark_repeats, parse_feed
+from ledgerlake.sources.feed import ARRIVAL_ORDER, parse_feed
 from ledgerlake.sources.tables import path_exists, schema_of
 
 
-def feed_stream(spark: SparkSession, feed_path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landed feed as a file stream with the declared feed schema.
+def feed_stream(spark: SparkSession, feed_path: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The landed feed as a file stream with the declared feed schema. Without
+    ``files_per_trigger``, all files that have landed make one micro-batch.
 
     ``feed_path`` is a landing folder (files are picked up in arrival order)
     or a single Parquet file, which is matched through a one-name glob since
@@ -32,23 +30,16 @@ def feed_stream(spark: SparkSession, feed_path: str, files_per_trigger: int = 1)
     if os.path.isfile(feed_path):
         head, tail = os.path.split(feed_path)
         feed_path = os.path.join(head, f"{tail[:-1]}[{tail[-1]}]")
-    return (
-        spark.readStream.schema(schema_of("txn_feed"))
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(feed_path)
-    )
+    reader = spark.readStream.schema(schema_of("txn_feed"))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(feed_path)
 
 
 def _batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/batch_id={batch_id}"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def run_fact_load(stream: DataFrame, accounts: DataFrame, customers: DataFrame, branches: DataFrame,
                   initial_fact: DataFrame, root: str) -> None:
     """Load feed lines into the fact as they arrive, each transaction id once.
@@ -97,57 +88,6 @@ def appended_rows(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/appended").select(*[c.split()[0] for c in warehouse.FACT_SCHEMA.split(", ")])
 
 
-BALANCE_SCHEMA = "account_id bigint, balance decimal(28,2)"
-
-
-def run_postings(stream: DataFrame, accounts: DataFrame, root: str) -> None:
-    """Post the feed as it arrives with balances and seen ids carried between
-    batches; the union of all batches equals the batch posting."""
-    spark = stream.sparkSession
-
-    def post(batch: DataFrame, batch_id: int) -> None:
-        prev = batch_id - 1
-        balances = _read_or_empty(spark, _batch_path(root, "balances", prev), BALANCE_SCHEMA)
-        seen = _read_or_empty(spark, _batch_path(root, "seen", prev), "transaction_id string")
-        current = accounts.join(balances.withColumnRenamed("balance", "_carried"), "account_id", "left").withColumn(
-            "balance", F.coalesce(F.col("_carried"), F.col("balance").cast("decimal(28,2)"))
-        ).drop("_carried")
-        lines = mark_repeats(parse_feed(batch))
-        seen_flag = seen.select("transaction_id", F.lit(True).alias("_seen"))
-        lines = lines.join(seen_flag, "transaction_id", "left").withColumn(
-            "is_repeat", F.col("is_repeat") | F.coalesce(F.col("_seen"), F.lit(False))
-        ).drop("_seen")
-        result = ledger.post_lines(lines, current).checkpoint()
-        result.write.mode("overwrite").parquet(_batch_path(root, "postings", batch_id))
-        order = lines.select("source_file", "line_no", *[c for c in ARRIVAL_ORDER if c not in ("source_file", "line_no")])
-        last = (
-            result.where(F.col("balance_after").isNotNull())
-            .join(order, ["source_file", "line_no"])
-            .groupBy("account_id")
-            .agg(F.max_by("balance_after", F.struct(*ARRIVAL_ORDER)).alias("balance"))
-        )
-        balances.join(last.select("account_id"), "account_id", "left_anti").unionByName(last).write.mode(
-            "overwrite"
-        ).parquet(_batch_path(root, "balances", batch_id))
-        seen.unionByName(lines.where(F.col("transaction_id").isNotNull()).select("transaction_id")).distinct().write.mode(
-            "overwrite"
-        ).parquet(_batch_path(root, "seen", batch_id))
-
-    (
-        stream.writeStream.foreachBatch(post)
-        .option("checkpointLocation", f"{root}/_checkpoint_postings")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-
-
-def posted_rows(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/postings").select(
-        *[c.split()[0] for c in ledger.POSTING_SCHEMA.split(", ")]
-    )
-
-
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     if not path_exists(spark, path):

@@ -14,6 +14,7 @@ from ledgerlake.plans import medallion
 from ledgerlake.sources.feed import parse_feed
 from ledgerlake.sources.tables import BankTables
 from ledgerlake.streaming import feed as streams
+from ledgerlake.streaming import postings
 
 
 def _land_in_files(spark, feed, parts: int) -> str:
@@ -37,13 +38,13 @@ def test_stream_postings_equal_batch(spark, sf0001):
     t = BankTables(spark, sf0001)
     landing = _land_in_files(spark, t.txn_feed, 4)
     root = medallion.scratch_dir(spark, "test-postings")
-    streams.run_postings(streams.feed_stream(spark, landing), t.accounts, root)
-    streamed = streams.posted_rows(spark, root)
+    postings.run_postings(streams.feed_stream(spark, landing), t.accounts, root)
+    streamed = postings.posted_rows(spark, root)
     batch = ledger.post_transactions(t.txn_feed, t.accounts)
     assert _tuples(streamed) == _tuples(batch)
     # A second run on the same checkpoint adds nothing.
-    streams.run_postings(streams.feed_stream(spark, landing), t.accounts, root)
-    assert streams.posted_rows(spark, root).count() == batch.count()
+    postings.run_postings(streams.feed_stream(spark, landing), t.accounts, root)
+    assert postings.posted_rows(spark, root).count() == batch.count()
 
 
 def test_stream_fact_load_equals_incremental_refresh(spark, sf0001):
@@ -67,12 +68,12 @@ def test_stream_postings_resume_after_stop(spark, sf0001):
     landing = tempfile.mkdtemp(prefix="ledgerlake-landing-")
     root = medallion.scratch_dir(spark, "test-resume")
     spark.createDataFrame(rows[:half], t.txn_feed.schema).coalesce(1).write.parquet(os.path.join(landing, "part0"))
-    streams.run_postings(streams.feed_stream(spark, os.path.join(landing, "part*")), t.accounts, root)
-    first = streams.posted_rows(spark, root).count()
+    postings.run_postings(streams.feed_stream(spark, os.path.join(landing, "part*")), t.accounts, root)
+    first = postings.posted_rows(spark, root).count()
     time.sleep(1.1)
     spark.createDataFrame(rows[half:], t.txn_feed.schema).coalesce(1).write.parquet(os.path.join(landing, "part1"))
-    streams.run_postings(streams.feed_stream(spark, os.path.join(landing, "part*")), t.accounts, root)
-    streamed = streams.posted_rows(spark, root)
+    postings.run_postings(streams.feed_stream(spark, os.path.join(landing, "part*")), t.accounts, root)
+    streamed = postings.posted_rows(spark, root)
     batch = ledger.post_transactions(t.txn_feed, t.accounts)
     assert first == half
     assert _tuples(streamed) == _tuples(batch)
@@ -95,3 +96,22 @@ def test_stream_fact_load_resume_after_stop(spark, sf0001):
     streamed = streams.appended_rows(spark, root)
     batch = medallion.incremental_fact_rows(parse_feed(t.txn_feed), t.accounts, t.customers, t.branches, fact)
     assert _tuples(streamed) == _tuples(batch)
+
+
+def test_every_cut_of_the_stream_matches_the_batch(spark, sf0001):
+    t = BankTables(spark, sf0001)
+    batch = ledger.post_transactions(t.txn_feed, t.accounts).checkpoint()
+    for cuts in (1, 4):
+        root = medallion.scratch_dir(spark, "test-cuts")
+        compared = postings.compare_postings(batch, postings.post_in_batches(t.txn_feed, t.accounts, cuts, root))
+        assert compared.where("matches").count() == compared.count() == t.txn_feed.count()
+        assert len(os.listdir(f"{root}/_checkpoint_postings/commits".removeprefix("file:"))) >= cuts
+
+
+def test_lines_that_differ_or_are_missing_do_not_match(spark):
+    # Postings made up for the test: equal, another balance, only in the batch.
+    row = lambda line, balance: ("f", line, f"t{line}", 1, True, None, balance)
+    batch = spark.createDataFrame([row(1, 5), row(2, 5), row(3, 5)], ledger.POSTING_SCHEMA.replace("decimal(28,2)", "int"))
+    streamed = spark.createDataFrame([row(1, 5), row(2, 6)], batch.schema)
+    got = {r.line_no: r.matches for r in postings.compare_postings(batch, streamed).collect()}
+    assert got == {1: True, 2: False, 3: False}
