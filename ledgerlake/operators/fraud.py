@@ -8,6 +8,8 @@ by day so one busy customer does not become one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -370,3 +372,26 @@ def append_new_alerts(alerts: DataFrame, existing: DataFrame | None) -> DataFram
     cond = [alerts[k] == existing[k] for k in key] + [alerts["ref"].eqNullSafe(existing["ref"])]
     return alerts.join(existing, cond, "left_anti")
 
+
+def benford_deviation(ct: DataFrame, min_rows: int = 30, limit: float = 15.507) -> DataFrame:
+    """Customers' leading digits against Benford's law.
+
+    ``limit`` is the chi-square value that honest figures exceed in one case of
+    twenty, at eight degrees of freedom. Amounts of 0 have no leading digit.
+    """
+    digit = F.regexp_extract(F.col("amount").cast("string"), "[1-9]", 0)
+    counts = (
+        ct.where(F.col("amount") != 0)
+        .withColumn("digit", digit)
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("amount_count"), *[F.count_if(F.col("digit") == str(d)).alias(f"n{d}") for d in range(1, 10)])
+        .where(F.col("amount_count") >= min_rows)
+    )
+    expected = {d: F.col("amount_count") * math.log10(1 + 1 / d) for d in range(1, 10)}
+    excess = {d: F.col(f"n{d}") - expected[d] for d in expected}
+    chi_square = sum((excess[d] * excess[d] / expected[d] for d in expected), F.lit(0.0))
+    # Of equal excesses the smaller digit counts.
+    largest = F.array_max(F.array(*[F.struct(excess[d].alias("excess"), F.lit(-d).alias("digit")) for d in expected]))
+    out = counts.withColumns({"chi_square": chi_square, "excess_digit": -largest["digit"]})
+    out = out.withColumn("deviates", F.col("chi_square") > limit)
+    return conform(out, "customer_id bigint, amount_count bigint, chi_square double, excess_digit int, deviates boolean")

@@ -19,18 +19,21 @@ from ledgerlake.operators import (
     governance,
     kpis,
     ledger,
+    lineage,
     loans,
     ml,
+    money_trail,
     quality,
     reports,
     slices,
+    statements,
     subject_access,
     warehouse,
 )
 from ledgerlake.plans import medallion, publish, refresh
 from ledgerlake.sources.feed import parse_feed
 from ledgerlake.functions.expressions import conform
-from ledgerlake.operators.transactions import clean_from, silver_rows
+from ledgerlake.operators.transactions import clean_from, silver_rows, valid_accounts
 from ledgerlake.session import checkpoint_root
 from ledgerlake.sources.tables import BankTables, path_exists, table_path
 
@@ -53,6 +56,12 @@ def _ctx(spark: SparkSession, base_dir: str):
     return t, clean_from(t)
 
 
+def _full_rows(t: BankTables) -> DataFrame:
+    """Clean transactions of which every column, the related account included, is
+    that of the row that the silver table keeps."""
+    return silver_rows(t.account_txns).join(valid_accounts(t.accounts, t.customers, t.branches), "account_id")
+
+
 # ---- semantic reports -------------------------------------------------------
 
 
@@ -173,6 +182,18 @@ def behavior_shift(spark: SparkSession, base_dir: str) -> DataFrame:
     return fraud.behavior_shift(ct, t.customers)
 
 
+def benford_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers whose amounts stray from Benford's law of leading digits."""
+    _, ct = _ctx(spark, base_dir)
+    return fraud.benford_deviation(ct)
+
+
+def suspect_money_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that money from structured deposits could have reached."""
+    t = _tables(spark, base_dir)
+    return money_trail.money_trail(_full_rows(t), t.accounts, t.customers)
+
+
 def fraud_alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """All alert kinds in one table for investigators, appended to the alert
     table without repeating earlier alerts."""
@@ -704,6 +725,19 @@ def warehouse_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFra
     return publish.incremental_refresh(batch, t.accounts, t.customers, t.branches, root)
 
 
+def feed_line_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every feed line in the warehouse load; writes control
+    totals per file and whatever the fact and the lines disagree on."""
+    t, ct = _ctx(spark, base_dir)
+    root = medallion.scratch_dir(spark, "lineage")
+    fact, lines = warehouse.fact_transaction(ct).checkpoint(), parse_feed(t.txn_feed)
+    out = lineage.feed_line_lineage(lines, t.accounts, t.customers, t.branches, fact).checkpoint()
+    lineage.control_totals(out).write.parquet(f"{root}/control_totals")
+    appended = medallion.incremental_fact_rows(lines, t.accounts, t.customers, t.branches, fact)
+    lineage.unreconciled(out, appended).write.parquet(f"{root}/unreconciled")
+    return out
+
+
 def medallion_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the transactions into a lasting warehouse, then the feed week by
     week; returns its branch-by-month aggregate."""
@@ -776,6 +810,14 @@ def account_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def account_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly statements of every account, written by month with their totals."""
+    t = _tables(spark, base_dir)
+    root = medallion.scratch_dir(spark, "statements")
+    statements.write_statements(statements.statement_lines(_full_rows(t), t.accounts), root)
+    return statements.read_statements(spark, root)
+
+
 def mask_customer_pii(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers as an Analyst sees them."""
     return governance.mask_pii(_tables(spark, base_dir).customers, "Analyst")
