@@ -63,9 +63,12 @@ def naive_forecast(series: DataFrame, horizon: int = 12) -> DataFrame:
     return conform(out, "branch_name string, step int, month_start date, forecast double")
 
 
-def hw_sse(y: np.ndarray, a: np.ndarray, b: np.ndarray, g: np.ndarray):
-    """Additive Holt-Winters one-step squared errors for parameter vectors
-    (vectorised over candidates). Returns (sse, level, trend, season) at the end."""
+def hw_states(y: np.ndarray, a: np.ndarray, b: np.ndarray, g: np.ndarray):
+    """Additive Holt-Winters run for parameter vectors (vectorised over candidates).
+
+    Yields (sse, level, trend, season) as they stand before each point after the
+    first season, and after the last one; sse sums the squared one-step errors so far.
+    """
     m = SEASON
     k = len(a)
     level = np.full(k, y[:m].mean())
@@ -73,14 +76,21 @@ def hw_sse(y: np.ndarray, a: np.ndarray, b: np.ndarray, g: np.ndarray):
     season = np.tile(y[:m] - y[:m].mean(), (k, 1))  # season[:, i] is s for month index i mod 12
     sse = np.zeros(k)
     for t in range(m, len(y)):
-        s_prev = season[:, t % m]
+        yield sse, level, trend, season
+        s_prev = season[:, t % m].copy()
         err = y[t] - (level + trend + s_prev)
-        sse += err * err
+        sse = sse + err * err
         new_level = a * (y[t] - s_prev) + (1 - a) * (level + trend)
         trend = b * (new_level - level) + (1 - b) * trend
         season[:, t % m] = g * (y[t] - new_level) + (1 - g) * s_prev
         level = new_level
-    return sse, level, trend, season
+    yield sse, level, trend, season
+
+
+def hw_sse(y: np.ndarray, a: np.ndarray, b: np.ndarray, g: np.ndarray):
+    """Squared one-step errors over the whole series, and (level, trend, season) at its end."""
+    *_, last = hw_states(y, a, b, g)
+    return last
 
 
 def fit_holt_winters(y: np.ndarray):
@@ -141,6 +151,56 @@ def holt_winters_forecast(series: DataFrame, horizon: int = 12, min_seasonal: in
     return conform(hw.unionByName(naive), schema)
 
 
+def hw_backtest(y: np.ndarray, tests: int) -> list[tuple[float, float, float, float]]:
+    """One-step forecast of each of the last ``tests`` points with its (alpha, beta,
+    gamma), chosen anew from the points before it. One run over the series serves
+    all of them, as the errors up to a point do not depend on later ones."""
+    a, b, g = (p.ravel() for p in np.meshgrid(GRID, GRID, GRID, indexing="ij"))
+    out = []
+    for t, (sse, level, trend, season) in enumerate(hw_states(y, a, b, g), start=SEASON):
+        if len(y) - tests <= t < len(y):
+            i = int(np.nanargmin(sse))
+            out.append((float(level[i] + trend[i] + season[i, t % SEASON]), float(a[i]), float(b[i]), float(g[i])))
+    return out
+
+
+def forecast_champion(series: DataFrame, tests: int = 12) -> DataFrame:
+    """Both forecasts of each of the last ``tests`` months, one month ahead, and the
+    method that was closer on average.
+
+    Takes series of at least two seasons before their test months, so that the
+    seasonal method can always be fitted.
+    """
+    name = Window.partitionBy("branch_name")
+    order = name.orderBy("month_start")
+    s = series.select("branch_name", "month_start", F.col("volume").cast("double").alias("actual")).withColumns(
+        {"at": F.row_number().over(order), "months": F.count(F.lit(1)).over(name)}
+    ).where(F.col("months") >= 2 * SEASON + tests)
+    recent, last3 = (F.avg("actual").over(order.rowsBetween(-n, -1)) for n in (12, 3))
+    first3 = F.avg(F.when(F.col("at") <= 3, F.col("actual"))).over(name)
+    no_fit = [F.lit(None).cast("double").alias(p) for p in ("alpha", "beta", "gamma")]
+    naive = s.withColumn("forecast", recent + (last3 - first3) / (F.col("at") - 1)).where(F.col("at") > F.col("months") - tests)
+    naive = naive.select("branch_name", "month_start", F.lit("naive").alias("method"), "forecast", "actual", *no_fit)
+
+    columns = naive.columns
+
+    def test_months(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("month_start")
+        found = pd.DataFrame(hw_backtest(pdf["actual"].to_numpy(), tests), columns=["forecast", "alpha", "beta", "gamma"])
+        kept = pdf.tail(tests).reset_index(drop=True)[["branch_name", "month_start", "actual"]]
+        return pd.concat([kept, found], axis=1).assign(method="holt_winters")[columns]
+
+    both = naive.unionByName(s.select("branch_name", "month_start", "actual").groupBy("branch_name").applyInPandas(test_months, naive.schema))
+    error = F.abs(F.col("forecast") - F.col("actual"))
+    misses = {m: F.avg(F.when(F.col("method") == m, error)).over(name) for m in ("naive", "holt_winters")}
+    out = both.withColumn("champion", F.when(misses["holt_winters"] < misses["naive"], "holt_winters").otherwise("naive"))
+    return conform(
+        out,
+        "branch_name string, month_start date, method string, forecast double, actual double, alpha double, beta double, "
+        "gamma double, champion string",
+    )
+
+
 def total_volume_forecast(ct: DataFrame, horizon: int = 12) -> DataFrame:
     """Total monthly volume history stacked with a forecast: Holt-Winters from
     24 months, trend only from 3, nothing below 3; flat mean of the last 6 on failure."""

@@ -14,6 +14,7 @@ from ledgerlake.operators import (
     branches,
     connections,
     customers,
+    drift,
     forecast,
     fraud,
     governance,
@@ -888,6 +889,13 @@ def fraud_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return ml.fraud_features(ct)
 
 
+def model_input_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drift of the fraud features of each month against the year before."""
+    _, ct = _ctx(spark, base_dir)
+    rows = ml.fraud_features(ct).join(ct.select("transaction_id", "transaction_date"), "transaction_id")
+    return drift.input_drift(rows, ml.FRAUD_FEATURES)
+
+
 def isolation_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Isolation-forest scores and top-1% flags."""
     _, ct = _ctx(spark, base_dir)
@@ -927,6 +935,11 @@ def holt_winters_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.holt_winters_forecast(monthly_branch_series(spark, base_dir))
 
 
+def forecast_champion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The naive and the seasonal forecast, tested on each branch name's last twelve months."""
+    return forecast.forecast_champion(monthly_branch_series(spark, base_dir))
+
+
 def total_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total monthly volume with a 12-month forecast."""
     _, ct = _ctx(spark, base_dir)
