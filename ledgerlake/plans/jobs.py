@@ -31,7 +31,7 @@ from ledgerlake.operators import (
     subject_access,
     warehouse,
 )
-from ledgerlake.plans import medallion, publish, refresh
+from ledgerlake.plans import erasure, medallion, publish, refresh
 from ledgerlake.sources.feed import parse_feed
 from ledgerlake.functions.expressions import conform
 from ledgerlake.operators.transactions import clean_from, silver_rows, valid_accounts
@@ -824,6 +824,20 @@ def mask_customer_pii(spark: SparkSession, base_dir: str) -> DataFrame:
     return governance.mask_pii(_tables(spark, base_dir).customers, "Analyst")
 
 
+def customer_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Erase the personal data of customers who have left from the lasting
+    tables; returns the customer table afterwards."""
+    from pyspark.sql import functions as F
+
+    t = _tables(spark, base_dir)
+    root = medallion.scratch_dir(spark, "personal-data")
+    erasure.store({name: t.get(name) for name in erasure.PERSONAL}, root)
+    erasure.erase(spark, root, erasure.customers_who_left(t.customers, t.accounts, t.account_owners, t.loans), RUN_USER, RUN_TIMESTAMP)
+    erased = spark.read.parquet(f"{root}/erasures").select("customer_id", F.lit(True).alias("erased"))
+    after = erasure.stored(spark, root, "customers").join(erased, "customer_id", "left")
+    return after.select(*t.customers.columns, F.coalesce("erased", F.lit(False)).alias("is_erased"))
+
+
 def subject_access_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export every customer's records in full; returns the index of the export."""
     t = _tables(spark, base_dir)
