@@ -1,9 +1,9 @@
 """The feed posted as a stream, with ids and balances in Spark's state store.
 
-One state per transaction id tells whether an earlier line had it, one per
-account holds the balance after its last line. A micro-batch reads and writes only
-the states that its own lines touch. The two states have different keys, so they
-belong to two streams: the first marks repeated ids, the second reads what the first
+The state tells which transaction ids earlier lines had, and the balance of every
+account after its last line. A micro-batch reads and writes only the pages of it
+that its own lines touch. Ids and accounts are different keys, so they belong to two
+streams: the first marks repeated ids, the second reads what the first
 wrote and posts it. Their Parquet sinks and checkpoints make a restart continue where
 the last run stopped, without losing or repeating a line.
 """
@@ -22,6 +22,7 @@ from ledgerlake.functions.ranking import global_row_number, tile_of
 from ledgerlake.operators import ledger
 from ledgerlake.sources.feed import ARRIVAL_ORDER, parse_feed
 from ledgerlake.streaming.feed import feed_stream
+from ledgerlake.streaming.repeats import mark_streamed_repeats, page_of
 
 # Account ids pass through pandas as text: a column of integers with nulls would turn into floats.
 LINE_SCHEMA = (
@@ -30,36 +31,26 @@ LINE_SCHEMA = (
 )
 MARKED_SCHEMA = f"{LINE_SCHEMA}, is_repeat boolean"
 POSTED_SCHEMA = ledger.POSTING_SCHEMA.replace("account_id bigint", "account_id string")
-LANES = 64  # groups over which lines that touch no balance are spread
-
-
-def _mark_repeats(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Mark every line of one transaction id but the first to arrive. Only the
-    first line so far is held, however often the id is repeated."""
-    seen = state.exists
-    state.update((True,))
-    first = None
-    for part in parts:
-        if not seen:
-            part = pd.concat([first, part]).sort_values(list(ARRIVAL_ORDER))
-            first, part = part.head(1), part.iloc[1:]
-        if len(part):
-            yield part.drop(columns="own_id").assign(is_repeat=True)
-    if first is not None:
-        yield first.drop(columns="own_id").assign(is_repeat=False)
 
 
 def _post(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Post one account's lines of a micro-batch in order of arrival."""
+    """Post the lines of one page's accounts, for each account in order of arrival."""
     columns = [field.split()[0] for field in POSTED_SCHEMA.split(", ")]
-    if key[1] >= 0:  # no account, so no balance
-        for part in parts:
-            yield part.assign(accepted=False, reason=part["static_reason"], balance_after=None)[columns]
+    kept = []
+    for part in parts:
+        direct = part[~part["known"]]  # no account, so no balance
+        if len(direct):
+            yield direct.assign(accepted=False, reason=direct["static_reason"], balance_after=None)[columns]
+        kept.append(part[part["known"]])
+    lines = pd.concat(kept).sort_values(["account_id", *ARRIVAL_ORDER])
+    if not len(lines):
         return
-    lines = pd.concat(list(parts)).sort_values(list(ARRIVAL_ORDER))
-    balance = state.get[0] if state.exists else lines["opening"].iloc[0]
-    for posted in ledger.fold_segments([lines.assign(seg=0, start=balance)]):
-        state.update((posted["balance_after"].iloc[-1],))
+    balances = dict(state.get[0]) if state.exists else {}
+    start = [balances.get(account, opening) for account, opening in zip(lines["account_id"], lines["opening"])]
+    for posted in ledger.fold_segments([lines.assign(seg=0, start=start)]):
+        last = posted.drop_duplicates("account_id", keep="last")
+        balances.update(zip(last["account_id"], last["balance_after"]))
+        state.update((balances,))
         yield posted[columns]
 
 
@@ -80,25 +71,17 @@ def run_postings(stream: DataFrame, accounts: DataFrame, root: str) -> None:
     """Post all lines that have landed and wait until they are done; the union of
     all runs equals :func:`ledger.post_transactions`.
 
-    The lines that one account gained since the last run are sorted in one task,
+    The lines that one page of accounts gained since the last run are sorted in one task,
     so run it as often as keeps these few enough for a task.
     """
-    lines = conform(parse_feed(stream), LINE_SCHEMA)
-    # A line without an id repeats none: it gets a key of its own.
-    own = F.when(F.col("transaction_id").isNull(), F.concat_ws(":", "source_file", "line_no"))
-    marked = lines.withColumn("own_id", own).groupBy("transaction_id", "own_id").applyInPandasWithState(
-        _mark_repeats, MARKED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    _write(marked, root, "marked")
+    _write(mark_streamed_repeats(conform(parse_feed(stream), LINE_SCHEMA)), root, "marked")
 
     marked = stream.sparkSession.readStream.schema(MARKED_SCHEMA).parquet(f"{root}/marked")
     checked = ledger.with_static_reasons(marked.withColumn("account_id", F.col("account_id").cast("bigint")), accounts)
-    checked = checked.withColumn("account_id", F.col("account_id").cast("string")).withColumns({
-        "account": F.when(F.col("known"), F.col("account_id")),
-        "lane": F.when(F.col("known"), -1).otherwise(F.pmod(F.hash("source_file", "line_no"), F.lit(LANES))),
-    })
-    posted = checked.groupBy("account", "lane").applyInPandasWithState(
-        _post, POSTED_SCHEMA, "balance decimal(28,2)", "append", GroupStateTimeout.NoTimeout
+    checked = checked.withColumn("account_id", F.col("account_id").cast("string"))
+    paged = checked.withColumn("page", page_of(F.when(F.col("known"), F.col("account_id"))))
+    posted = paged.groupBy("page").applyInPandasWithState(
+        _post, POSTED_SCHEMA, "balances map<string, decimal(28,2)>", "append", GroupStateTimeout.NoTimeout
     )
     _write(conform(posted, ledger.POSTING_SCHEMA), root, "postings")
 

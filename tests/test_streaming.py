@@ -1,6 +1,7 @@
 """The streamed postings and feed load equal their batch forms when the feed
 lands in several files (several micro-batches)."""
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -12,9 +13,9 @@ from ledgerlake.operators.transactions import clean_from
 from ledgerlake.operators import warehouse
 from ledgerlake.plans import medallion
 from ledgerlake.sources.feed import parse_feed
-from ledgerlake.sources.tables import BankTables
+from ledgerlake.sources.tables import BankTables, schema_of
 from ledgerlake.streaming import feed as streams
-from ledgerlake.streaming import postings
+from ledgerlake.streaming import postings, repeats
 
 
 def _land_in_files(spark, feed, parts: int) -> str:
@@ -115,3 +116,20 @@ def test_lines_that_differ_or_are_missing_do_not_match(spark):
     streamed = spark.createDataFrame([row(1, 5), row(2, 6)], batch.schema)
     got = {r.line_no: r.matches for r in postings.compare_postings(batch, streamed).collect()}
     assert got == {1: True, 2: False, 3: False}
+
+
+def test_ids_and_balances_that_share_a_page_stay_apart(spark, tmp_path, monkeypatch):
+    """Made-up lines of many accounts and ids on one page, over two runs."""
+    monkeypatch.setattr(repeats, "PAGES", 1)
+    at = dt.datetime(2026, 1, 1)
+    day = "2026-01-01 00:00:00"
+    lines = [("f", i, f"t{i % 30}" if i % 7 else "", str(i % 5), ("Deposit", "Withdrawal")[i % 2], str(i), day, "", "",
+              at + dt.timedelta(minutes=i)) for i in range(60)]
+    accounts = spark.createDataFrame([(a, 20, "Active") for a in range(4)], "account_id long, balance int, status string")
+    accounts = accounts.withColumn("balance", F.col("balance").cast("decimal(18,2)"))
+    root, landing = medallion.scratch_dir(spark, "test-page"), str(tmp_path / "landing")
+    for part in (lines[:35], lines[35:]):
+        spark.createDataFrame(part, schema_of("txn_feed")).write.mode("append").parquet(landing)
+        postings.run_postings(streams.feed_stream(spark, landing, files_per_trigger=None), accounts, root)
+    batch = ledger.post_transactions(spark.createDataFrame(lines, schema_of("txn_feed")), accounts)
+    assert sorted(map(str, _tuples(postings.posted_rows(spark, root)))) == sorted(map(str, _tuples(batch)))
