@@ -6,12 +6,14 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from compare import diff, duck
 from ledgerlake.operators import ledger
 from ledgerlake.operators.transactions import clean_from
 from ledgerlake.operators import warehouse
-from ledgerlake.plans import medallion
+from ledgerlake.plans import jobs, medallion
 from ledgerlake.sources.feed import parse_feed
 from ledgerlake.sources.tables import BankTables, schema_of
 from ledgerlake.streaming import feed as streams
@@ -118,6 +120,30 @@ def test_lines_that_differ_or_are_missing_do_not_match(spark):
     assert got == {1: True, 2: False, 3: False}
 
 
+@pytest.fixture(scope="module")
+def late_files_first(spark, sf0001, tmp_path_factory):
+    """The tables with a feed of two files, of which the first to land holds later lines:
+    made-up repeats of every transaction with another amount."""
+    base = tmp_path_factory.mktemp("late")
+    for name in os.listdir(sf0001):
+        if not name.startswith("txn_feed"):
+            os.symlink(os.path.join(sf0001, name), base / name)
+    feed = BankTables(spark, sf0001).txn_feed
+    late = feed.withColumns({
+        "line_no": F.col("line_no") + 1_000_000, "amount": F.lit("1.25"),
+        "arrived_at": F.col("arrived_at") + F.expr("INTERVAL 900 DAYS"),
+    })
+    for rows in (late, feed):
+        rows.coalesce(1).write.mode("append").parquet(str(base / "txn_feed.parquet"))
+        time.sleep(1.1)
+    return str(base)
+
+
+def test_postings_follow_arrival_whatever_file_lands_first(spark, late_files_first):
+    t = BankTables(spark, late_files_first)
+    assert _tuples(jobs.stream_postings(spark, late_files_first)) == _tuples(ledger.post_transactions(t.txn_feed, t.accounts))
+
+
 def test_ids_and_balances_that_share_a_page_stay_apart(spark, tmp_path, monkeypatch):
     """Made-up lines of many accounts and ids on one page, over two runs."""
     monkeypatch.setattr(repeats, "PAGES", 1)
