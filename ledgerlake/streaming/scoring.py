@@ -10,21 +10,21 @@ stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake.functions.expressions import conform
 from ledgerlake.operators import fraud
 from ledgerlake.operators.transactions import valid_accounts
 from ledgerlake.sources.feed import ARRIVAL_ORDER, parse_feed
 from ledgerlake.sources.tables import path_exists
+from ledgerlake.streaming.repeats import mark_streamed_repeats
 
-LINE_SCHEMA = "transaction_id string, customer_id bigint, transaction_date timestamp, amount decimal(18,2)"
-SCORE_SCHEMA = f"{LINE_SCHEMA}, z double, risk_score double, is_high_risk boolean"
+LINE_COLUMNS = ("transaction_id", "customer_id", "transaction_date", "amount")
+SCORE_SCHEMA = (
+    "transaction_id string, customer_id bigint, transaction_date timestamp, amount decimal(18,2), z double, "
+    "risk_score double, is_high_risk boolean"
+)
 
 
 def store_history(booked: DataFrame, root: str) -> None:
@@ -35,16 +35,6 @@ def store_history(booked: DataFrame, root: str) -> None:
             rows.write.mode("append").parquet(f"{root}/{name}")
 
 
-def _first_line(key: tuple, lines: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first line of a transaction that has no state yet."""
-    if state.exists:
-        return
-    state.update((True,))
-    firsts = [part.sort_values(list(ARRIVAL_ORDER)).head(1) for part in lines]
-    first = min(firsts, key=lambda line: tuple(line[c].iloc[0] for c in ARRIVAL_ORDER))
-    yield first[["transaction_id", "customer_id", "transaction_date", "amount"]]
-
-
 def run_scoring(stream: DataFrame, accounts: DataFrame, customers: DataFrame, branches: DataFrame, root: str) -> None:
     """Score the feed's new transactions, each once by its first accepted line, and wait until all are done.
 
@@ -55,9 +45,8 @@ def run_scoring(stream: DataFrame, accounts: DataFrame, customers: DataFrame, br
     lines = parse_feed(stream).where(F.col("parsed") & F.col("transaction_id").isNotNull())
     lines = lines.join(valid_accounts(accounts, customers, branches).select("account_id", "customer_id"), "account_id")
     lines = lines.join(spark.read.schema("transaction_id string").parquet(f"{root}/booked_ids"), "transaction_id", "left_anti")
-    new = lines.groupBy("transaction_id").applyInPandasWithState(
-        _first_line, LINE_SCHEMA, "scored boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    marked = mark_streamed_repeats(lines.select(*ARRIVAL_ORDER, *LINE_COLUMNS))
+    new = marked.where(~F.col("is_repeat")).select(*LINE_COLUMNS)
     usual = spark.read.parquet(f"{root}/usual_amounts")
     scored = fraud.risk_columns(fraud.amount_z(new.join(usual, "customer_id", "left")))
     (

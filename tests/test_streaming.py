@@ -14,6 +14,7 @@ from ledgerlake.operators import ledger
 from ledgerlake.operators.transactions import clean_from
 from ledgerlake.operators import warehouse
 from ledgerlake.plans import jobs, medallion
+from ledgerlake.plans.sql import load_sql_checks
 from ledgerlake.sources.feed import parse_feed
 from ledgerlake.sources.tables import BankTables, schema_of
 from ledgerlake.streaming import feed as streams
@@ -144,6 +145,14 @@ def test_postings_follow_arrival_whatever_file_lands_first(spark, late_files_fir
     assert _tuples(jobs.stream_postings(spark, late_files_first)) == _tuples(ledger.post_transactions(t.txn_feed, t.accounts))
 
 
+@pytest.mark.parametrize("query", ["live_transaction_scoring"])
+def test_the_first_line_to_arrive_counts_whatever_file_lands_first(spark, late_files_first, query):
+    con = duck(late_files_first)
+    con.execute(f"create or replace view txn_feed as select * from '{late_files_first}/txn_feed.parquet/*.parquet'")
+    expected = con.execute(load_sql_checks()[query]).fetchall()
+    assert not diff([tuple(r) for r in getattr(jobs, query)(spark, late_files_first).collect()], expected)
+
+
 def test_ids_and_balances_that_share_a_page_stay_apart(spark, tmp_path, monkeypatch):
     """Made-up lines of many accounts and ids on one page, over two runs."""
     monkeypatch.setattr(repeats, "PAGES", 1)
