@@ -145,7 +145,7 @@ def test_postings_follow_arrival_whatever_file_lands_first(spark, late_files_fir
     assert _tuples(jobs.stream_postings(spark, late_files_first)) == _tuples(ledger.post_transactions(t.txn_feed, t.accounts))
 
 
-@pytest.mark.parametrize("query", ["live_transaction_scoring"])
+@pytest.mark.parametrize("query", ["feed_stream_load", "live_transaction_scoring"])
 def test_the_first_line_to_arrive_counts_whatever_file_lands_first(spark, late_files_first, query):
     con = duck(late_files_first)
     con.execute(f"create or replace view txn_feed as select * from '{late_files_first}/txn_feed.parquet/*.parquet'")
