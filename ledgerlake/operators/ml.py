@@ -11,6 +11,7 @@ the number of trees and the sample size, not by the data).
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.expressions import DEFAULT_AS_OF, attach_scalars, conform, dround, is_weekend, lit_date, whole_days_between
 from ledgerlake.functions.ranking import global_row_number
-from ledgerlake.operators.fraud import rolling_window_stats, with_customer_z
+from ledgerlake.operators.fraud import amount_z, customer_amount_stats, rolling_window_stats
 
 CHURN_FEATURES = (
     "txn_count", "volume", "avg_ticket", "std_ticket", "days_since_last", "tenure_days", "age_years", "account_count",
@@ -182,22 +183,24 @@ def default_features(loans: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF
 FRAUD_FEATURES = ("amount", "z", "window5_volume", "window5_branches", "is_weekend")
 
 
-def fraud_features(ct: DataFrame) -> DataFrame:
-    rolled = rolling_window_stats(ct, 5)
-    z = with_customer_z(ct).select("transaction_id", "z")
-    out = rolled.join(z, "transaction_id").select(
-        "transaction_id",
-        "customer_id",
+def fraud_features(ct: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Features of every transaction, with the columns of ``ct`` to ``keep``.
+
+    The customer's statistics are joined to the rows that already have their
+    windows, so transactions are never joined to themselves.
+    """
+    needed = ("transaction_id", "customer_id", "branch_id", "amount", "transaction_date")
+    rolled = rolling_window_stats(ct.select(*dict.fromkeys([*needed, *keep])), 5)
+    rows = amount_z(rolled.join(customer_amount_stats(ct), "customer_id"))
+    return rows.select(
+        F.col("transaction_id").cast("string").alias("transaction_id"),
+        F.col("customer_id").cast("bigint").alias("customer_id"),
         F.col("amount").cast("double").alias("amount"),
         "z",
         F.col("window_sum").cast("double").alias("window5_volume"),
-        F.col("window_branches").alias("window5_branches"),
+        F.col("window_branches").cast("bigint").alias("window5_branches"),
         is_weekend("transaction_date").cast("int").alias("is_weekend"),
-    )
-    return conform(
-        out,
-        "transaction_id string, customer_id bigint, amount double, z double, window5_volume double, "
-        "window5_branches bigint, is_weekend int",
+        *keep,
     )
 
 

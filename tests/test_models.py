@@ -39,3 +39,11 @@ def test_isolation_forest_flags_planted_outliers(spark):
     flagged = {r.transaction_id for r in out.where(F.col("is_anomaly")).collect()}
     assert {f"x{i}" for i in range(10)} <= flagged
     assert 25 <= len(flagged) <= 40
+
+
+def test_fraud_features_do_not_join_transactions_to_themselves(spark):
+    rows = [(f"t{i}", i % 3, i % 2, dt.datetime(2026, 1, 1 + i % 9), i) for i in range(40)]
+    ct = spark.createDataFrame(rows, "transaction_id string, customer_id long, branch_id long, transaction_date timestamp, amount int")
+    features = ml.fraud_features(ct.withColumn("amount", F.col("amount").cast("decimal(18,2)")))
+    assert features.count() == 40
+    assert "hashpartitioning(transaction_id" not in features._jdf.queryExecution().executedPlan().toString()
