@@ -31,9 +31,12 @@ def global_row_number(
     name: str = "row_index",
     group: Sequence[str] = (),
     partitions: int | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """Add a 1-based row number in ``order``, restarting per ``group``.
 
+    With ``count``, each row stands for that many equal ones and gets the number of the last.
+
     ``order`` must end in a unique key so the numbering is repeatable. The
     ranged and numbered frame is checkpointed to the shared checkpoint folder
     so that both the offset count and the final numbering see the same
@@ -44,11 +47,12 @@ def global_row_number(
     sort_cols = group_cols + list(order)
     n = _partitions(df, partitions)
     ranged = df.repartitionByRange(n, *sort_cols).withColumn("_rk_pid", F.spark_partition_id())
+    number = F.sum(count) if count else F.row_number()
     local = ranged.withColumn(
         "_rk_local",
-        F.row_number().over(Window.partitionBy("_rk_pid", *group).orderBy(*sort_cols)),
+        number.over(Window.partitionBy("_rk_pid", *group).orderBy(*sort_cols)),
     ).checkpoint(eager=True)
-    counts = local.groupBy("_rk_pid", *group).agg(F.count(F.lit(1)).alias("_rk_n"))
+    counts = local.groupBy("_rk_pid", *group).agg((F.sum(count) if count else F.count(F.lit(1))).alias("_rk_n"))
     before = Window.partitionBy(*group).orderBy("_rk_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_rk_pid", *group, F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias("_rk_offset")

@@ -15,30 +15,32 @@ LEAST_SHARE = 0.0001  # an empty bin would make the index infinite
 WATCH, RETRAIN = 0.1, 0.25
 
 
-def yearly_edges(values: DataFrame, key: str) -> DataFrame:
+def yearly_edges(values: DataFrame) -> DataFrame:
     """The nine values that cut each feature's year into ten parts of about equal size.
 
     Edge k is the smallest value with at least k tenths of the rows at or below it.
-    Rows are numbered in parallel; ``key`` orders equal values.
+    Equal values are counted first, then the distinct ones are numbered in parallel.
     """
-    numbered = global_row_number(values, [F.col("value").asc(), F.col(key).asc()], "at", group=["feature", "year"])
-    rows = values.groupBy("feature", "year").agg(F.count(F.lit(1)).alias("rows"))
-    tenths = F.explode(F.transform(F.sequence(F.lit(1), F.lit(BINS - 1)), lambda k: F.struct(k.alias("k"), F.ceil(k * F.col("rows") / BINS).alias("at"))))
-    wanted = rows.select("feature", "year", tenths.alias("edge")).select("feature", "year", "edge.*")
+    group = ["feature", "year"]
+    distinct = values.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n"))
+    numbered = global_row_number(distinct, [F.col("value").asc()], "last", group=group, count="n")
+    rows = values.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"))
+    tenths = F.explode(F.transform(F.sequence(F.lit(1), F.lit(BINS - 1)), lambda k: F.ceil(k * F.col("rows") / BINS)))
     # Nine rows for each feature and year.
-    found = numbered.join(F.broadcast(wanted), ["feature", "year", "at"])
-    return found.groupBy("feature", "year").agg(F.sort_array(F.collect_list("value")).alias("edges"))
+    wanted = F.broadcast(rows.select(*group, tenths.alias("at")))
+    found = numbered.join(wanted, group).where((F.col("at") <= F.col("last")) & (F.col("at") > F.col("last") - F.col("n")))
+    return found.groupBy(*group).agg(F.sort_array(F.collect_list("value")).alias("edges"))
 
 
-def input_drift(rows: DataFrame, features: Sequence[str], key: str = "transaction_id", date: str = "transaction_date") -> DataFrame:
+def input_drift(rows: DataFrame, features: Sequence[str], date: str = "transaction_date") -> DataFrame:
     """Population stability index of every feature and month against the calendar year before.
 
     Months without a year before them are left out. ``status`` says whether the
     model can stay as it is, needs watching, or should be trained again.
     """
-    values = rows.select(key, month_start(date).alias("month"), *[F.round(F.col(f).cast("double"), 6).alias(f) for f in features])
-    values = values.unpivot([key, "month"], list(features), "feature", "value").withColumn("year", F.year("month")).checkpoint()
-    edges = yearly_edges(values, key).checkpoint()
+    stored = rows.select(month_start(date).alias("month"), *[F.round(F.col(f).cast("double"), 6).alias(f) for f in features]).checkpoint()
+    values = stored.unpivot(["month"], list(features), "feature", "value").withColumn("year", F.year("month"))
+    edges = yearly_edges(values).checkpoint()
     before = edges.select("feature", (F.col("year") + 1).alias("year"), F.col("edges").alias("edges_before"))
     binned = values.join(F.broadcast(edges), ["feature", "year"]).join(F.broadcast(before), ["feature", "year"], "left")
     bins = {name: F.size(F.filter(name, lambda e: e < F.col("value"))) for name in ("edges", "edges_before")}

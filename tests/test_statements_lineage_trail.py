@@ -105,3 +105,9 @@ def test_erased_customers_leave_no_name_in_any_file(spark, sf0001):
             assert now.join(left, "customer_id").where(F.coalesce(*[F.col(c).cast("string") for c in columns]).isNotNull()).count() == 0
             kept = [df.select(t.get(name).columns).join(left, "customer_id", "left_anti") for df in (now, t.get(name))]
             assert kept[0].exceptAll(kept[1]).count() == 0
+
+
+def test_yearly_edges_count_equal_values_once(spark):
+    values = [0.0] * 75 + [1.0] * 15 + [2.0] * 10
+    found = drift.yearly_edges(spark.createDataFrame([("x", 2025, v) for v in values], "feature string, year int, value double"))
+    assert [r.edges for r in found.collect()] == [[0.0] * 7 + [1.0] * 2]
