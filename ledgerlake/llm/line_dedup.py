@@ -29,6 +29,7 @@ from ledgerlake.llm.text import join_few, other_columns, quoted, set_aside, stor
 
 _LINE_ENDS = (b"\n", b". ", b"! ", b"? ", *(mark.encode() for mark in "。！？"))
 _CUT = b"\xff"  # a byte that UTF-8 never uses
+_BITMAP = 32_768  # bits of one of Spark's bitmaps
 _WINDOW = 12  # of so many consecutive gaps between words, one ends a line
 _BLANK = np.isin(np.arange(256), [*b" \t\n\r\v\f", *_CUT])
 _MIXED = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64) * ~_BLANK  # a number for each byte
@@ -92,6 +93,24 @@ def rolling_hashes(said: list[bytes]) -> np.ndarray:
     return (pairs ^ (pairs >> np.uint64(29))).view(np.int64)
 
 
+def hash_filter(hashes: DataFrame, column: str) -> np.ndarray:
+    """Bits that tell which 64-bit hashes a written table may hold; 64 MB at most, however many there are."""
+    size = 1 << min(max(16 * hashes.count(), _BITMAP).bit_length(), 29)
+    slot = F.col(column).bitwiseAND(size - 1) + 1
+    # Placed by bitmap first, so that each is built once and not in every task.
+    slots = hashes.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit")).repartition("bucket")
+    bits = np.zeros((size // _BITMAP, _BITMAP // 8), np.uint8)
+    for r in slots.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow().to_pylist():
+        bits[r["bucket"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return bits.ravel()
+
+
+def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which ``hashes`` may be in the table that ``bits`` were made of; none that is gets missed."""
+    slots = hashes & (8 * len(bits) - 1)
+    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def without_passages(text: bytes, repeats: list[int], least_words: int) -> tuple[bytes, int]:
     """The text without its repeated passages, and how many were removed.
 
@@ -143,22 +162,41 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
     def quote_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):  # bounds the memory that the quotes take
-                said = [said_lines(v) for v in whole.column(0).slice(start, 500).cast(pa.binary()).to_pylist()]
-                quotes = [b"\n".join(two) for lines in said for two in zip(lines, lines[1:])]
-                pairs = np.concatenate([rolling_hashes(lines) for lines in said])
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(quotes, pa.binary())], names=["pair", "said"])
+                batch = whole.slice(start, 500)
+                taken, numbers, pairs, quotes = [], [], [], []
+                for row, value in enumerate(batch.column(2).cast(pa.binary()).to_pylist()):
+                    said = said_lines(value)
+                    found = rolling_hashes(said)
+                    places = np.flatnonzero(may_hold(repeats.value, found))
+                    taken.append(np.full(len(places), row))
+                    numbers.append(places.astype(np.int32))
+                    pairs.append(found[places])
+                    quotes += [b"\n".join(said[k : k + 2]) for k in places.tolist()]
+                rows_taken = pa.array(np.concatenate(taken))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows_taken), batch.column(1).take(rows_taken), pa.array(np.concatenate(numbers)),
+                     pa.array(np.concatenate(pairs)), pa.array(quotes, pa.binary())],
+                    names=["doc", "version", "number", "pair", "said"],
+                )
+
+    def keep_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(repeats.value, batch.column(3).to_numpy())))
 
     fields = T._parse_datatype_string("version long, number int, pair long")
     listed = stored(rows.mapInArrow(list_pairs, T.StructType([key, *fields])), "line-pairs")
     place = F.struct("doc", "version", "number")
-    repeated = listed.groupBy("pair").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = stored(repeated.drop("n"), "repeated-pairs")
+    counts = listed.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Most pairs occur once. They are passed over where they are read, so only the others are moved.
+    repeats = docs.sparkSession.sparkContext.broadcast(hash_filter(stored(counts.select("pair"), "repeated-pairs"), "pair"))
     # The bytes behind equal hashes: a hash with different lines behind it is no repeat.
-    quotes = rows.select("text").mapInArrow(quote_pairs, "pair long, said binary")
-    said = join_few(quotes, repeated.select("pair"), "pair", most=2_000_000)
-    same = said.groupBy("pair").agg(F.min("said").alias("low"), F.max("said").alias("high")).where("low = high")
-    repeated = stored(repeated.join(same.select("pair"), "pair"), "equal-pairs")
-    again = join_few(listed, repeated, "pair").where(~place.eqNullSafe(F.col("first")))
+    quotes = rows.mapInArrow(quote_pairs, T.StructType([key, *fields, T.StructField("said", T.BinaryType())]))
+    same = quotes.groupBy("pair").agg(
+        F.min(place).alias("first"), F.min("said").alias("low"), F.max("said").alias("high"), F.count(F.lit(1)).alias("n")
+    )
+    repeated = stored(same.where("n > 1 and low = high").select("pair", "first"), "equal-pairs")
+    # Both sides grow with the corpus, so neither is broadcast.
+    again = listed.mapInArrow(keep_repeats, listed.schema).join(repeated.hint("merge"), "pair").where(~place.eqNullSafe(F.col("first")))
     gone = stored(again.groupBy("doc", "version").agg(F.collect_set("number").alias("gone")), "removed-pairs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -219,6 +219,14 @@ def test_repeated_passages_go_and_all_else_stays(spark, docs, nothing):
     assert line_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_hashes_that_occur_once_are_passed_over_before_they_are_moved(spark, tmp_path):
+    hashes = np.random.default_rng(3).integers(-(2**63), 2**63, 60_000)
+    spark.createDataFrame([(int(h),) for h in hashes[:5_000]], "pair long").write.parquet(str(tmp_path / "held"))
+    bits = line_dedup.hash_filter(spark.read.parquet(str(tmp_path / "held")), "pair")
+    assert line_dedup.may_hold(bits, hashes[:5_000]).all()
+    assert line_dedup.may_hold(bits, hashes[5_000:]).mean() < 0.1
+
+
 def test_copies_without_whole_sentences_go(spark):
     rng = random.Random(11)
     letters = "".join(map(chr, range(0x4E00, 0x5200)))
