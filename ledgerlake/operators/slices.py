@@ -262,24 +262,27 @@ def weekday_distribution(wide: DataFrame) -> DataFrame:
 
 
 CUBE_DIMENSIONS = ("month", "customer_state", "account_type", "transaction_type")
+CUBE_CUSTOMERS = 2_500  # known customers per task, so that a task's memory does not grow with the bank
 
 
 def drilldown_cube(ct: DataFrame, customers: DataFrame) -> DataFrame:
     """Volume, count and distinct customers for every subset of the cube's dimensions.
 
-    Rows are first reduced to one per customer and combination of values, so
-    the sixteen levels are built from far fewer rows. ``level`` names a row's
-    dimensions; the others are null there.
+    Rows are first reduced to one per customer and combination of values. A
+    customer's rows then share a task, which builds the sixteen levels without
+    moving them again. ``level`` names a row's dimensions; the others are null
+    there.
     """
     states = customers.select("customer_id", F.col("state").alias("customer_state"))
     month = F.to_date(F.date_trunc("month", "transaction_date"))
     rows = ct.withColumn("month", month).join(states, "customer_id")
     base = rows.groupBy("customer_id", *CUBE_DIMENSIONS).agg(F.sum("amount").alias("volume"), F.count(F.lit(1)).alias("n"))
+    base = base.repartition(customers.count() // CUBE_CUSTOMERS + 1, "customer_id")
     subsets = [[d for k, d in enumerate(CUBE_DIMENSIONS) if chosen >> k & 1] for chosen in range(2 ** len(CUBE_DIMENSIONS))]
-    level = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS])
-    per_customer = base.groupingSets([["customer_id", *s] for s in subsets], "customer_id", *CUBE_DIMENSIONS).agg(
-        level.alias("level"), F.sum("volume").alias("volume"), F.sum("n").alias("n")
-    )
+    levels = F.explode(F.array(*[F.lit(",".join(s)) for s in subsets])).alias("level")
+    kept = [F.when(F.array_contains(F.split("level", ","), d), F.col(d)).alias(d) for d in CUBE_DIMENSIONS]
+    per_customer = base.select("*", levels).select("customer_id", "level", *kept, "volume", "n")
+    per_customer = per_customer.groupBy("customer_id", "level", *CUBE_DIMENSIONS).agg(F.sum("volume").alias("volume"), F.sum("n").alias("n"))
     out = per_customer.groupBy("level", *CUBE_DIMENSIONS).agg(
         F.sum("volume").alias("total_volume"), F.sum("n").alias("transaction_count"), F.count(F.lit(1)).alias("active_customers")
     )

@@ -1,5 +1,9 @@
 """Plans that stay within bounds as the bank grows: what is broadcast, and how rows are dealt to tasks."""
 
+import datetime as dt
+from itertools import product
+
+from ledgerlake.operators import slices
 from ledgerlake.operators.transactions import valid_accounts
 from ledgerlake.plans import jobs
 
@@ -15,3 +19,24 @@ def test_many_customers_are_not_broadcast(spark, tmp_path, capsys):
     valid_accounts(accounts, customers, spark.range(9).selectExpr("id branch_id")).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin [customer_id" in plan and "BroadcastHashJoin [customer_id" not in plan
+
+
+def test_cube_deals_customers_to_more_tasks_as_they_grow(spark, monkeypatch, capsys):
+    monkeypatch.setattr(slices, "CUBE_CUSTOMERS", 2)
+    states = {1: "NY", 2: None, 3: "NY", 4: "CA", 5: None}
+    kinds = [("Savings", "Deposit"), (None, "Deposit"), ("Savings", None)]
+    rows = [(c, dt.datetime(2026, m, 3), *kinds[(c + m) % 3], 10 * c + m) for c in states for m in (1, 2, 2)]
+    ct = spark.createDataFrame(rows, "customer_id long, transaction_date timestamp, account_type string, transaction_type string, amount long")
+    cube = slices.drilldown_cube(ct.withColumn("amount", ct.amount.cast("decimal(18,2)")), spark.createDataFrame(list(states.items()), "customer_id long, state string"))
+    expected = {}
+    for c, day, account, kind, amount in rows:
+        values = dict(zip(slices.CUBE_DIMENSIONS, (day.date().replace(day=1), states[c], account, kind)))
+        for chosen in product((False, True), repeat=4):
+            names = [d for d, wanted in zip(values, chosen) if wanted]
+            cell = expected.setdefault((",".join(names), *[values[d] if d in names else None for d in values]), [0, 0, set()])
+            cell[0] += amount
+            cell[1] += 1
+            cell[2].add(c)
+    assert {tuple(r[:5]): (r[5], r[6], r[7]) for r in cube.collect()} == {k: (v, n, len(who)) for k, (v, n, who) in expected.items()}
+    cube.explain()
+    assert "hashpartitioning(customer_id" in (plan := capsys.readouterr().out) and ", 3), REPARTITION_BY_NUM" in plan
