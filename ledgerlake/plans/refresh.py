@@ -58,7 +58,8 @@ def _names(schema: str) -> list[str]:
 def _placed(rows: DataFrame, accounts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Rows with their account's customer and branch, and the ``reason`` if one of the three is unknown."""
     known = accounts.select("account_id", F.lit(True).alias("_known"))
-    placed = rows.join(valid_accounts(accounts, customers, branches).select("account_id", "customer_id", "branch_id"), "account_id", "left")
+    valid = valid_accounts(accounts, customers, branches).select("account_id", "customer_id", "branch_id")
+    placed = rows.join(valid.hint("merge"), "account_id", "left")
     reason = F.when(F.col("_known").isNull(), "unknown account").when(F.col("customer_id").isNull(), "unknown customer or branch")
     return placed.join(known, "account_id", "left").withColumn("reason", reason)
 
@@ -183,8 +184,13 @@ class _Run:
         self.write(bad, "silver/quarantine")
 
     def reference(self, name: str) -> DataFrame:
-        """A reference table as the last run that delivered it has cleansed it."""
-        return self.home.table(f"silver/{name}", SOURCE_SCHEMAS[name], [self.holders[name]]).drop("attempt")
+        """A reference table as the last run that delivered it has cleansed it.
+
+        Accounts and customers are joined by shuffling: every run joins them
+        several times, and each broadcast would pass through the driver.
+        """
+        rows = self.home.table(f"silver/{name}", SOURCE_SCHEMAS[name], [self.holders[name]]).drop("attempt")
+        return rows if name == "branches" else rows.hint("merge")
 
     def pass_gate(self) -> None:
         with self.audit.step("silver/score") as info:
@@ -197,7 +203,7 @@ class _Run:
         """Gold: facts of unseen transactions, unseen members, and the branch-months that changed."""
         home = self.home
         loaded = home.table("gold/fact_transaction", FACT_SCHEMA, self.before)
-        new = warehouse.append_new(self.written("silver/transactions", SILVER_SCHEMA), loaded)
+        new = warehouse.append_new(self.written("silver/transactions", SILVER_SCHEMA), loaded.hint("merge"))
         facts = warehouse.fact_transaction(new).withColumn("year", (F.col("date_key") / 10000).cast("int"))
         facts = facts.hint("rebalance", "year").sortWithinPartitions("year", "date_key")
         added = self.write(facts, "gold/fact_transaction", ["year"])
@@ -209,7 +215,7 @@ class _Run:
                 members = builders[name](self.reference(name))
                 if self.before:
                     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in members.schema)
-                    members = builders[name](self.reference(name), existing=home.table(dimension, schema, self.before))
+                    members = builders[name](self.reference(name), existing=home.table(dimension, schema, self.before).hint("merge"))
                 self.write(members, dimension)
         if added:
             added_to = self.written("gold/fact_transaction", FACT_SCHEMA).withColumn("year_month", (F.col("date_key") / 100).cast("int"))
@@ -217,7 +223,10 @@ class _Run:
             years = [r["year"] for r in added_to.select("year").distinct().collect()]
             held = home.table("gold/fact_transaction", FACT_SCHEMA, [*self.before, self.attempt]).where(F.col("year").isin(years))
             held = warehouse.fact_dates(held).withColumn("year_month", year_month("transaction_date"))
-            changed = warehouse.agg_branch_monthly(held.join(added_to, ["branch_id", "year_month"], "left_semi"))
+            # One row per branch, and one number as its key, keep what is broadcast small.
+            months = added_to.groupBy("branch_id").agg(F.collect_set("year_month").alias("months"))
+            held = held.join(F.broadcast(months), "branch_id").where(F.array_contains("months", F.col("year_month")))
+            changed = warehouse.agg_branch_monthly(held)
             version = {"period": F.lit(period).cast("date"), "run_no": F.lit(len(self.before))}
             self.write(changed.withColumns(version), "gold/agg_branch_monthly")
         return added

@@ -5,7 +5,7 @@ from itertools import product
 
 from ledgerlake.operators import slices
 from ledgerlake.operators.transactions import valid_accounts
-from ledgerlake.plans import jobs
+from ledgerlake.plans import jobs, refresh
 
 
 def test_many_customers_are_not_broadcast(spark, tmp_path, capsys):
@@ -40,3 +40,13 @@ def test_cube_deals_customers_to_more_tasks_as_they_grow(spark, monkeypatch, cap
     assert {tuple(r[:5]): (r[5], r[6], r[7]) for r in cube.collect()} == {k: (v, n, len(who)) for k, (v, n, who) in expected.items()}
     cube.explain()
     assert "hashpartitioning(customer_id" in (plan := capsys.readouterr().out) and ", 3), REPARTITION_BY_NUM" in plan
+
+
+def test_refresh_does_not_broadcast_accounts_and_customers(spark, tmp_path, capsys):
+    home = refresh.LastingWarehouse(spark, str(tmp_path))
+    for name in refresh.REFERENCES:
+        spark.createDataFrame([], refresh.SOURCE_SCHEMAS[name]).write.parquet(f"{tmp_path}/silver/{name}/attempt=a")
+    run = refresh._Run(home, "run", [], {})
+    refresh._placed(spark.range(5).withColumnRenamed("id", "account_id"), *map(run.reference, refresh.REFERENCES)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 3 and plan.count("BroadcastHashJoin") == plan.count("BroadcastHashJoin [branch_id") == 1
