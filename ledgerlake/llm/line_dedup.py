@@ -15,7 +15,7 @@ their ends, twelve words each at most: a copy of 50 words has 26 in whole lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,8 @@ from pyspark.sql import types as T
 
 from ledgerlake.llm.text import join_few, other_columns, quoted, set_aside, stored
 
-_LINE_ENDS = (b"\n", b". ", b"! ", b"? ", *(mark.encode() for mark in "。！？"))
+_LINE_ENDS = (b"\n", b". ", b"! ", b"? ")
+_WIDE_ENDS = tuple(mark.encode() for mark in "。！？")
 _CUT = b"\xff"  # a byte that UTF-8 never uses
 _BITMAP = 32_768  # bits of one of Spark's bitmaps
 _WINDOW = 12  # of so many consecutive gaps between words, one ends a line
@@ -51,39 +52,75 @@ def _beginnings(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def count_words(text: bytes) -> int:
     """Words of a UTF-8 text; two characters of a script without spaces count as one."""
+    if text.isascii():
+        return len(text.split())
     words, unspaced = _beginnings(np.frombuffer(text, np.uint8))
     return len(words) + len(unspaced) // 2
 
 
 def split_lines(text: bytes) -> list[bytes]:
     """The lines of a UTF-8 text with the white space that ends them; joined they are the text."""
-    for end in _LINE_ENDS:
-        text = text.replace(end, end + _CUT)
-    data = np.frombuffer(text, np.uint8)
+    return next(split_texts([text]))
+
+
+def split_texts(texts: Iterable[bytes], size: int = 200_000) -> Iterator[list[bytes]]:
+    """The lines of each text, found in about ``size`` bytes of texts at once since most are short."""
+    held, held_size = [], 0
+    for text in texts:
+        for end in _LINE_ENDS if text.isascii() else _LINE_ENDS + _WIDE_ENDS:
+            text = text.replace(end, end + _CUT)
+        held.append(text)
+        held_size += len(text)
+        if held_size >= size:
+            yield from _split_marked(held)
+            held, held_size = [], 0
+    if held:
+        yield from _split_marked(held)
+
+
+def _split_marked(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """Lines of texts whose line breaks and sentence ends are marked; those inside long sentences are added."""
+    whole = _CUT.join(texts)
+    data = np.frombuffer(whole, np.uint8)
+    ends = np.cumsum([len(t) + 1 for t in texts])
     words, unspaced = _beginnings(data)
     begins = np.union1d(words, unspaced) if len(unspaced) else words
-    if len(begins) <= _WINDOW:
-        return text.split(_CUT)
-    # A gap lies before each word but the first. Its rank follows from the words on both sides,
-    # and the lowest of a window ends a line. Gaps that do so already are the lowest of all.
-    sums = np.add.reduceat(_MIXED[data], begins)
-    ranks = (sums[:-1] * np.uint64(0x9E3779B97F4A7C15) + sums[1:]) * np.uint64(0xD6E8FEB86659FD93) | np.uint64(1 << 32)
-    ranks = ranks >> np.uint64(32) << np.uint64(32)
-    ended = np.searchsorted(begins, np.flatnonzero(data == _CUT[0])) - 1
-    ranks[ended[(ended >= 0) & (ended < len(ranks))]] = 0
-    ranks |= np.arange(len(ranks), dtype=np.uint64)
-    two = np.minimum(ranks[:-1], ranks[1:])
-    four = np.minimum(two[:-2], two[2:])
-    lowest = np.minimum(np.minimum(four[:-8], four[4:-4]), four[8:])
-    lowest = lowest[np.append(True, lowest[1:] != lowest[:-1])]
-    gaps = (lowest[lowest >> np.uint64(32) > 0] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    places = begins[gaps + 1].tolist()
-    return _CUT.join([text[a:b] for a, b in zip([0, *places], [*places, len(text)])]).split(_CUT)
+    places = np.zeros(0, np.int64)
+    if len(begins) > _WINDOW:
+        # A gap lies before each word but the first. Its rank follows from the words on both sides,
+        # and the lowest of a window ends a line. Gaps that do so already are the lowest of all.
+        sums = np.add.reduceat(_MIXED[data], begins)
+        ranks = (sums[:-1] * np.uint64(0x9E3779B97F4A7C15) + sums[1:]) * np.uint64(0xD6E8FEB86659FD93) | np.uint64(1 << 32)
+        ranks = ranks >> np.uint64(32) << np.uint64(32)
+        ended = np.searchsorted(begins, np.flatnonzero(data == _CUT[0])) - 1
+        ranks[ended[(ended >= 0) & (ended < len(ranks))]] = 0
+        ranks |= np.arange(len(ranks), dtype=np.uint64)
+        two = np.minimum(ranks[:-1], ranks[1:])
+        four = np.minimum(two[:-2], two[2:])
+        lowest = np.minimum(np.minimum(four[:-8], four[4:-4]), four[8:])
+        if len(texts) > 1:  # a window lies in one text
+            owner = np.repeat(np.arange(len(ends)), np.diff(np.searchsorted(begins, ends), prepend=0))
+            lowest = lowest[owner[:-_WINDOW] == owner[_WINDOW:]]
+        lowest = lowest[np.append(True, lowest[1:] != lowest[:-1])] if len(lowest) else lowest
+        gaps = (lowest[lowest >> np.uint64(32) > 0] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        places = begins[gaps + 1]
+    cuts = places.tolist()
+    whole = _CUT.join([whole[a:b] for a, b in zip([0, *cuts], [*cuts, len(whole)])])
+    start = 0
+    for end in (ends + np.searchsorted(places, ends)).tolist():
+        yield whole[start : end - 1].split(_CUT)
+        start = end
 
 
 def said_lines(text: bytes | None) -> list[bytes]:
     """The lines that say something, without white space at their ends."""
-    return [said for line in split_lines(text or b"") if (said := line.strip())]
+    return next(said_in_texts([text]))
+
+
+def said_in_texts(texts: list[bytes | None]) -> Iterator[list[bytes]]:
+    """The lines of each text that say something."""
+    for lines in split_texts(text or b"" for text in texts):
+        yield [said for line in lines if (said := line.strip())]
 
 
 def rolling_hashes(said: list[bytes]) -> np.ndarray:
@@ -111,14 +148,25 @@ def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def repeated_places(bits: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the number in it and the hash of each that ``bits`` may hold; ``lengths`` are the rows' numbers of hashes."""
+    places = np.flatnonzero(may_hold(bits, hashes))
+    row = np.repeat(np.arange(len(lengths)), lengths)[places]
+    return row, places - (np.cumsum(lengths) - lengths)[row], hashes[places]
+
+
 def without_passages(text: bytes, repeats: list[int], least_words: int) -> tuple[bytes, int]:
-    """The text without its repeated passages, and how many were removed.
+    """The text without its repeated passages, and how many were removed."""
+    return without_line_pairs(split_lines(text), repeats, least_words)
+
+
+def without_line_pairs(lines: list[bytes], repeats: list[int], least_words: int) -> tuple[bytes, int]:
+    """The text of ``lines`` without its repeated passages, and how many were removed.
 
     ``repeats`` are the numbers of the line pairs that repeat. Consecutive ones
     form one passage, which goes if it has ``least_words`` words. Blank lines
     after it go too; a line break stays where the text before has none.
     """
-    lines = split_lines(text)
     said = [i for i, line in enumerate(lines) if line.strip()] + [len(lines)]
     pairs = np.unique(repeats)
     kept, done, removed = [], 0, 0
@@ -149,44 +197,39 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
 
     def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [rolling_hashes(said_lines(value)) for value in batch.column(2).cast(pa.binary()).to_pylist()]
-            counts = [len(f) for f in found]
-            taken = pa.array(np.repeat(np.arange(len(found)), counts))
-            numbers = np.concatenate([np.arange(n, dtype=np.int32) for n in counts] or [np.zeros(0, np.int32)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(taken), batch.column(1).take(taken), pa.array(numbers, pa.int32()),
-                 pa.array(np.concatenate(found or [np.zeros(0, np.int64)]), pa.int64())],
-                names=["doc", "version", "number", "pair"],
-            )
+            found = [rolling_hashes(said) for said in said_in_texts(batch.column(2).cast(pa.binary()).to_pylist())]
+            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            pairs = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *found]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pairs], names=["doc", "version", "pairs"])
 
     def quote_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):  # bounds the memory that the quotes take
                 batch = whole.slice(start, 500)
-                taken, numbers, pairs, quotes = [], [], [], []
-                for row, value in enumerate(batch.column(2).cast(pa.binary()).to_pylist()):
-                    said = said_lines(value)
-                    found = rolling_hashes(said)
-                    places = np.flatnonzero(may_hold(repeats.value, found))
-                    taken.append(np.full(len(places), row))
-                    numbers.append(places.astype(np.int32))
-                    pairs.append(found[places])
-                    quotes += [b"\n".join(said[k : k + 2]) for k in places.tolist()]
-                rows_taken = pa.array(np.concatenate(taken))
+                said = list(said_in_texts(batch.column(2).cast(pa.binary()).to_pylist()))
+                found = [rolling_hashes(lines) for lines in said]
+                row, numbers, pairs = repeated_places(repeats.value, np.fromiter(map(len, found), np.int64), np.concatenate(found))
+                quotes = [b"\n".join(said[i][k : k + 2]) for i, k in zip(row.tolist(), numbers.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows_taken), batch.column(1).take(rows_taken), pa.array(np.concatenate(numbers)),
-                     pa.array(np.concatenate(pairs)), pa.array(quotes, pa.binary())],
+                    [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(numbers, pa.int32()),
+                     pa.array(pairs), pa.array(quotes, pa.binary())],
                     names=["doc", "version", "number", "pair", "said"],
                 )
 
     def keep_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(repeats.value, batch.column(3).to_numpy())))
+            lengths = pc.list_value_length(batch.column(2)).to_numpy()
+            row, numbers, pairs = repeated_places(repeats.value, lengths, batch.column(2).flatten().to_numpy())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(numbers, pa.int32()), pa.array(pairs)],
+                names=["doc", "version", "number", "pair"],
+            )
 
     fields = T._parse_datatype_string("version long, number int, pair long")
-    listed = stored(rows.mapInArrow(list_pairs, T.StructType([key, *fields])), "line-pairs")
+    lists = T._parse_datatype_string("version long, pairs array<long>")
+    listed = stored(rows.mapInArrow(list_pairs, T.StructType([key, *lists])), "line-pairs")
     place = F.struct("doc", "version", "number")
-    counts = listed.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    counts = listed.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Most pairs occur once. They are passed over where they are read, so only the others are moved.
     repeats = docs.sparkSession.sparkContext.broadcast(hash_filter(stored(counts.select("pair"), "repeated-pairs"), "pair"))
     # The bytes behind equal hashes: a hash with different lines behind it is no repeat.
@@ -196,7 +239,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
     )
     repeated = stored(same.where("n > 1 and low = high").select("pair", "first"), "equal-pairs")
     # Both sides grow with the corpus, so neither is broadcast.
-    again = listed.mapInArrow(keep_repeats, listed.schema).join(repeated.hint("merge"), "pair").where(~place.eqNullSafe(F.col("first")))
+    again = listed.mapInArrow(keep_repeats, T.StructType([key, *fields])).join(repeated.hint("merge"), "pair").where(~place.eqNullSafe(F.col("first")))
     gone = stored(again.groupBy("doc", "version").agg(F.collect_set("number").alias("gone")), "removed-pairs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,8 +248,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
             touched = np.flatnonzero(np.asarray(repeats.is_valid()))
             old = texts.take(pa.array(touched))
             new = [
-                without_passages(t, r, least_words)
-                for t, r in zip(old.cast(pa.binary()).to_pylist(), repeats.take(pa.array(touched)).to_pylist())
+                without_line_pairs(lines, r, least_words)
+                for lines, r in zip(split_texts(old.cast(pa.binary()).to_pylist()), repeats.take(pa.array(touched)).to_pylist())
             ]
             left = pa.array([t for t, _ in new], pa.binary()).cast(pa.string())
             passages, chars = np.zeros(batch.num_rows, np.int32), np.zeros(batch.num_rows, np.int64)

@@ -392,3 +392,12 @@ def test_jobs_on_empty_tables(spark, tmp_path):
         jobs.embedding_hard_negatives, jobs.tokenizer_alignment_counts, jobs.page_main_text, corpus_pipeline.run,
     ):
         assert job(spark, str(tmp_path)).count() == 0, job.__name__
+
+
+def test_lines_are_the_same_when_texts_are_split_together():
+    rng = random.Random(3)
+    texts = ["", " \n", "a b", "没有空格的长句子" * 9]
+    texts += [" ".join(rng.choice(["so", "it", "goes.", "on\n", "。", "and"]) for _ in range(n)) for n in range(60)]
+    texts = [t.encode() for t in texts]
+    for size in (1, 300, 100_000):
+        assert list(line_dedup.split_texts(texts, size)) == [line_dedup.split_lines(t) for t in texts]
