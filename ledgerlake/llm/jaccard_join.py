@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.components import connected_components
-from ledgerlake.llm.text import join_few, quoted, stored
+from ledgerlake.llm.text import in_slices, join_few, quoted, stored
 
 DEMANDS = (1, 2)  # numbers of shared prefix shingles to choose from
 COMPARISON = 20  # cost of comparing two documents, in entries of a shingle's list
@@ -56,6 +56,17 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     return np.unique(runs)
 
 
+def repeats(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``values`` that occur ``least`` times or more, with their counts.
+
+    Sorts ``values`` in place, so that only what repeats is copied.
+    """
+    values.sort()
+    ahead = values[least - 1 :]
+    found, times = np.unique(ahead[ahead == values[: len(ahead)]], return_counts=True)
+    return found, times + least - 1
+
+
 def frequent_shingles(docs: DataFrame, width: int, text: str, most: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``most`` of the shingles that many documents hold, sorted, with their counts.
 
@@ -66,11 +77,8 @@ def frequent_shingles(docs: DataFrame, width: int, text: str, most: int = 1_000_
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(held), return_counts=True)
-            many = times >= LOCAL_REPEATS
-            return pa.RecordBatch.from_arrays(
-                [pa.array(found[many].view(np.int64)), pa.array(times[many])], names=["shingle", "times"]
-            )
+            found, times = repeats(np.concatenate(held), LOCAL_REPEATS)
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["shingle", "times"])
 
         held, size = [], 0
         for batch in batches:
@@ -140,7 +148,7 @@ def _signatures(docs: DataFrame, frequent, width: int, percent: int, id_column:
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, sets, bits, prefixes, demands = [], [], [], [], []
             for value in batch.column(1):
                 found = shingles(value.as_py(), width)
@@ -192,7 +200,7 @@ def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int, id_col
     rows = docs.select(F.col(quoted(id_column)).alias("doc"), F.col(quoted(text)).alias("text"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingles(v.as_py(), width).tobytes() for v in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc", "found"])
 

@@ -52,6 +52,13 @@ def set_aside(df: DataFrame, used: list[str], added: list[str]) -> tuple[DataFra
     return df.select(*[F.col(quoted(c)).alias(n) for c, n in neutral.items()], *map(quoted, missing)), restore
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``rows`` rows, which bounds what a task makes of them at once."""
+    for whole in batches:
+        for first in range(0, whole.num_rows, rows):
+            yield whole.slice(first, rows)
+
+
 def append_columns(
     df: DataFrame,
     source: str,
@@ -70,20 +77,22 @@ def append_columns(
     fields = [df.schema[c] for c in kept]
     arrow = to_arrow_schema(added)
     carried = len(kept)
+    # The source goes to Python once, also when it is one of the columns kept.
+    lower = [c.lower() for c in kept]
+    inputs = kept if source.lower() in lower else [*kept, source]
+    at = lower.index(source.lower()) if source.lower() in lower else carried
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for whole in batches:
-            for first in range(0, whole.num_rows, rows_at_once):
-                batch = whole.slice(first, rows_at_once)
-                columns = compute(batch.column(carried).to_pylist())
-                new = [pa.array(values, type=f.type) for values, f in zip(columns, arrow, strict=True)]
-                names = [*kept, *arrow.names]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:carried], *new], names=names)
+        for batch in in_slices(batches, rows_at_once):
+            columns = compute(batch.column(at).to_pylist())
+            new = [pa.array(values, type=f.type) for values, f in zip(columns, arrow, strict=True)]
+            names = [*kept, *arrow.names]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:carried], *new], names=names)
 
     # Spark hands no column to Python whose name has a dot in it.
-    inputs = df.select(*[F.col(quoted(c)).alias(f"_{k}") for k, c in enumerate(kept)], F.col(quoted(source)).alias("_source"))
-    return inputs.mapInArrow(run, T.StructType([*fields, *added.fields]))
+    rows = df.select(*[F.col(quoted(c)).alias(f"_{k}") for k, c in enumerate(inputs)])
+    return rows.mapInArrow(run, T.StructType([*fields, *added.fields]))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -200,6 +201,18 @@ def test_similarity_components_equal_brute_force(spark, docs, nothing):
     assert jaccard_join.similarity_components(nothing).count() == 0
 
 
+def test_repeats_are_counted_without_copies_of_all_values():
+    values = np.random.default_rng(1).integers(0, 2**62, 1_000_000).astype(np.uint64)
+    values[:10], values[10:12], values[12:15] = 7, 8, 9
+    tracemalloc.start()
+    found, times = jaccard_join.repeats(values, 3)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found.tolist(), times.tolist()) == ([7, 9], [10, 3])
+    assert most < values.nbytes / 2
+    assert [len(x) for x in jaccard_join.repeats(values[:0], 3)] == [0, 0]
+
+
 def test_repeated_passages_go_and_all_else_stays(spark, docs, nothing):
     rng = random.Random(4)
     shared = [words(rng, 14) + "." for _ in range(4)]
