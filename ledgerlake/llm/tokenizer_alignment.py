@@ -20,6 +20,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -34,8 +35,8 @@ from ledgerlake.llm.byte_bpe import byte_letters
 from ledgerlake.llm.text import append_columns, free_name, most_frequent, other_columns, quoted, stored
 
 WORD_START = re.compile(r"(?<=\S)(?= \S)")  # a single blank between two words
-BLOCK_CHARS = 300_000  # new words are aligned in texts of about this length
-KNOWN_WORDS = 200_000  # aligned words a worker holds before it keeps only the more frequent half
+BLOCK_CHARS = 100_000  # new words are aligned in texts of about this length
+KNOWN_WORDS = 300_000  # aligned words a worker holds before it keeps only the more frequent half
 COMMON_LINKS = 1_000_000  # counts of linked ids that every task holds; the others are joined
 
 
@@ -50,6 +51,14 @@ def token_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.nd
     return np.where((ends > starts) & (follows >= ends), ends, np.cumsum(sizes))
 
 
+def common_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in two rising lists of byte offsets of those that both hold."""
+    marks = np.zeros(max(a_ends[-1], b_ends[-1]) + 1, np.uint8)
+    marks[a_ends] = 1
+    marks[b_ends] += 1
+    return np.flatnonzero(marks[a_ends] == 2), np.flatnonzero(marks[b_ends] == 2)
+
+
 @lru_cache(maxsize=1)
 def held_aligner(vocabulary: str, model: bytes) -> WordAligner:
     """The aligner of a Python worker, which keeps its words from one task to the next."""
@@ -111,7 +120,8 @@ class WordAligner:
         whole = text.encode()
         first = self.first.encode(text, add_special_tokens=False)
         pieces = self.second.encode(text[1:], return_type="proto").pieces
-        ids = [np.array(first.ids, np.int64), np.array([p.id for p in pieces], np.int64)]
+        placed = np.fromiter(chain.from_iterable(map(attrgetter("id", "end"), pieces)), np.int64, 2 * len(pieces))
+        ids = [np.array(first.ids, np.int64), placed[::2]]
         if any(b"".join(tokens[i]) != whole for tokens, i in zip(self.tokens, ids)):
             if len(words) > 1:
                 self._halve(words)
@@ -122,12 +132,12 @@ class WordAligner:
         at = np.append(0, np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF).astype(np.int64)))
         spans = np.fromiter(chain.from_iterable(first.offsets), np.int64, 2 * len(ids[0]))
         a_starts, a_ends = at[spans[::2]], at[spans[1::2]]
-        # B adds the first blank itself, so its spans lie one byte further on.
-        b_starts, b_ends = np.array([p.begin for p in pieces]) + 1, np.array([p.end for p in pieces]) + 1
-        b_starts[0] = 0
+        # B adds the first blank itself, so its spans lie one byte further on. Each begins where the last one ended.
+        b_ends = placed[1::2] + 1
+        b_starts = np.append(0, b_ends[:-1])
         a_ends = token_ends(a_starts, a_ends, self.token_sizes[0][ids[0]])
         b_ends = token_ends(b_starts, b_ends, self.token_sizes[1][ids[1]])
-        _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+        a_last, b_last = common_ends(a_ends, b_ends)
 
         # Write the groups: the ids of A up to a common end, then those of B.
         n_a, n_b = len(ids[0]), len(ids[1])
@@ -170,9 +180,11 @@ class WordAligner:
         split = [self.split(t) if t else [] for t in texts]
         new = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in self.places]
         # Blanks at the end of a text would merge with those of the next word.
-        for alone in [w for w in new if w[-1].isspace()]:
-            self.learn([alone])
-        new = [w for w in new if not w[-1].isspace()]
+        alone = {w: None for words in split if words and (w := words[-1])[-1].isspace() and w not in self.places}
+        for word in alone:
+            self.learn([word])
+        if alone:
+            new = [w for w in new if w not in alone]
         if new:
             self.learn(new)
         starts = np.cumsum(self.sizes[:, 2]) - self.sizes[:, 2]
@@ -206,7 +218,7 @@ def align_tokens(docs: DataFrame, vocabulary_path: str, model_path: str, text: s
     """
     files = docs.sparkSession.sparkContext.broadcast((Path(vocabulary_path).read_text("utf-8"), Path(model_path).read_bytes()))
     schema = "groups string, n_a long, n_b long, links array<long>"
-    return append_columns(docs, text, schema, lambda: held_aligner(*files.value).align, rows_at_once=100)
+    return append_columns(docs, text, schema, lambda: held_aligner(*files.value).align, rows_at_once=200)
 
 
 def link_strength(aligned: DataFrame) -> DataFrame:

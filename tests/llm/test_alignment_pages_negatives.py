@@ -7,6 +7,7 @@ import os
 import random
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -71,6 +72,18 @@ def test_alignment_equals_whole_texts(spark, monkeypatch, common):
     assert found == sorted((r[0], r[3], *e) for r, e in zip(rows, expected))
 
 
+def test_words_are_rarely_aligned_again():
+    """A quarter of a million words stay known, though each batch of texts brings others."""
+    aligner = tokenizer_alignment.WordAligner(Path(VOCABULARY).read_text("utf-8"), Path(PIECES).read_bytes())
+    texts = [" ".join(f"w{i}" for i in range(k, k + 50_000)) for k in range(0, 250_000, 50_000)]
+    for text in texts:
+        aligner.align([text])
+    known = len(aligner.groups)
+    for text in texts:
+        aligner.align([text])
+    assert len(aligner.groups) == known == 250_000
+
+
 def test_alignment_of_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert tokenizer_alignment.link_strength(tokenizer_alignment.align_tokens(docs, VOCABULARY, PIECES)).count() == 0
